@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from adtally.schema import EVENT_COLUMNS
 
-# A comma followed by an even number of double quotes up to the line end lies
-# outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = r"^-?[0-9]+$"
-_BOM = "﻿"
+# Commas inside double quotes are masked with a noncharacter, which does not
+# occur in well-formed text, while the line is split.
+_MASK = "\uffff"
+_INTEGER = r"^-?[0-9]+\z"
+_BOM = "\ufeff"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,17 +27,26 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def split_fields(line: Column | str) -> Column:
-    """Array of raw fields of a CSV line, split at commas outside double quotes."""
-    return F.split(_col(line), _COMMA_OUTSIDE_QUOTES, -1)
+    """Array of raw fields of a CSV line, split at commas outside double quotes.
+
+    Scanning left to right, a comma lies inside quotes when an odd number of
+    double quotes precede it: those are the odd pieces of the line split at
+    quotes. They are masked, the line is split at the remaining commas, and
+    the mask is turned back into commas.
+    """
+    pieces = F.split(_col(line), '"', -1)
+    masked = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_MASK))).otherwise(p))
+    fields = F.split(F.array_join(masked, '"'), ",", -1)
+    return F.transform(fields, lambda f: F.replace(f, F.lit(_MASK), F.lit(",")))
 
 
 def unquote(field: Column) -> Column:
     """Remove one pair of enclosing double quotes."""
-    return F.regexp_replace(field, r'^"(.*)"$', "$1")
+    return F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
 
 
 def field_count(line: Column | str) -> Column:
