@@ -9,10 +9,13 @@ replaces exactly the periods it writes and leaves other periods untouched.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
+from adtally.sources import filesystem
 
 
 def write_audit(records: DataFrame, path: str, mode: str = "append") -> None:
@@ -63,13 +66,52 @@ def write_csv_per_period(df: DataFrame, path: str, period_col: str) -> None:
     overwrite_partitions(df, path, [period_col], fmt="csv", header=True)
 
 
-def partition_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """The data files under a partitioned folder, with their partition folder."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "length")
+# A value that never occurs in well-formed text marks NULL on reading our own
+# CSV exports back, so that NULL (written as an empty field) and the empty
+# string (written as "") stay apart.
+_NO_NULL_TEXT = "\uffff"
+
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    # Keep identifiers' stray spaces: Spark trims them on write by default.
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_exported_csv(spark: SparkSession, paths, schema) -> DataFrame:
+    """Read CSV files written by ``write_named_csv`` back exactly."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("nullValue", _NO_NULL_TEXT)
+        .csv(paths)
     )
-    return files.withColumn("partition_folder", F.regexp_extract("path", r"/([^/]+=[^/]*)/[^/]+$", 1))
+
+
+def write_named_csv(df: DataFrame, out_root: str, name_col: str, columns: list[str]) -> None:
+    """Write one CSV file with a header per value of ``name_col``, at
+    ``out_root/<value>``; files of other names are left untouched and a file
+    of the same name is replaced.
+
+    One distributed write stages every file in parallel (rows of a name land
+    in one task); each staged part file is then renamed into place.
+    """
+    spark = df.sparkSession
+    staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    # An explicit partition count keeps adaptive execution from folding all
+    # files into a few tasks; each name still lands in exactly one task.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w = df.select(*columns, name_col).repartition(n, name_col).write.mode("overwrite").partitionBy(name_col)
+    for k, v in CSV_WRITE_OPTIONS.items():
+        w = w.option(k, v)
+    w.csv(staging)
+    moves: dict[str, str] = {}
+    for part in filesystem.glob_files(spark, f"{staging}/{name_col}=*/part-*.csv"):
+        value = unquote(part.rsplit("/", 2)[1].split("=", 1)[1])
+        if value in moves:
+            raise RuntimeError(f"more than one part file written for {value}")
+        moves[value] = part
+    filesystem.move_files(spark, [(src, f"{out_root.rstrip('/')}/{value}") for value, src in sorted(moves.items())])
+    filesystem.remove_tree(spark, staging)
