@@ -23,6 +23,7 @@ from adtally.functions.timecols import (
     utc_date_label,
 )
 from adtally.operators.delivery import (
+    VALID_BATCHES_SQL,
     SPAN_FIRST_HOUR,
     SPAN_LAST_HOUR,
     classify_files,
@@ -419,3 +420,42 @@ FROM pairs p
 WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.input_path = p.path AND l.grouping_id = p.g)
    OR EXISTS (SELECT 1 FROM bad b WHERE b.input_path = p.path AND b.grouping_id = p.g)
 """
+
+RUN_AUDIT_RECORDS_SQL = (
+    "WITH " + VALID_BATCHES_SQL.strip()
+    + """,
+files AS (SELECT DISTINCT source_file,
+                 epoch(strptime(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2}_\\d{2})-00-00_sample_data\\.csv$', 1),
+                                '%Y-%m-%d_%H'))::BIGINT AS h
+          FROM ad_events),
+g AS (SELECT * FROM (VALUES ('placement_id'), ('page_id')) t(g)),
+folders AS (SELECT DISTINCT input_folder FROM valid),
+expected AS (SELECT input_folder, h FROM folders, range(1709510400, 1710716400 + 1, 3600) t(h)),
+missing AS (SELECT * FROM expected e WHERE NOT EXISTS
+            (SELECT 1 FROM valid v WHERE v.input_folder = e.input_folder AND v.batch_hour = e.h)),
+days AS (SELECT DISTINCT input_folder, d FROM (SELECT input_folder, batch_hour - batch_hour % 86400 AS d FROM valid)),
+span_days AS (SELECT input_folder, d FROM folders, range(1709510400, 1710633600 + 1, 86400) t(d)),
+counts AS (SELECT s.input_folder, s.d, COUNT(DISTINCT v.batch_hour) AS n FROM span_days s
+           LEFT JOIN valid v ON v.input_folder = s.input_folder AND v.batch_hour - v.batch_hour % 86400 = s.d
+           GROUP BY 1, 2)
+SELECT 'SUCCESS' AS status,
+       'Hourly report for ' || strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H-00-00') || ': DONE' AS message,
+       '2024-03-18T00:10:00' AS log_timestamp, 'hourly' AS batch_type, g AS grouping_id,
+       strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H:00:00') AS batch_timestamp, source_file AS input_path
+FROM files, g
+UNION ALL
+SELECT 'ERROR', 'Batch file ' || input_folder || '/' || strftime(make_timestamp(h * 1000000), '%Y-%m-%d_%H-00-00')
+       || '_sample_data.csv not found', '2024-03-18T00:10:00', 'hourly', g,
+       strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H:00:00'),
+       input_folder || '/' || strftime(make_timestamp(h * 1000000), '%Y-%m-%d_%H-00-00') || '_sample_data.csv'
+FROM missing, g
+UNION ALL
+SELECT 'SUCCESS', 'Daily report for ' || strftime(make_timestamp(d * 1000000), '%Y-%m-%d') || ': DONE',
+       '2024-03-18T00:10:00', 'daily', g, strftime(make_timestamp(d * 1000000), '%Y-%m-%dT00:00:00'), folder
+FROM (SELECT DISTINCT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder, h - h % 86400 AS d FROM files), g
+UNION ALL
+SELECT 'WARNING', n || '/24 batch files found', '2024-03-18T00:10:00', 'daily', NULL,
+       strftime(make_timestamp(d * 1000000), '%Y-%m-%dT00:00:00'), input_folder
+FROM counts WHERE n <> 24
+"""
+)

@@ -61,3 +61,25 @@ def stats_diff(batch_stats: DataFrame, stream_stats: DataFrame, key: str) -> Dat
         "batch_users",
         "stream_users",
     )
+
+
+# DuckDB statements over views ``batch_hourly`` and ``stream_hourly`` (hourly
+# statistics per placement without the NULL-time rows) stating what the
+# served and compared tables hold.
+LAMBDA_SQL = """
+SELECT *, 'batch' AS source FROM batch_hourly WHERE start_time_utc < '{cutoff}'
+UNION ALL
+SELECT *, 'stream' AS source FROM stream_hourly WHERE start_time_utc >= '{cutoff}'
+"""
+
+DIFF_SQL = """
+SELECT COALESCE(b.placement_id, s.placement_id) AS placement_id,
+       COALESCE(b.start_time_utc, s.start_time_utc) AS start_time_utc,
+       b.views AS batch_views, s.views AS stream_views, b.clicks AS batch_clicks, s.clicks AS stream_clicks,
+       b.distinct_users AS batch_users, s.distinct_users AS stream_users
+FROM batch_hourly b FULL JOIN stream_hourly s
+  ON b.placement_id IS NOT DISTINCT FROM s.placement_id AND b.start_time_utc = s.start_time_utc
+WHERE b.start_time_utc IS NULL OR s.start_time_utc IS NULL
+   OR b.views IS DISTINCT FROM s.views OR b.clicks IS DISTINCT FROM s.clicks
+   OR b.distinct_users IS DISTINCT FROM s.distinct_users
+"""

@@ -63,3 +63,20 @@ def hourly_batch_export(spark: SparkSession, folder: str) -> DataFrame:
 def stats_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export hourly placement statistics as per-hour CSV files into a fresh folder."""
     return export_hourly_stats(read_table(spark, folder, "ad_events"), run_dir(spark, "stats_export"))
+
+
+# DuckDB statements stating what the exports return, over ``ad_events``.
+HOURLY_BATCH_EXPORT_SQL = """
+SELECT CASE WHEN "timestamp" IS NOT NULL THEN
+         strftime(make_timestamp(("timestamp" - ((("timestamp" % 3600) + 3600) % 3600)) * 1000000), '%Y-%m-%d_%H-00-00')
+         || '_sample_data.csv' END AS file_name,
+       COUNT(*) AS "rows"
+FROM ad_events GROUP BY 1
+"""
+
+STATS_CSV_EXPORT_SQL = """
+SELECT 'stats/hourly/placement_id/' || strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H-00-00') || '_stats.csv' AS path,
+       COUNT(DISTINCT placement_id) + MAX(CASE WHEN placement_id IS NULL THEN 1 ELSE 0 END) AS "rows"
+FROM (SELECT *, "timestamp" - ((("timestamp" % 3600) + 3600) % 3600) AS h FROM ad_events WHERE "timestamp" IS NOT NULL)
+GROUP BY h
+"""

@@ -276,3 +276,30 @@ def catch_up_hourly(
         runs = pending.where(F.col("grouping_id") == key).select(F.col("input_path").alias("source_file"))
         run_hourly_job(spark, events, listing, key, out_root, audit_path, run_time, runs=runs, check_span=None)
     return pending
+
+
+# DuckDB statements stating what the jobs return, over ``ad_events``.
+# ``{key}`` is the grouping field.
+HOURLY_JOB_SQL = """
+SELECT source_file, {key},
+       strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H:00:00') AS start_time_utc,
+       strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H:59:59') AS end_time_utc,
+       views, clicks, distinct_users
+FROM (SELECT source_file, {key},
+             epoch(strptime(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}}_\\d{{2}})-00-00_sample_data\\.csv$', 1),
+                            '%Y-%m-%d_%H'))::BIGINT AS h,
+             COUNT(*) FILTER (WHERE event_type = 0) AS views,
+             CAST(SUM(event_type) AS BIGINT) AS clicks,
+             COUNT(DISTINCT user_id) AS distinct_users
+      FROM ad_events GROUP BY source_file, {key})
+"""
+
+DAILY_JOB_SQL = """
+SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS input_folder,
+       substr(regexp_extract(source_file, '([^/]*)$', 1), 1, 10) AS "date",
+       {key},
+       COUNT(*) FILTER (WHERE event_type = 0) AS n_views,
+       CAST(SUM(event_type) AS BIGINT) AS n_clicks,
+       COUNT(DISTINCT user_id) AS distinct_users
+FROM ad_events GROUP BY 1, 2, 3
+"""
