@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from adtally.functions.timecols import DAY, HOUR, utc_date_label, utc_hour_prefix
 
-# Exact hourly batch name: date, hour, fixed minutes and seconds, fixed suffix.
-BATCH_NAME_PATTERN = r"^(\d{4}-\d{2}-\d{2})_(\d{2})-00-00_sample_data\.csv$"
 BATCH_NAME_SUFFIX = "_sample_data.csv"
 
 
@@ -23,27 +21,39 @@ def _col(c: Column | str) -> Column:
 
 def last_segment(path: Column | str) -> Column:
     """The file name: text after the last '/' (the whole path when it has none)."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def folder_of(path: Column | str) -> Column:
     """The path up to, not including, its last '/'; empty when there is none."""
-    return F.regexp_extract(_col(path), r"^(.*)/[^/]*$", 1)
+    p = _col(path)
+    cut = F.length(p) - F.length(F.substring_index(p, "/", -1)) - 1
+    return F.when(cut > 0, F.substring(p, F.lit(1), cut)).otherwise(F.lit(""))
+
+
+# Exact hourly batch name: date, hour, fixed minutes and seconds, fixed suffix.
+BATCH_NAME_PATTERN = r"^\d{4}-\d{2}-\d{2}_\d{2}-00-00_sample_data\.csv$"
 
 
 def batch_hour(file_name: Column | str) -> Column:
-    """Epoch second of the hour a valid batch name carries, else NULL."""
+    """Epoch second of the hour a valid batch name carries, else NULL.
+
+    One pattern test fixes the shape; the parts then sit at fixed positions.
+    The calendar check is arithmetic (month range, day against the month's
+    last day), which is far cheaper per row than parsing the date text.
+    """
     name = _col(file_name)
-    day_text = F.regexp_extract(name, BATCH_NAME_PATTERN, 1)
-    hour_text = F.regexp_extract(name, BATCH_NAME_PATTERN, 2)
-    day = F.try_to_date(day_text, "yyyy-MM-dd")
-    valid = (
-        (day_text != "")
-        & day.isNotNull()
-        & (day.cast("string") == day_text)
-        & (hour_text.cast("int") <= 23)
+    y, m, d, hh = [F.substring(name, pos, size).try_cast("int") for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2))]
+    shaped = F.coalesce(name.rlike(BATCH_NAME_PATTERN), F.lit(False))
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = (
+        F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
     )
-    return F.when(valid, F.unix_date(day).cast("bigint") * DAY + hour_text.cast("bigint") * HOUR)
+    real = shaped & (y >= 1) & m.between(1, 12) & d.between(1, month_days) & (hh <= 23)
+    # Every part is checked, so building the time cannot fail; the try form
+    # keeps it safe even when Spark evaluates shared parts ahead of the check.
+    day = F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+    return F.when(real, F.unix_date(day).cast("bigint") * DAY + hh.cast("bigint") * HOUR)
 
 
 def is_batch_name(file_name: Column | str) -> Column:

@@ -38,10 +38,13 @@ def split_fields(line: Column | str) -> Column:
     quotes. They are masked, the line is split at the remaining commas, and
     the mask is turned back into commas.
     """
-    pieces = F.split(_col(line), '"', -1)
+    text = _col(line)
+    pieces = F.split(text, '"', -1)
     masked = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_MASK))).otherwise(p))
     fields = F.split(F.array_join(masked, '"'), ",", -1)
-    return F.transform(fields, lambda f: F.replace(f, F.lit(_MASK), F.lit(",")))
+    quoted = F.transform(fields, lambda f: F.replace(f, F.lit(_MASK), F.lit(",")))
+    # Most lines hold no quote at all and take the plain split.
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -53,6 +56,20 @@ def field_count(line: Column | str) -> Column:
     return F.size(split_fields(line))
 
 
+def fields_event_struct(fields: Column) -> Column:
+    """The six typed event fields from an already split field array."""
+    raw = [unquote(F.get(fields, i)) for i in range(len(EVENT_COLUMNS))]
+    cleaned = [F.when(r != "", r) for r in raw]
+    return F.struct(
+        _as_int(cleaned[0], "bigint").alias("timestamp"),
+        _as_int(cleaned[1], "int").alias("event_type"),
+        cleaned[2].alias("banner_id"),
+        cleaned[3].alias("placement_id"),
+        cleaned[4].alias("page_id"),
+        cleaned[5].alias("user_id"),
+    )
+
+
 def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(_INTEGER), F.lit(False))
 
@@ -68,17 +85,7 @@ def _as_int(text: Column, type_name: str) -> Column:
 
 def event_struct(line: Column | str) -> Column:
     """The six typed event fields of a CSV line, bound by position, as a struct."""
-    fields = split_fields(line)
-    raw = [unquote(F.get(fields, i)) for i in range(len(EVENT_COLUMNS))]
-    cleaned = [F.when(r != "", r) for r in raw]
-    return F.struct(
-        _as_int(cleaned[0], "bigint").alias("timestamp"),
-        _as_int(cleaned[1], "int").alias("event_type"),
-        cleaned[2].alias("banner_id"),
-        cleaned[3].alias("placement_id"),
-        cleaned[4].alias("page_id"),
-        cleaned[5].alias("user_id"),
-    )
+    return fields_event_struct(split_fields(line))
 
 
 def first_field_unquoted(line: Column | str, index: int) -> Column:

@@ -97,13 +97,3 @@ def ntz_epoch_seconds(ts: Column | str) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole epoch seconds of a ``TIMESTAMP`` (instant), rounded down."""
     return F.unix_seconds(_col(ts))
-
-
-def parse_hour_label(label: Column | str) -> Column:
-    """Epoch second of a ``yyyy-MM-ddTHH:00:00`` label, NULL when it is not one."""
-    lab = _col(label)
-    m = F.regexp_extract(lab, r"^(\d{4}-\d{2}-\d{2})T(\d{2}):00:00$", 1)
-    h = F.regexp_extract(lab, r"^(\d{4}-\d{2}-\d{2})T(\d{2}):00:00$", 2)
-    d = F.try_to_date(m, "yyyy-MM-dd")
-    ok = (m != "") & d.isNotNull() & (d.cast("string") == m) & (h.cast("int") <= 23)
-    return F.when(ok, F.unix_date(d).cast("bigint") * DAY + h.cast("bigint") * HOUR)

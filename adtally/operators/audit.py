@@ -48,7 +48,7 @@ def parse_log_time(text: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` as TIMESTAMP_NTZ; NULL when not that form or
     not a real time. Built from its parts, so the session zone plays no part."""
     t = F.col(text) if isinstance(text, str) else text
-    parts = [F.regexp_extract(t, _LOG_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
+    parts = [F.regexp_extract(t, _LOG_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
     ok = t.rlike(_LOG_TIME_PATTERN)
     return F.when(ok, F.try_make_timestamp_ntz(*parts))
 

@@ -10,23 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.batchnames import batch_hour, last_segment
-from adtally.functions.timecols import HOUR, hour_start_label
+from adtally.functions.timecols import HOUR, hour_start, hour_start_label
 from adtally.schema import EVENT_COLUMNS
 
 
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per file: rows before, after and without the file's hour, and the
-    largest lateness in seconds."""
+    largest lateness in seconds.
+
+    Rows are first combined per (file, event hour), which needs no parsing
+    of the file name; the hour in the name is read once per file and event
+    hour afterwards. Since the file's hour starts on an hour boundary, an
+    event is before it exactly when its event hour is.
+    """
+    per_hour = events.groupBy("source_file", hour_start("timestamp").alias("_eh")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_min_ts")
+    )
     h = batch_hour(last_segment("source_file"))
-    df = events.select("source_file", "timestamp", h.alias("_h"))
-    ts = F.col("timestamp")
-    agg = df.groupBy("source_file").agg(
+    tagged = per_hour.withColumn("_h", h)
+    late = F.col("_eh") < F.col("_h")
+    agg = tagged.groupBy("source_file").agg(
         F.first("_h").alias("_h"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(ts < F.col("_h")).alias("late_rows"),
-        F.count_if(ts >= F.col("_h") + HOUR).alias("early_rows"),
-        F.count_if(ts.isNull()).alias("null_time_rows"),
-        F.max(F.when(ts < F.col("_h"), F.col("_h") - ts)).alias("max_lateness_seconds"),
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("late_rows"),
+        F.coalesce(F.sum(F.when(F.col("_eh") >= F.col("_h") + HOUR, F.col("_n"))), F.lit(0)).cast("bigint").alias("early_rows"),
+        F.coalesce(F.sum(F.when(F.col("_eh").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_time_rows"),
+        F.max(F.when(late, F.col("_h") - F.col("_min_ts"))).alias("max_lateness_seconds"),
     )
     return agg.select(
         "source_file",

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.csvline import bad_number, event_struct, field_count, first_field_unquoted, is_integer_text
+from adtally.functions.csvline import (
+    bad_number,
+    fields_event_struct,
+    first_field_unquoted,
+    is_integer_text,
+    split_fields,
+    unquote,
+)
 from adtally.functions.timecols import HOUR, bucket_start, epoch_seconds, hour_start_label
 from adtally.schema import EVENT_COLUMNS
 
@@ -21,9 +28,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     NULL payloads (tombstones) give no row; an empty payload gives an
     all-NULL event. Redeliveries stay.
     """
-    ev = event_struct("payload")
-    return messages.where(F.col("payload").isNotNull()).select(
-        "partition", "offset", "broker_time", *[ev[c].alias(c) for c in EVENT_COLUMNS]
+    ev = fields_event_struct(F.col("_fields"))
+    return (
+        messages.where(F.col("payload").isNotNull())
+        .withColumn("_fields", split_fields("payload"))
+        .select("partition", "offset", "broker_time", *[ev[c].alias(c) for c in EVENT_COLUMNS])
     )
 
 
@@ -36,13 +45,14 @@ def message_fault(payload: str = "payload"):
     """First fault of a message: null, empty, field_count, timestamp,
     event_type; NULL for a readable message."""
     p = F.col(payload)
-    six = field_count(p) == len(EVENT_COLUMNS)
+    fields = split_fields(p)
+    six = F.size(fields) == len(EVENT_COLUMNS)
     return (
         F.when(p.isNull(), "null")
         .when(p == "", "empty")
         .when(~six, "field_count")
-        .when(bad_number(first_field_unquoted(p, 0)), "timestamp")
-        .when(bad_number(first_field_unquoted(p, 1)), "event_type")
+        .when(bad_number(unquote(F.get(fields, 0))), "timestamp")
+        .when(bad_number(unquote(F.get(fields, 1))), "event_type")
     )
 
 

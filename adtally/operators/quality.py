@@ -53,3 +53,20 @@ def inject_nulls(events: DataFrame, column: str, percent: float, seed_columns: l
     h = F.pmod(F.xxhash64(F.lit(column), *[F.col(c) for c in cols]), F.lit(_HASH_BUCKETS))
     threshold = int(round(percent * _HASH_BUCKETS / 100.0))
     return events.withColumn(column, F.when(h >= threshold, F.col(column)))
+
+
+# DuckDB statement stating what the survival report returns, over ``ad_events``;
+# ``{key}`` is the grouping field. The filtered statistics are the plain
+# statistics over ``COMPLETE_EVENTS_SQL``.
+SURVIVAL_REPORT_SQL = """
+SELECT strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H:00:00') AS start_time_utc,
+       COUNT(*) AS events_seen,
+       COUNT(*) FILTER (WHERE user_id IS NULL) AS missing_user,
+       COUNT(*) FILTER (WHERE {key} IS NULL) AS missing_key,
+       COUNT(*) FILTER (WHERE user_id IS NOT NULL AND {key} IS NOT NULL) AS kept,
+       CAST(COUNT(*) FILTER (WHERE user_id IS NOT NULL AND {key} IS NOT NULL) AS DOUBLE) / COUNT(*) AS survival_rate
+FROM (SELECT *, "timestamp" - ((("timestamp" % 3600) + 3600) % 3600) AS h FROM ad_events)
+GROUP BY h
+"""
+
+COMPLETE_EVENTS_SQL = "(SELECT * FROM ad_events WHERE user_id IS NOT NULL AND {key} IS NOT NULL)"

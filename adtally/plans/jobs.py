@@ -65,10 +65,14 @@ def hourly_report(events: DataFrame, key: str) -> DataFrame:
 def daily_report(events: DataFrame, key: str) -> DataFrame:
     """Per feed folder, day in the file names and key, pooled over the day's
     files; distinct users over the whole day."""
-    day = batch_hour(last_segment("source_file"))
+    # Plain substring work per row: the day is the first ten characters of
+    # the file name, the folder everything before it.
+    name = F.substring_index("source_file", "/", -1)
     df = events.select(
-        folder_of("source_file").alias("input_folder"),
-        utc_date_label(day).alias("date"),
+        F.expr("substring(source_file, 1, length(source_file) - length(substring_index(source_file, '/', -1)) - 1)").alias(
+            "input_folder"
+        ),
+        F.substring(name, 1, 10).alias("date"),
         key,
         "event_type",
         "user_id",
