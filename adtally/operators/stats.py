@@ -251,3 +251,12 @@ STATS_PREVIEW_SQL = (
     + HOURLY_STATS_SQL.format(key="placement_id")
     + ") ORDER BY start_time_utc COLLATE C ASC NULLS FIRST, placement_id COLLATE C ASC NULLS FIRST LIMIT 20"
 )
+
+
+def report_date(daily: DataFrame) -> DataFrame:
+    """The date a daily report over a whole input is named by: the earliest
+    day among its rows (NULL when it has none)."""
+    return daily.agg(F.min("date").alias("report_date"))
+
+
+REPORT_DATE_SQL = 'SELECT MIN("date") AS report_date FROM ({daily})'

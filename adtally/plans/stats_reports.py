@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import quality, stats
-from adtally.sources.tables import read_table
+from adtally.sources.tables import read_event_csv, read_table
 
 EVENT_FIELDS = ["timestamp", "event_type", "banner_id", "placement_id", "page_id", "user_id"]
 
@@ -87,6 +87,18 @@ def null_injection(spark: SparkSession, folder: str, column: str = "user_id", pe
     return quality.inject_nulls(events, column, percent, seed_columns=EVENT_FIELDS + ["source_file"])
 
 
+def report_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The date naming a daily placement report run over the whole table."""
+    return stats.report_date(daily_stats_by_placement(spark, folder))
+
+
+def csv_folder_daily_stats(spark: SparkSession, csv_folder: str, key: str = "page_id") -> DataFrame:
+    """Daily statistics over a folder of hourly CSV batches, read as delivered
+    files are read: header skipped, six columns by position, unreadable
+    values NULL, only ``*.csv`` names."""
+    return stats.daily_stats(read_event_csv(spark, csv_folder), key)
+
+
 def flagship(spark: SparkSession, folder: str) -> DataFrame:
     """The headline report: hourly views, clicks and users per placement."""
     return hourly_stats_by_placement(spark, folder).orderBy(
