@@ -39,7 +39,6 @@ STATUS_PRECEDENCE = ["FAILED", "ERROR", "WARNING", "INFO", "SUCCESS"]
 HOURLY_DONE = "Hourly report for {}: DONE"
 DAILY_DONE = "Daily report for {}: DONE"
 NOT_FOUND = "Batch file {} not found"
-FILES_FOUND = "{}/24 batch files found"
 
 _LOG_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
 

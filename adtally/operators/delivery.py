@@ -15,7 +15,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.batchnames import batch_hour, batch_name_for_hour, folder_of, last_segment
+from adtally.functions.batchnames import batch_hour, batch_name_for_hour, folder_of
 from adtally.functions.timecols import DAY, HOUR, hour_start_label, utc_date_label
 
 # The hourly job starts 5 seconds after its hour ends and retries 10 times,
@@ -154,11 +154,6 @@ def batches_without_rows(listing: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def events_file_hour(events: DataFrame) -> DataFrame:
-    """Events with the batch hour their file's name carries."""
-    return events.withColumn("file_hour", batch_hour(last_segment("source_file")))
-
-
 # DuckDB statements stating what the delivery checks return, over a view
 # ``batch_files`` (and ``ad_events``). ``valid`` holds the valid batches with
 # their folder and hour in epoch seconds.

@@ -81,26 +81,33 @@ def daily_stats(events: DataFrame, key: str) -> DataFrame:
 def hourly_stats_both_keys(events: DataFrame, keys: tuple[str, ...] = ("placement_id", "page_id")) -> DataFrame:
     """Hourly statistics for several grouping fields as one long table.
 
-    Rows are tagged with their grouping field and key value; each field is its
-    own aggregation over the same scan, and the scan is shared.
+    One scan feeds all fields: grouping sets expand each row once per field
+    and a single aggregation (the same two exchanges as one field) computes
+    every (field, value, hour). ``grouping`` tells a rolled-up column from a
+    NULL value, so NULL keys keep their own group.
     """
-    parts = []
-    for key in keys:
-        stats = hourly_stats(events, key)
-        parts.append(
-            stats.select(
-                F.lit(key).alias("grouping_field"),
-                F.col(key).alias("key_value"),
-                "start_time_utc",
-                "views",
-                "clicks",
-                "distinct_users",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    df, _ = _period(events, "hour")
+    sets = [[k, "_period"] for k in keys]
+    agg = df.groupingSets(sets, *keys, "_period").agg(
+        views().alias("views"),
+        clicks().alias("clicks"),
+        distinct_users().alias("distinct_users"),
+        *[F.grouping(k).alias(f"_g_{k}") for k in keys],
+    )
+    field = F.lit(None).cast("string")
+    value = F.lit(None).cast("string")
+    for k in reversed(keys):
+        grouped_here = F.col(f"_g_{k}") == 0
+        field = F.when(grouped_here, F.lit(k)).otherwise(field)
+        value = F.when(grouped_here, F.col(k)).otherwise(value)
+    return agg.select(
+        field.alias("grouping_field"),
+        value.alias("key_value"),
+        hour_start_label("_period").alias("start_time_utc"),
+        "views",
+        "clicks",
+        "distinct_users",
+    )
 
 
 def pooled_stats(events: DataFrame, key: str) -> DataFrame:

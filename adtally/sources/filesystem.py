@@ -26,27 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Data files directly inside ``folder`` (names starting with '_' or '.'
-    are Spark's markers and are skipped)."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")) and name.endswith(suffix):
-            out.append(status.getPath().toString())
-    return sorted(out)
-
-
-def list_dirs(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
-
-
 def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
     """Move each (source, target) pair, replacing files already at a target.
 
@@ -79,17 +58,6 @@ def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
-def replace_file(spark: SparkSession, source: str, target: str) -> None:
-    """Move ``source`` to ``target``, replacing a file already there."""
-    fs, src = _fs(spark, source)
-    _, dst = _fs(spark, target)
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging output)."""
     fs, p = _fs(spark, path)

@@ -46,24 +46,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     """Replace exactly the partitions ``df`` holds rows for; others stay.
 
     Rows are first hash-partitioned by the partition columns so each output
-    partition is written by one task, as one file.
+    partition is written by one task, as one file. The overwrite mode is set
+    on this write only, not on the session.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        w = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).format(fmt)
-        for k, v in options.items():
-            w = w.option(k, v)
-        w.save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def write_csv_per_period(df: DataFrame, path: str, period_col: str) -> None:
-    """One CSV file with a header per value of ``period_col``, in folders
-    ``<period_col>=<value>``; a rerun replaces only the periods it writes."""
-    overwrite_partitions(df, path, [period_col], fmt="csv", header=True)
+    w = (
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .format(fmt)
+    )
+    for k, v in options.items():
+        w = w.option(k, v)
+    w.save(path)
 
 
 # A value that never occurs in well-formed text marks NULL on reading our own
