@@ -32,7 +32,7 @@ def folder_of(path: Column | str) -> Column:
 
 
 # Exact hourly batch name: date, hour, fixed minutes and seconds, fixed suffix.
-BATCH_NAME_PATTERN = r"^\d{4}-\d{2}-\d{2}_\d{2}-00-00_sample_data\.csv$"
+BATCH_NAME_PATTERN = r"^\d{4}-\d{2}-\d{2}_\d{2}-00-00_sample_data\.csv\z"
 
 
 def batch_hour(file_name: Column | str) -> Column:

@@ -40,7 +40,7 @@ HOURLY_DONE = "Hourly report for {}: DONE"
 DAILY_DONE = "Daily report for {}: DONE"
 NOT_FOUND = "Batch file {} not found"
 
-_LOG_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
+_LOG_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\z"
 
 
 def parse_log_time(text: Column | str) -> Column:
@@ -120,9 +120,9 @@ def retry_counts(records: DataFrame) -> DataFrame:
     """Per hourly file and grouping field: not-found retries, and whether a
     success was logged after the last of them."""
     hourly = records.where(F.col("batch_type") == HOURLY)
-    path = F.regexp_extract(F.col("message"), r"(?s)^Batch file (.*) not found$", 1)
+    path = F.regexp_extract(F.col("message"), r"(?s)^Batch file (.*) not found\z", 1)
     not_found = hourly.where(
-        (F.col("status") == ERROR) & F.col("message").rlike(r"(?s)^Batch file .* not found$")
+        (F.col("status") == ERROR) & F.col("message").rlike(r"(?s)^Batch file .* not found\z")
     ).select(path.alias("path"), "grouping_id", "log_timestamp")
     retries = not_found.groupBy("path", "grouping_id").agg(
         F.count(F.lit(1)).alias("not_found_errors"), F.max("log_timestamp").alias("_last_retry")
@@ -154,7 +154,7 @@ def audit_status_summary(records: DataFrame) -> DataFrame:
 
 def daily_warning_counts(records: DataFrame) -> DataFrame:
     """File counts reported by daily completeness warnings."""
-    pattern = r"^(\d+)/24 batch files found$"
+    pattern = r"^(\d+)/24 batch files found\z"
     w = records.where(
         (F.col("status") == WARNING) & (F.col("batch_type") == DAILY) & F.col("message").rlike(pattern)
     )
@@ -287,7 +287,7 @@ def retention_candidates(listing: DataFrame, records: DataFrame, grouping_fields
     batch timestamp may name the day of the run. Records without an input
     folder prove nothing and are ignored. Log times are taken as UTC.
     """
-    day_pattern = r"^Daily report for (\d{4}-\d{2}-\d{2}): DONE$"
+    day_pattern = r"^Daily report for (\d{4}-\d{2}-\d{2}): DONE\z"
     done = records.where(
         (F.col("batch_type") == DAILY)
         & (F.col("status") == SUCCESS)

@@ -185,11 +185,13 @@ def run_daily_job(
     out_root: str,
     audit_path: str,
     run_time: str | None = None,
+    check_span: tuple[str, str] | None = (delivery.SPAN_FIRST_HOUR[:10], delivery.SPAN_LAST_HOUR[:10]),
 ) -> DataFrame:
     """Run the daily report for every feed folder and file day with events.
 
-    A day whose folder holds other than 24 valid hourly batches gets a
-    completeness WARNING, and its report still runs. Stats go to
+    A folder day of ``check_span`` or of a run that holds other than 24
+    valid hourly batches gets a completeness WARNING, and its report still
+    runs. Stats go to
     ``out_root/stats/daily/<key>/<feed>_<yyyy-MM-dd>_stats.csv``.
     """
     check_grouping_field(key)
@@ -199,13 +201,23 @@ def run_daily_job(
         .select("input_folder", (F.col("_h") - F.pmod("_h", F.lit(DAY))).alias("_d"))
         .distinct()
     )
+    # Completeness is checked for every folder and day of the span and for
+    # every day that has a run, whether or not the day has rows.
+    checked_days = runs
+    if check_span is not None:
+        lo, hi = delivery.epoch_of(check_span[0]), delivery.epoch_of(check_span[1])
+        span_days = delivery.feed_folders(listing).select(
+            "input_folder",
+            F.explode(F.sequence(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"), F.lit(DAY).cast("bigint"))).alias("_d"),
+        )
+        checked_days = runs.unionByName(span_days).distinct()
     found = (
         delivery.delivered_hours(listing)
         .withColumn("_d", F.col("batch_hour") - F.pmod("batch_hour", F.lit(DAY)))
         .groupBy("input_folder", "_d")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    checked = runs.join(found, ["input_folder", "_d"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    checked = checked_days.join(found, ["input_folder", "_d"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     write_audit(
         _records(
             checked.where(F.col("_n") != 24),
