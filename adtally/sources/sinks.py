@@ -45,12 +45,13 @@ def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: li
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
     """Replace exactly the partitions ``df`` holds rows for; others stay.
 
-    Rows are first hash-partitioned by the partition columns so each output
-    partition is written by one task, as one file. The overwrite mode is set
-    on this write only, not on the session.
+    Rows are rebalanced by the partition columns: adaptive execution groups
+    the rows of a partition into few files, splits a partition that holds a
+    large share of all rows over several tasks, and merges small ones. The
+    overwrite mode is set on this write only, not on the session.
     """
     w = (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -90,8 +91,10 @@ def write_named_csv(df: DataFrame, out_root: str, name_col: str, columns: list[s
     ``out_root/<value>``; files of other names are left untouched and a file
     of the same name is replaced.
 
-    One distributed write stages every file in parallel (rows of a name land
-    in one task); each staged part file is then renamed into place.
+    One distributed write stages every file in parallel; each staged part
+    file is then renamed into place. A single file per name means all rows of
+    a name are written by one task: fine for statistics (one row per key), and
+    for an hourly export it bounds a task by the busiest hour.
     """
     spark = df.sparkSession
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
