@@ -12,7 +12,7 @@ failure text for every report of the run and re-raises.
 from __future__ import annotations
 
 import traceback
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,16 @@ def now_label() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
 
 
+# Which day a daily run reports, relative to the day of its run time.
+DAY_CHOICES = {"yesterday": -1, "today": 0, "tomorrow": 1}
+
+
+def day_to_report(run_time: str, choice: str = "yesterday") -> str:
+    """The day (yyyy-MM-dd) a daily run at ``run_time`` (UTC, ISO) reports."""
+    run_day = datetime.fromisoformat(run_time[:10]).date()
+    return (run_day + timedelta(days=DAY_CHOICES[choice])).isoformat()
+
+
 def _feed(path_col: str) -> F.Column:
     return last_segment(folder_of(path_col))
 
@@ -186,16 +196,20 @@ def run_daily_job(
     audit_path: str,
     run_time: str | None = None,
     check_span: tuple[str, str] | None = (delivery.SPAN_FIRST_HOUR[:10], delivery.SPAN_LAST_HOUR[:10]),
+    days: list[str] | None = None,
 ) -> DataFrame:
     """Run the daily report for every feed folder and file day with events.
 
     A folder day of ``check_span`` or of a run that holds other than 24
     valid hourly batches gets a completeness WARNING, and its report still
-    runs. Stats go to
+    runs. ``days`` (yyyy-MM-dd, e.g. from ``day_to_report``) limits the run
+    to those file days. Stats go to
     ``out_root/stats/daily/<key>/<feed>_<yyyy-MM-dd>_stats.csv``.
     """
     check_grouping_field(key)
     run_time = run_time or now_label()
+    if days is not None:
+        events = events.where(F.substring(F.substring_index("source_file", "/", -1), 1, 10).isin(*days))
     runs = (
         events.select(folder_of("source_file").alias("input_folder"), batch_hour(last_segment("source_file")).alias("_h"))
         .select("input_folder", (F.col("_h") - F.pmod("_h", F.lit(DAY))).alias("_d"))
@@ -211,6 +225,8 @@ def run_daily_job(
             F.explode(F.sequence(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"), F.lit(DAY).cast("bigint"))).alias("_d"),
         )
         checked_days = runs.unionByName(span_days).distinct()
+    if days is not None:
+        checked_days = checked_days.where(utc_date_label("_d").isin(*days))
     found = (
         delivery.delivered_hours(listing)
         .withColumn("_d", F.col("batch_hour") - F.pmod("batch_hour", F.lit(DAY)))

@@ -13,6 +13,7 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
 from adtally.sources import filesystem
@@ -29,6 +30,13 @@ def write_audit(records: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
+def audit_json(records: DataFrame) -> DataFrame:
+    """Each audit record as one JSON text, keys in record order, NULLs written."""
+    return records.select(
+        F.to_json(F.struct(*AUDIT_COLUMNS), {"ignoreNullFields": "false"}).alias("record")
+    )
+
+
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
     """Audit JSON lines as a DataFrame with the fixed record schema."""
     return spark.read.schema(AUDIT_SCHEMA).json(path)
