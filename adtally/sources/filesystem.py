@@ -27,25 +27,24 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
-    """Move each (source, target) pair, replacing files already at a target.
-
-    A plain rename is tried first; only when the target exists is it
-    deleted and the rename repeated, so most moves cost one call. Moves are
-    independent metadata operations and run on a few threads.
-    """
+    """Move each (source, target) pair; a file already at a target is
+    replaced by the rename itself (Hadoop's overwriting rename). Moves are
+    independent metadata operations and run on a few threads."""
     if not moves:
         return
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, moves[0][1])
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    first = jvm.org.apache.hadoop.fs.Path(moves[0][1])
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(first.toUri(), conf)
+    fs = first.getFileSystem(conf)
     for parent in sorted({t.rsplit("/", 1)[0] for _, t in moves}):
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
+    overwrite = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
 
     def move(pair: tuple[str, str]) -> None:
-        src, dst = jvm.org.apache.hadoop.fs.Path(pair[0]), jvm.org.apache.hadoop.fs.Path(pair[1])
-        if not fs.rename(src, dst):
-            fs.delete(dst, False)
-            if not fs.rename(src, dst):
-                raise OSError(f"could not move {pair[0]} to {pair[1]}")
+        fc.rename(jvm.org.apache.hadoop.fs.Path(pair[0]), jvm.org.apache.hadoop.fs.Path(pair[1]), overwrite)
 
     with ThreadPoolExecutor(max_workers=_MOVE_THREADS) as pool:
         list(pool.map(move, moves))
