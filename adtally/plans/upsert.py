@@ -65,8 +65,11 @@ def merge_files(spark: SparkSession, events: DataFrame, root: str, merge_id: str
         .checkpoint()
     )
     overwrite_partitions(new_rows, paths["loaded"], ["event_day", "merge_id"])
-    touched = new_rows.select("event_day").distinct()
-    loaded = spark.read.schema(LOADED_SCHEMA).parquet(paths["loaded"]).join(touched, "event_day", "left_semi")
+    # The days a merge touches are a short list of partition values (bounded
+    # by the calendar, not the data); filtering on them prunes the scan to
+    # those day partitions.
+    touched = [r[0] for r in new_rows.select("event_day").distinct().collect()]
+    loaded = spark.read.schema(LOADED_SCHEMA).parquet(paths["loaded"]).where(F.col("event_day").isin(*touched))
     recomputed = stats.hourly_stats(loaded, key).withColumn(
         "event_day", F.coalesce(F.substring("start_time_utc", 1, 10), F.lit(NO_DAY))
     )
