@@ -52,9 +52,10 @@ def parse_log_time(text: Column | str) -> Column:
     return F.when(ok, F.try_make_timestamp_ntz(*parts))
 
 
-def audit_table(records: DataFrame) -> DataFrame:
+def audit_table(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed audit table: log and batch times parsed, the string ``null``
-    grouping field read as NULL, and failures flagged."""
+    grouping field read as NULL, and failures flagged. Columns in ``keep``
+    are passed through after the table's own."""
     g = F.col("grouping_id")
     return records.select(
         "status",
@@ -65,6 +66,7 @@ def audit_table(records: DataFrame) -> DataFrame:
         parse_log_time("batch_timestamp").alias("batch_time"),
         "input_path",
         F.coalesce(F.col("status").isin("ERROR", "FAILED"), F.lit(False)).alias("is_failure"),
+        *keep,
     )
 
 

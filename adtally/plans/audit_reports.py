@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.operators import audit
 from adtally.plans.workspace import run_dir
-from adtally.sources.sinks import read_audit, write_audit, write_table
+from adtally.schema import AUDIT_TABLE_SCHEMA
+from adtally.sources import filesystem
+from adtally.sources.sinks import overwrite_partitions, read_audit, write_audit, write_table
 from adtally.sources.tables import read_table
 
 
@@ -16,6 +19,25 @@ def load_audit_table(spark: SparkSession, records: DataFrame, table_path: str) -
     return spark.read.parquet(table_path)
 
 
+def load_new_log_files(spark: SparkSession, log_path: str, table_root: str) -> DataFrame:
+    """Append the records of JSON-lines log files not loaded before to the
+    typed audit table and return the table.
+
+    The table is partitioned by log file and written with dynamic partition
+    overwrite, and a ledger names the files loaded: a rerun loads only new
+    files, and a rerun after a stop between the two writes reloads those
+    files into their own partitions without duplicating a record.
+    """
+    table, ledger = f"{table_root}/audit", f"{table_root}/loaded_logs"
+    records = read_audit(spark, log_path).withColumn("log_file", F.col("_metadata.file_path"))
+    if filesystem.exists(spark, ledger):
+        records = records.join(spark.read.parquet(ledger), "log_file", "left_anti")
+    typed = audit.audit_table(records, keep=("log_file",)).checkpoint()
+    overwrite_partitions(typed, table, ["log_file"])
+    typed.select("log_file").distinct().write.mode("append").parquet(ledger)
+    return spark.read.parquet(table).select(*AUDIT_TABLE_SCHEMA.fieldNames())
+
+
 def audit_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """The run log loaded into a typed, queryable Parquet audit table."""
     return load_audit_table(spark, read_table(spark, folder, "run_log"), run_dir(spark, "audit_table"))

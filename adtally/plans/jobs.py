@@ -139,9 +139,11 @@ def run_hourly_job(
             audit_path,
         )
     if runs is None:
+        selected = events
         runs = events.select("source_file").distinct()
+    else:
+        selected = events.join(runs.select("source_file"), "source_file", "left_semi")
     runs = runs.select("source_file").withColumn("_h", batch_hour(last_segment("source_file")))
-    selected = events.join(runs.select("source_file"), "source_file", "left_semi")
     try:
         report = hourly_report(selected, key).checkpoint()
         named = report.withColumn(

@@ -21,9 +21,11 @@ from adtally.sources import filesystem
 
 def write_audit(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append (or overwrite) audit records as JSON lines, all seven keys
-    written, NULLs included."""
+    written, NULLs included. A run's records are few (one per report), so
+    each write adds one file."""
     (
         records.select(*AUDIT_COLUMNS)
+        .coalesce(1)
         .write.mode(mode)
         .option("ignoreNullFields", False)
         .json(path)

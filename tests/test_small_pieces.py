@@ -7,7 +7,7 @@ import json
 from datetime import datetime, timezone
 
 from adtally.operators import audit
-from adtally.plans import jobs
+from adtally.plans import audit_reports, jobs
 from adtally.schema import AUDIT_SCHEMA
 from adtally.sources import sinks
 
@@ -53,3 +53,20 @@ def test_retention_candidates_brute_force(spark):
     # and day after it landed. The second hour landed after the report, the
     # 5th has only one field, f2 has no record naming its folder.
     assert got == ["in/f1/2024-03-04_00-00-00_sample_data.csv"]
+
+
+def test_audit_log_files_load_once(spark, workdir):
+    # Records made up for the test, appended by two runs.
+    first = [("SUCCESS", "Hourly report for 2024-03-04T00-00-00: DONE", "2024-03-04T01:02:00", "hourly", "page_id", "2024-03-04T00:00:00", "a")]
+    second = [
+        ("WARNING", "23/24 batch files found", "2024-03-05T00:10:00", "daily", "null", "2024-03-04T00:00:00", "f"),
+        ("WARNING", "23/24 batch files found", "2024-03-05T00:10:00", "daily", "null", "2024-03-04T00:00:00", "f"),
+    ]
+    log, table = f"{workdir}/log", f"{workdir}/tables"
+    sinks.write_audit(spark.createDataFrame(first, AUDIT_SCHEMA), log)
+    assert audit_reports.load_new_log_files(spark, log, table).count() == 1
+    sinks.write_audit(spark.createDataFrame(second, AUDIT_SCHEMA), log)
+    loaded = audit_reports.load_new_log_files(spark, log, table)
+    assert loaded.count() == 3
+    assert audit_reports.load_new_log_files(spark, log, table).count() == 3
+    assert loaded.where("grouping_id IS NULL").count() == 2 and loaded.where("is_failure").count() == 0
