@@ -42,10 +42,18 @@ def day_start(seconds: Column | str) -> Column:
     return bucket_start(seconds, DAY)
 
 
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31: the span a
+# yyyy-MM-dd label can be written for.
+FIRST_DAY, LAST_DAY = -719162, 2932896
+
+
 def utc_date(seconds: Column | str) -> Column:
-    """UTC calendar day (DATE) holding the epoch second."""
-    days = (day_start(seconds) / F.lit(DAY)).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+    """UTC calendar day (DATE) holding the epoch second; NULL outside years
+    1 to 9999, so an absurd time cannot fail a whole job."""
+    s = _col(seconds).cast("bigint")
+    days = (s - F.pmod(s, F.lit(DAY).cast("bigint"))) / F.lit(DAY)
+    in_range = days.between(FIRST_DAY, LAST_DAY)
+    return F.when(in_range, F.date_add(F.lit("1970-01-01").cast("date"), days.try_cast("int")))
 
 
 def utc_date_label(seconds: Column | str) -> Column:
@@ -55,7 +63,7 @@ def utc_date_label(seconds: Column | str) -> Column:
 
 def _hour_of_day(seconds: Column | str) -> Column:
     s = _col(seconds).cast("bigint")
-    return F.lpad((F.pmod(s, F.lit(DAY).cast("bigint")) / F.lit(HOUR)).cast("int").cast("string"), 2, "0")
+    return F.lpad((F.pmod(s, F.lit(DAY).cast("bigint")) / F.lit(HOUR)).try_cast("int").cast("string"), 2, "0")
 
 
 def utc_hour_prefix(seconds: Column | str, sep: str = "T") -> Column:

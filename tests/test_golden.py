@@ -131,3 +131,10 @@ def test_exact_string_keys(spark):
     assert sorted(r[0] for r in got) == sorted(["placement7", " placement7", "Placement7", "placement７", ""])
     pages = stats.daily_stats(_events(spark, rows), "page_id").collect()
     assert len(pages) == 1 and pages[0]["page_id"] == "" and pages[0]["n_views"] == 5
+
+
+def test_absurd_times_do_not_fail(spark):
+    # Times made up for the test: far beyond year 9999 and far before year 1.
+    rows = [(10**15, 0, "b", "p", "g", "u"), (-(10**15), 0, "b", "p", "g", "u"), (1706054400, 0, "b", "p", "g", "u")]
+    got = sorted((r["start_time_utc"] or "") for r in stats.hourly_stats(_events(spark, rows), "placement_id").collect())
+    assert got == ["", "", "2024-01-24T00:00:00"]
