@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.sources import filesystem
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -41,14 +43,46 @@ def start_keyed_updates(
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, log_dir: str) -> tuple[str, int] | None:
+    snaps = filesystem.glob_files(spark, f"{log_dir}_snapshots/upto=*")
+    if not snaps:
+        return None
+    upto = max(int(p.rsplit("=", 1)[1]) for p in snaps)
+    return f"{log_dir}_snapshots/upto={upto}", upto
+
+
 def latest_rows(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame:
-    """Current value of every key of a change log: its newest row."""
+    """Current value of every key of a change log: its newest row.
+
+    Reads the newest snapshot (see ``compact``) and only the micro-batch
+    folders written after it, which the filter on ``batch_id`` prunes.
+    """
     log = spark.read.parquet(log_dir)
+    snapshot = _latest_snapshot(spark, log_dir)
+    if snapshot is not None:
+        path, upto = snapshot
+        log = log.where(F.col("batch_id") > upto).unionByName(
+            spark.read.parquet(path).withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+        )
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def compact(spark: SparkSession, log_dir: str, keys: list[str]) -> int | None:
+    """Write the current table of a change log as a snapshot, up to the last
+    micro-batch written, so later reads skip the folders before it. Returns
+    the micro-batch id covered, or None for an empty log. Nothing is deleted;
+    old micro-batch folders can be expired by the storage's own retention."""
+    ids = [r[0] for r in spark.read.parquet(log_dir).select(F.max("batch_id")).collect()]
+    if not ids or ids[0] is None:
+        return None
+    upto = int(ids[0])
+    current = latest_rows(spark, log_dir, keys)
+    current.write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={upto}")
+    return upto
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with a finite trigger, raising their failure."""
     for q in queries:

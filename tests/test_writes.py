@@ -14,6 +14,7 @@ from adtally.plans import exports, ingest, jobs, upsert
 from adtally.sources import sinks
 from adtally.sources.tables import read_table
 from adtally.streaming import feed_stats
+from adtally.streaming import keyed_log
 from adtally.streaming.keyed_log import await_all
 
 from .conftest import duck, rows_of, sql_rows
@@ -45,6 +46,10 @@ def test_feed_stats_survive_restart(spark, sf01, workdir):
     got = feed_stats.feed_stats_table(spark, out, "placement_id", "hour")
     expected = stats.hourly_stats(messages.feed_events(msgs), "placement_id")
     assert rows_of(got) == rows_of(expected)
+    # Compacting the change logs changes nothing that is served.
+    for log in ("counts", "users"):
+        keyed_log.compact(spark, f"{out}/{log}", ["placement_id", "_p"])
+    assert rows_of(feed_stats.feed_stats_table(spark, out, "placement_id", "hour")) == rows_of(expected)
 
 
 def test_hourly_batches_round_trip(spark, small, workdir):
