@@ -23,14 +23,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_event_csv(spark: SparkSession, paths: str | list[str], csv_only: bool = True) -> DataFrame:
-    """Hourly CSV batches (a file, a folder or a list) as typed events.
+    """Hourly CSV batches (a file, a folder tree or a list) as typed events.
 
     Each file's header is skipped; columns bind by position and are not
-    checked against it. With ``csv_only`` only ``*.csv`` names are read, so
-    notes and markers in a delivery folder are not taken for events. The
+    checked against it. Folders are read with their subfolders (one per
+    feed). With ``csv_only`` only ``*.csv`` names are read, so notes and
+    markers in a delivery folder are not taken for events. The
     ``source_file`` column tells which file a row came from.
     """
-    reader = spark.read.schema(EVENT_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.schema(EVENT_SCHEMA)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
+    )
     if csv_only:
         reader = reader.option("pathGlobFilter", "*.csv")
     df = reader.csv(paths)
