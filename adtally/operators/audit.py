@@ -24,8 +24,6 @@ from adtally.functions.timecols import (
 )
 from adtally.operators.delivery import (
     VALID_BATCHES_SQL,
-    SPAN_FIRST_HOUR,
-    SPAN_LAST_HOUR,
     classify_files,
     daily_completeness,
     missing_batches,
@@ -195,9 +193,9 @@ def _record(status, message, log_ts, batch_type, grouping, batch_ts, input_path)
 def run_audit_records(
     events: DataFrame,
     listing: DataFrame,
-    run_time: str = "2024-03-18T00:10:00",
-    first_hour: str = SPAN_FIRST_HOUR,
-    last_hour: str = SPAN_LAST_HOUR,
+    run_time: str,
+    first_hour: str,
+    last_hour: str,
     grouping_fields: tuple[str, ...] = GROUPING_FIELDS,
 ) -> DataFrame:
     """The audit records a complete hourly and daily run over the delivered

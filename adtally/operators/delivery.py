@@ -25,9 +25,6 @@ JOB_RETRIES = 10
 JOB_RETRY_INTERVAL_SECONDS = 15
 RETRY_DEADLINE_SECONDS = JOB_START_DELAY_SECONDS + JOB_RETRIES * JOB_RETRY_INTERVAL_SECONDS
 
-# Default reporting span: the first and last hour, inclusive (UTC).
-SPAN_FIRST_HOUR = "2024-03-04T00:00:00"
-SPAN_LAST_HOUR = "2024-03-17T23:00:00"
 
 
 def epoch_of(text: str) -> int:
@@ -72,9 +69,10 @@ def feed_folders(listing: DataFrame) -> DataFrame:
     return classify_files(listing).where(F.col("is_batch")).select("input_folder").distinct()
 
 
-def missing_batches(listing: DataFrame, first_hour: str = SPAN_FIRST_HOUR, last_hour: str = SPAN_LAST_HOUR) -> DataFrame:
-    """Every (folder, hour) of the span without a valid batch, with the path
-    the batch was expected at."""
+def missing_batches(listing: DataFrame, first_hour: str, last_hour: str) -> DataFrame:
+    """Every (folder, hour) from ``first_hour`` to ``last_hour`` (inclusive,
+    ``yyyy-MM-ddTHH:00:00`` UTC) without a valid batch, with the path the
+    batch was expected at."""
     lo, hi = epoch_of(first_hour), epoch_of(last_hour)
     expected = feed_folders(listing).select(
         "input_folder",
@@ -90,7 +88,7 @@ def missing_batches(listing: DataFrame, first_hour: str = SPAN_FIRST_HOUR, last_
     )
 
 
-def daily_completeness(listing: DataFrame, first_day: str = SPAN_FIRST_HOUR[:10], last_day: str = SPAN_LAST_HOUR[:10]) -> DataFrame:
+def daily_completeness(listing: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Per folder and day of the span: delivered batch hours, and a warning
     when the day does not hold all 24."""
     lo, hi = epoch_of(first_day), epoch_of(last_day)
@@ -156,7 +154,9 @@ def batches_without_rows(listing: DataFrame, events: DataFrame) -> DataFrame:
 
 # DuckDB statements stating what the delivery checks return, over a view
 # ``batch_files`` (and ``ad_events``). ``valid`` holds the valid batches with
-# their folder and hour in epoch seconds.
+# their folder and hour in epoch seconds. The span checked is 2024-03-04T00
+# to 2024-03-17T23 UTC: epoch seconds 1709510400 to 1710716400 (hours) and
+# 1709510400 to 1710633600 (days).
 VALID_BATCHES_SQL = """
 valid AS (
   SELECT path, file_name, size_bytes, modified_at,

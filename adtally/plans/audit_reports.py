@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import audit
+from adtally.plans.delivery_reports import REPORTING_SPAN
 from adtally.plans.workspace import run_dir
 from adtally.schema import AUDIT_TABLE_SCHEMA
 from adtally.sources import filesystem
@@ -77,7 +78,7 @@ def run_audit_records(spark: SparkSession, folder: str, run_time: str = "2024-03
     """Audit records of a complete hourly and daily run, appended as JSON
     lines to a fresh log and read back."""
     records = audit.run_audit_records(
-        read_table(spark, folder, "ad_events"), read_table(spark, folder, "batch_files"), run_time=run_time
+        read_table(spark, folder, "ad_events"), read_table(spark, folder, "batch_files"), run_time, *REPORTING_SPAN
     )
     log_path = run_dir(spark, "audit_log")
     write_audit(records, log_path, mode="append")

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators import delivery, file_profile
 from adtally.sources.tables import read_table
 
+# The reporting span of the data folder's traffic: first and last hour (UTC).
+REPORTING_SPAN = ("2024-03-04T00:00:00", "2024-03-17T23:00:00")
+
 
 def batch_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed file with folder, validity, batch hour and emptiness."""
@@ -15,12 +18,12 @@ def batch_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Expected hourly batches never delivered, per feed folder, over the span."""
-    return delivery.missing_batches(read_table(spark, folder, "batch_files"))
+    return delivery.missing_batches(read_table(spark, folder, "batch_files"), *REPORTING_SPAN)
 
 
 def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered batch hours per feed folder and day, warning below 24."""
-    return delivery.daily_completeness(read_table(spark, folder, "batch_files"))
+    return delivery.daily_completeness(read_table(spark, folder, "batch_files"), REPORTING_SPAN[0][:10], REPORTING_SPAN[1][:10])
 
 
 def late_batch_deliveries(spark: SparkSession, folder: str) -> DataFrame:

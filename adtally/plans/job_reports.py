@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.plans import jobs
+from adtally.plans.delivery_reports import REPORTING_SPAN
 from adtally.plans.workspace import run_dir
 from adtally.sources.tables import read_table
 
@@ -17,8 +18,10 @@ def _run(spark: SparkSession, folder: str, key: str, daily: bool) -> DataFrame:
     out = run_dir(spark, "daily_job" if daily else "hourly_job")
     events = read_table(spark, folder, "ad_events")
     listing = read_table(spark, folder, "batch_files")
-    run = jobs.run_daily_job if daily else jobs.run_hourly_job
-    return run(spark, events, listing, key, out, f"{out}/logs", RUN_TIME)
+    if daily:
+        span = (REPORTING_SPAN[0][:10], REPORTING_SPAN[1][:10])
+        return jobs.run_daily_job(spark, events, listing, key, out, f"{out}/logs", RUN_TIME, check_span=span)
+    return jobs.run_hourly_job(spark, events, listing, key, out, f"{out}/logs", RUN_TIME, check_span=REPORTING_SPAN)
 
 
 def hourly_job_by_placement(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,12 +113,13 @@ def run_hourly_job(
     audit_path: str,
     run_time: str | None = None,
     runs: DataFrame | None = None,
-    check_span: tuple[str, str] | None = (delivery.SPAN_FIRST_HOUR, delivery.SPAN_LAST_HOUR),
+    check_span: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Run the hourly report for every file in ``runs`` (default: every file
     holding events) and return the statistics.
 
-    Missing hours of ``check_span`` are logged as not found first. Stats go
+    Missing hours of ``check_span`` (first and last hour, inclusive) are
+    logged as not found first. Stats go
     to ``out_root/stats/hourly/<key>/<feed>_<yyyy-MM-ddTHH-00-00>_stats.csv``.
     """
     check_grouping_field(key)
@@ -197,7 +198,7 @@ def run_daily_job(
     out_root: str,
     audit_path: str,
     run_time: str | None = None,
-    check_span: tuple[str, str] | None = (delivery.SPAN_FIRST_HOUR[:10], delivery.SPAN_LAST_HOUR[:10]),
+    check_span: tuple[str, str] | None = None,
     days: list[str] | None = None,
 ) -> DataFrame:
     """Run the daily report for every feed folder and file day with events.

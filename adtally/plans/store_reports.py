@@ -30,7 +30,7 @@ def hourly_stats_upsert(spark: SparkSession, folder: str, cutoff: str = "2024-03
         read_table(spark, folder, "ad_events"),
         read_table(spark, folder, "batch_files"),
         run_dir(spark, "upsert"),
-        cutoff,
+        cutoff=cutoff,
     )
 
 

@@ -82,7 +82,7 @@ def build_and_merge(
     events: DataFrame,
     listing: DataFrame,
     root: str,
-    cutoff: str = "2024-03-11T00:00:00",
+    cutoff: str,
     merge_seconds: int = 86400,
     key: str = "placement_id",
 ) -> DataFrame:

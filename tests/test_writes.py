@@ -20,6 +20,10 @@ from adtally.streaming.keyed_log import await_all
 from .conftest import duck, rows_of, sql_rows
 
 
+# Reporting span of the test tables' traffic.
+SPAN = ("2024-03-04T00:00:00", "2024-03-17T23:00:00")
+
+
 def _visible(folder: str) -> list[str]:
     """Files of a folder without the local file system's hidden checksum files."""
     return [n for n in os.listdir(folder) if not n.startswith(".")]
@@ -85,11 +89,11 @@ def test_hourly_job_records_and_catch_up(spark, small, workdir):
     listing = read_table(spark, small, "batch_files")
     log = f"{workdir}/log"
     for key in ("placement_id", "page_id"):
-        jobs.run_hourly_job(spark, events, listing, key, workdir, log, "2024-03-18T00:10:00")
+        jobs.run_hourly_job(spark, events, listing, key, workdir, log, "2024-03-18T00:10:00", check_span=SPAN)
     records = sinks.read_audit(spark, log)
     files = events.select("source_file").distinct().count()
     assert records.where("status = 'SUCCESS'").count() == 2 * files
-    assert records.where("status = 'ERROR'").count() == 2 * missing_batches(listing).count()
+    assert records.where("status = 'ERROR'").count() == 2 * missing_batches(listing, *SPAN).count()
     written = _visible(f"{workdir}/stats/hourly/placement_id")
     assert len(written) == files and all(n.endswith("_stats.csv") for n in written)
     pending = jobs.catch_up_hourly(spark, events, listing, workdir, log, "2024-03-18T01:00:00")
@@ -114,7 +118,9 @@ def test_failed_hourly_run_is_logged(spark, small, workdir):
 def test_daily_job_warns_and_reports(spark, small, workdir):
     events = read_table(spark, small, "ad_events")
     listing = read_table(spark, small, "batch_files")
-    report = jobs.run_daily_job(spark, events, listing, "page_id", workdir, f"{workdir}/log", "2024-03-18T00:10:00")
+    report = jobs.run_daily_job(
+        spark, events, listing, "page_id", workdir, f"{workdir}/log", "2024-03-18T00:10:00", check_span=(SPAN[0][:10], SPAN[1][:10])
+    )
     assert rows_of(report) == sql_rows(duck(small), jobs.DAILY_JOB_SQL.format(key="page_id"))
     records = sinks.read_audit(spark, f"{workdir}/log")
     warnings = records.where("status = 'WARNING'").collect()
