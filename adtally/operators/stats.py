@@ -125,6 +125,27 @@ def pooled_stats(events: DataFrame, key: str) -> DataFrame:
     return agg.select(F.col(key), utc_date_label("_first").alias("date"), "n_views", "n_clicks", "distinct_users")
 
 
+def pooled_hourly_stats(events: DataFrame, key: str) -> DataFrame:
+    """Hourly-style statistics per key over the whole input, labelled with
+    the UTC hour of the group's earliest event, as a report run over one
+    delivered file pools its rows whatever their times."""
+    agg = events.groupBy(key).agg(
+        F.min("timestamp").alias("_first"),
+        views().alias("views"),
+        clicks().alias("clicks"),
+        distinct_users().alias("distinct_users"),
+    )
+    first_hour = bucket_start("_first", HOUR)
+    return agg.select(
+        F.col(key),
+        hour_start_label(first_hour).alias("start_time_utc"),
+        hour_end_label(first_hour).alias("end_time_utc"),
+        "views",
+        "clicks",
+        "distinct_users",
+    )
+
+
 def stats_preview(stats: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` statistics rows by start time, then key, NULLs first.
 

@@ -138,3 +138,13 @@ def test_absurd_times_do_not_fail(spark):
     rows = [(10**15, 0, "b", "p", "g", "u"), (-(10**15), 0, "b", "p", "g", "u"), (1706054400, 0, "b", "p", "g", "u")]
     got = sorted((r["start_time_utc"] or "") for r in stats.hourly_stats(_events(spark, rows), "placement_id").collect())
     assert got == ["", "", "2024-01-24T00:00:00"]
+
+
+def test_pooled_hourly_labels_by_earliest_hour(spark):
+    got = {tuple(r) for r in stats.pooled_hourly_stats(_events(spark, DIRTY), "placement_id").collect()}
+    assert got == {
+        ("placement0", "2024-01-24T02:00:00", "2024-01-24T02:59:59", 3, 1, 3),
+        ("placement1", "2024-01-24T02:00:00", "2024-01-24T02:59:59", 0, None, 1),
+        ("placement2", "2024-01-24T02:00:00", "2024-01-24T02:59:59", 0, 2, 1),
+        (None, "2024-01-24T02:00:00", "2024-01-24T02:59:59", 1, 0, 1),
+    }
