@@ -64,8 +64,13 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     files loaded by this call with their row counts."""
     paths = table_paths(root)
     files = lines.select("file_path").where(is_batch_name(last_segment("file_path"))).distinct()
-    new_files = files.join(loaded_files(spark, root).select("file_path"), "file_path", "left_anti").checkpoint()
-    new_lines = lines.join(new_files, "file_path", "left_semi")
+    if filesystem.exists(spark, paths["ledger"]):
+        new_files = files.join(loaded_files(spark, root).select("file_path"), "file_path", "left_anti").checkpoint()
+        new_lines = lines.join(new_files, "file_path", "left_semi")
+    else:
+        # Nothing loaded yet: every line is new, and no join is needed.
+        new_files = files.checkpoint()
+        new_lines = lines
     events = parse_landing_events(new_lines).checkpoint()
     overwrite_partitions(events, paths["events"], ["file_date", "source_file"])
     bad = quarantine_lines(new_lines).withColumn("file_date", batch_day_label(last_segment("file_path")))
