@@ -150,9 +150,9 @@ def late_drop_report(
     # One row per trigger interval: the table grows with time, not with data.
     w = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("_batch", (F.max("_max_ts").over(w) - delay_seconds).alias("_watermark"))
-    judged = events.join(marks, "_batch", "left")
+    classified = events.join(marks, "_batch", "left")
     dropped = F.coalesce(F.col("timestamp") < F.col("_watermark"), F.lit(False))
-    agg = judged.groupBy(bucket_start("timestamp", HOUR).alias("_h")).agg(
+    agg = classified.groupBy(bucket_start("timestamp", HOUR).alias("_h")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(dropped).alias("dropped_late")
     )
     return agg.select(
