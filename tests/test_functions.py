@@ -81,7 +81,7 @@ def test_event_struct(spark):
     "line,status,header",
     [
         ("timestamp,event_type,banner_id,placement_id,page_id,user_id", "ok", True),
-        ("﻿timestamp,event_type,banner_id,placement_id,page_id,user_id", "bom", True),
+        ("\ufefftimestamp,event_type,banner_id,placement_id,page_id,user_id", "bom", True),
         ("Timestamp,Event_Type,Banner_ID,Placement_ID,Page_ID,User_ID", "case", True),
         ("timestamp,event_type,banner_id,page_id,placement_id,user_id", "reordered", True),
         ("1709510664,0,banner15,placement0,page138,u", "missing", False),

@@ -14,7 +14,7 @@ from adtally.plans import exports, ingest, jobs, upsert
 from adtally.sources import sinks
 from adtally.sources.tables import read_table
 from adtally.streaming import feed_stats
-from adtally.streaming import keyed_log
+from adtally.streaming import keyed_log, landing_ingest
 from adtally.streaming.keyed_log import await_all
 
 from .conftest import duck, rows_of, sql_rows
@@ -155,3 +155,37 @@ def test_merging_a_file_twice_changes_nothing(spark, small, workdir):
     before = rows_of(upsert.read_stats(spark, workdir))
     upsert.merge_files(spark, events.where(F.col("source_file") == first_file), workdir, "late-2")
     assert rows_of(upsert.read_stats(spark, workdir)) == before == rows_of(stats.hourly_stats(events, "placement_id"))
+
+
+def test_landing_stream_restart_takes_each_file_once(spark, workdir):
+    # Landing files made up for the test: a BOM header with CR line ends, a
+    # file without header, a note and a misnamed copy that must be ignored.
+    files = {
+        "landing/feed-1/2024-03-04_00-00-00_sample_data.csv": "\ufefftimestamp,event_type,banner_id,placement_id,page_id,user_id\r\n"
+        "1709510400,0,b1,p1,g1,u1\r\n\r\n1709510401,x,b1,\"p,1\",g1,u2\r\n",
+        "landing/feed-1/2024-03-04_01-00-00_sample_data.csv": "1709514000,1,b2,p2,g2,u3\n1709514001,0,b2,p2,g2\n",
+        "landing/feed-2/2024-03-04_00-00-00_sample_data.csv": "timestamp,event_type,banner_id,placement_id,page_id,user_id\n"
+        "1709510402,0,b3,p3,g3,u4\n1709510402,0,b3,p3,g3,u4\n",
+        "landing/feed-2/notes.txt": "not data\n",
+        "landing/feed-2/2024-3-4_1_sample_data.csv": "1709514002,0,b4,p4,g4,u5\n",
+    }
+    root, out = f"{workdir}/root", f"{workdir}/out"
+    waves = [list(files)[:2], list(files)[2:]]
+    for wave in waves:
+        for rel in wave:
+            path = os.path.join(root, rel)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="") as f:
+                f.write(files[rel])
+        lines = landing_ingest.landing_file_lines(spark, root, files_per_trigger=1)
+        await_all([landing_ingest.start_landing_ingest(lines, out)])
+    got = landing_ingest.read_streamed_events(spark, out).drop("file_date")
+    table = [
+        (rel, i + 1, line)
+        for rel, text in files.items()
+        for i, line in enumerate(text.split("\n")[:-1] if text.endswith("\n") else text.split("\n"))
+    ]
+    expected = landing.parse_landing_events(spark.createDataFrame(table, "file_path string, line_no bigint, line string"))
+    cols = ["source_file", "line_no", "timestamp", "event_type", "banner_id", "placement_id", "page_id", "user_id"]
+    assert rows_of(got.select(*cols)) == rows_of(expected.select(*cols))
+    assert got.select("source_file").distinct().count() == 3
