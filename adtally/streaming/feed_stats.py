@@ -1,16 +1,18 @@
 """Statistics computed continuously from the broker feed.
 
-Every message counts once however late it arrives, so no watermark drops
-anything; correctness comes from Spark's state store plus the exactly-once
-change logs of ``keyed_log``.
+By default every message counts once however late it arrives, so no
+watermark drops anything; correctness comes from Spark's state store plus the
+exactly-once change logs of ``keyed_log``. An optional allowed lateness
+trades that for state bounded by the periods still open.
 
 Exact distinct users need a second aggregation over deduplicated
 (key, period, user) triples. Spark runs one streaming aggregation per query,
 so the figures come from two queries over the same source, each with its own
 checkpoint: views and clicks per (key, period), and the count of first
 sightings of (key, period, user). Their state is spread over the triples'
-hash, so a hot key or a crawler does not pile up in one task. State keeps
-every triple ever seen; use the RocksDB state store provider at scale.
+hash, so a hot key or a crawler does not pile up in one task. Without a
+lateness bound, state keeps every triple ever seen; use the RocksDB state
+store provider at scale.
 
 The approximate variant keeps one fixed-size sketch per (key, period) as its
 state, so its state is bounded by keys times periods.
@@ -35,18 +37,39 @@ def _with_period(messages: DataFrame, grain: str) -> DataFrame:
 
 
 def start_feed_stats(
-    messages: DataFrame, key: str, grain: str, out_dir: str, trigger: dict | None = None
+    messages: DataFrame,
+    key: str,
+    grain: str,
+    out_dir: str,
+    trigger: dict | None = None,
+    allowed_lateness_seconds: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the two queries that keep views, clicks and distinct users per
-    (key, period) of the broker feed current under ``out_dir``."""
+    (key, period) of the broker feed current under ``out_dir``.
+
+    By default every message counts however late, and state keeps every
+    (key, period, user) seen. With ``allowed_lateness_seconds`` a watermark on
+    the period start closes a period that long after the latest period start
+    seen: its state is dropped, and events arriving for it later are not
+    counted. This bounds state by the periods still open.
+    """
     events = _with_period(messages, grain)
-    counts = events.groupBy(key, "_p").agg(views().alias("views"), clicks().alias("clicks"))
+    group = [key, "_p"]
+    if allowed_lateness_seconds is not None:
+        events = events.withColumn("_t", F.timestamp_seconds("_p")).withWatermark(
+            "_t", f"{int(allowed_lateness_seconds)} seconds"
+        )
+        group = [key, "_t"]
+    counts = events.groupBy(*group).agg(views().alias("views"), clicks().alias("clicks"))
     users = (
         events.where(F.col("user_id").isNotNull())
-        .dropDuplicates([key, "_p", "user_id"])
-        .groupBy(key, "_p")
+        .dropDuplicates([*group, "user_id"])
+        .groupBy(*group)
         .agg(F.count(F.lit(1)).alias("distinct_users"))
     )
+    if allowed_lateness_seconds is not None:
+        counts = counts.select(key, F.unix_seconds("_t").alias("_p"), "views", "clicks")
+        users = users.select(key, F.unix_seconds("_t").alias("_p"), "distinct_users")
     return [
         start_keyed_updates(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", trigger),
         start_keyed_updates(users, f"{out_dir}/users", f"{out_dir}/_checkpoints/users", trigger),

@@ -4,6 +4,7 @@ job audit records, the catch-up rerun, ingest and merge idempotence."""
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,3 +190,32 @@ def test_landing_stream_restart_takes_each_file_once(spark, workdir):
     cols = ["source_file", "line_no", "timestamp", "event_type", "banner_id", "placement_id", "page_id", "user_id"]
     assert rows_of(got.select(*cols)) == rows_of(expected.select(*cols))
     assert got.select("source_file").distinct().count() == 3
+
+
+def test_feed_stats_lateness_bound(spark, workdir):
+    # Messages made up for the test, delivered in three waves: an hour with
+    # two events, a much later hour that moves the watermark, then a late
+    # event for the first hour.
+    def msgs(rows):
+        return [
+            (0, off, datetime.fromtimestamp(1709510400 + off, timezone.utc), "k", payload, "ad-events") for off, payload in rows
+        ]
+
+    waves = [
+        msgs([(1, "1709510400,0,b,p1,g,u1"), (2, "1709510500,1,b,p1,g,u2")]),
+        msgs([(3, "1709546400,0,b,p1,g,u3")]),
+        msgs([(4, "1709510600,0,b,p1,g,u4")]),
+    ]
+    schema = "partition int, offset bigint, broker_time timestamp, msg_key string, payload string, topic string"
+    results = {}
+    for lateness in (None, 3600):
+        arrivals, out = f"{workdir}/arrivals-{lateness}", f"{workdir}/stats-{lateness}"
+        for i, wave in enumerate(waves):
+            spark.createDataFrame(wave, schema).write.parquet(f"{arrivals}/wave={i}")
+            stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(arrivals)
+            await_all(feed_stats.start_feed_stats(stream, "placement_id", "hour", out, allowed_lateness_seconds=lateness))
+        table = feed_stats.feed_stats_table(spark, out, "placement_id", "hour")
+        results[lateness] = {r.start_time_utc: (r.views, r.clicks, r.distinct_users) for r in table.collect()}
+    assert results[None]["2024-03-04T00:00:00"] == (2, 1, 3)
+    assert results[3600]["2024-03-04T00:00:00"] == (1, 1, 2)
+    assert results[None]["2024-03-04T10:00:00"] == results[3600]["2024-03-04T10:00:00"] == (1, 0, 1)
