@@ -45,6 +45,11 @@ def test_feed_stats_survive_restart(spark, sf01, workdir):
         wave.repartition(3).write.parquet(f"{arrivals}/wave={i}")
         stream = spark.readStream.schema(msgs.schema).option("recursiveFileLookup", True).parquet(arrivals)
         await_all(feed_stats.start_feed_stats(stream, "placement_id", "hour", out))
+        if i == 0:
+            # Snapshot the logs between arrivals; later reads combine the
+            # snapshot with the micro-batches written after it.
+            for log in ("counts", "users"):
+                keyed_log.compact(spark, f"{out}/{log}", ["placement_id", "_p"])
     # A run with nothing new changes nothing.
     stream = spark.readStream.schema(msgs.schema).option("recursiveFileLookup", True).parquet(arrivals)
     await_all(feed_stats.start_feed_stats(stream, "placement_id", "hour", out))
