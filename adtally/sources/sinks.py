@@ -21,14 +21,19 @@ from adtally.sources import filesystem
 
 def write_audit(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append (or overwrite) audit records as JSON lines, all seven keys
-    written, NULLs included. A run's records are few (one per report), so
-    each write adds one file."""
+    written, NULLs included.
+
+    Each append goes to a subfolder of its own, so jobs logging to the same
+    log at the same time never share a commit folder. A run's records are
+    few (one per report), so each append adds one file.
+    """
+    target = f"{path.rstrip('/')}/records-{uuid.uuid4().hex}" if mode == "append" else path
     (
         records.select(*AUDIT_COLUMNS)
         .coalesce(1)
         .write.mode(mode)
         .option("ignoreNullFields", False)
-        .json(path)
+        .json(target)
     )
 
 
@@ -40,8 +45,8 @@ def audit_json(records: DataFrame) -> DataFrame:
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Audit JSON lines as a DataFrame with the fixed record schema."""
-    return spark.read.schema(AUDIT_SCHEMA).json(path)
+    """Audit JSON lines below ``path`` as a DataFrame with the fixed record schema."""
+    return spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True).json(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
