@@ -21,6 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_part(spark: SparkSession, path: str) -> str:
+    """The path component of a location, without scheme or authority."""
+    return str(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath()).rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

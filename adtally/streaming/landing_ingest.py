@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.landing import parse_landing_events
 from adtally.plans.ingest import EVENT_TABLE_SCHEMA
+from adtally.sources import filesystem
 from adtally.streaming.keyed_log import AVAILABLE_NOW
 
 # Columns of Spark's binaryFile source.
@@ -34,7 +35,7 @@ def landing_file_lines(spark: SparkSession, root: str, files_per_trigger: int |
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = reader.load(root)
-    prefix = root.rstrip("/").split(":", 1)[-1]
+    prefix = filesystem.path_part(spark, root)
     relative = F.regexp_replace("path", r"^.*?\Q" + prefix + r"/\E", "")
     text = F.decode(F.col("content"), "UTF-8")
     numbered = files.select(relative.alias("file_path"), text.alias("_text")).select(
