@@ -458,3 +458,27 @@ SELECT 'WARNING', n || '/24 batch files found', '2024-03-18T00:10:00', 'daily',
 FROM counts WHERE n <> 24
 """
 )
+
+RETENTION_CANDIDATES_SQL = (
+    "WITH " + VALID_BATCHES_SQL.strip()
+    + """,
+done AS (
+  SELECT input_path AS input_folder,
+         regexp_extract(message, '^Daily report for (\\d{4}-\\d{2}-\\d{2}): DONE$', 1) AS "date",
+         grouping_id,
+         MAX(CASE WHEN regexp_full_match(log_timestamp, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+                  THEN try_strptime(log_timestamp, '%Y-%m-%dT%H:%M:%S') END) AS last_done
+  FROM run_log
+  WHERE batch_type = 'daily' AND status = 'SUCCESS' AND input_path IS NOT NULL
+    AND grouping_id IN ('placement_id', 'page_id')
+    AND regexp_full_match(message, 'Daily report for \\d{4}-\\d{2}-\\d{2}: DONE')
+  GROUP BY 1, 2, 3),
+per_day AS (SELECT input_folder, "date", MIN(last_done) AS reports_done_at FROM done GROUP BY 1, 2 HAVING COUNT(*) = 2)
+SELECT v.path, v.input_folder, p."date",
+       strftime(make_timestamp(v.batch_hour * 1000000), '%Y-%m-%dT%H:00:00') AS batch_timestamp,
+       v.size_bytes, p.reports_done_at
+FROM valid v JOIN per_day p
+  ON v.input_folder = p.input_folder AND strftime(make_timestamp(v.batch_hour * 1000000), '%Y-%m-%d') = p."date"
+WHERE epoch_us(v.modified_at) <= epoch_us(p.reports_done_at)
+"""
+)
