@@ -208,3 +208,23 @@ SELECT "partition", COUNT(*) AS messages, COUNT(DISTINCT (msg_key, payload)) AS
        COUNT(*) - COUNT(DISTINCT (msg_key, payload)) AS redelivered
 FROM event_messages GROUP BY "partition"
 """
+
+# The late-drop model with a 10-minute delay and 1-minute trigger intervals.
+LATE_DROP_REPORT_SQL = (
+    "WITH parsed AS ("
+    + PARSE_MESSAGES_SQL
+    + """),
+ev AS (
+  SELECT "timestamp" AS ts, s - (((s % 60) + 60) % 60) AS b
+  FROM (SELECT "timestamp", CAST(floor(epoch(broker_time)) AS BIGINT) AS s FROM parsed WHERE "timestamp" IS NOT NULL)),
+marks AS (
+  SELECT b, MAX(mx) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600 AS wm
+  FROM (SELECT b, MAX(ts) AS mx FROM ev GROUP BY b))
+SELECT strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H:00:00') AS event_hour,
+       COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE ts < wm) AS dropped_late,
+       CAST(COUNT(*) FILTER (WHERE ts < wm) AS DOUBLE) / COUNT(*) AS dropped_share
+FROM (SELECT ev.ts, ev.ts - (((ev.ts % 3600) + 3600) % 3600) AS h, marks.wm FROM ev JOIN marks USING (b))
+GROUP BY h
+"""
+)
