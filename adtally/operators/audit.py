@@ -206,8 +206,11 @@ def run_audit_records(
     one completeness warning per folder and span day without 24 batches.
     """
     fields = F.explode(F.array(*[F.lit(g) for g in grouping_fields])).alias("_g")
-    files = events.select("source_file").distinct().select(
-        "source_file", batch_hour(last_segment("source_file")).alias("_h")
+    files = (
+        events.select("source_file")
+        .distinct()
+        .select("source_file", batch_hour(last_segment("source_file")).alias("_h"))
+        .where(F.col("_h").isNotNull())
     )
     hourly_ok = files.select("*", fields).select(
         *_record(

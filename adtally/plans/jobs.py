@@ -56,12 +56,13 @@ def _feed(path_col: str) -> F.Column:
 
 def hourly_report(events: DataFrame, key: str) -> DataFrame:
     """Per hourly file and key, pooled over the file whatever the event times,
-    labelled with the hour in the file's name."""
+    labelled with the hour in the file's name. Files without a valid batch
+    name are left out (the stray-file report lists them)."""
     agg = events.groupBy("source_file", key).agg(
         views().alias("views"), clicks().alias("clicks"), distinct_users().alias("distinct_users")
     )
     h = batch_hour(last_segment("source_file"))
-    return agg.select(
+    return agg.where(h.isNotNull()).select(
         "source_file",
         key,
         hour_start_label(h).alias("start_time_utc"),
@@ -74,21 +75,21 @@ def hourly_report(events: DataFrame, key: str) -> DataFrame:
 
 def daily_report(events: DataFrame, key: str) -> DataFrame:
     """Per feed folder, day in the file names and key, pooled over the day's
-    files; distinct users over the whole day."""
-    # Plain substring work per row: the day is the first ten characters of
-    # the file name, the folder everything before it.
-    name = F.substring_index("source_file", "/", -1)
-    df = events.select(
-        F.expr("substring(source_file, 1, length(source_file) - length(substring_index(source_file, '/', -1)) - 1)").alias(
-            "input_folder"
-        ),
-        F.substring(name, 1, 10).alias("date"),
-        key,
-        "event_type",
-        "user_id",
-    )
-    return df.groupBy("input_folder", "date", key).agg(
-        views().alias("n_views"), clicks().alias("n_clicks"), distinct_users().alias("distinct_users")
+    files; distinct users over the whole day. Files without a valid batch
+    name are left out.
+
+    Rows are first combined per (file, key, user), so the folder and day are
+    read from the file name once per combined row rather than per event.
+    """
+    per_user = events.groupBy("source_file", key, "user_id").agg(views().alias("_v"), clicks().alias("_c"))
+    h = batch_hour(last_segment("source_file"))
+    tagged = per_user.select(
+        folder_of("source_file").alias("input_folder"), utc_date_label(h).alias("date"), key, "user_id", "_v", "_c"
+    ).where(F.col("date").isNotNull())
+    return tagged.groupBy("input_folder", "date", key).agg(
+        F.sum("_v").cast("bigint").alias("n_views"),
+        F.sum("_c").cast("bigint").alias("n_clicks"),
+        distinct_users().alias("distinct_users"),
     )
 
 
@@ -144,7 +145,7 @@ def run_hourly_job(
         runs = events.select("source_file").distinct()
     else:
         selected = events.join(runs.select("source_file"), "source_file", "left_semi")
-    runs = runs.select("source_file").withColumn("_h", batch_hour(last_segment("source_file")))
+    runs = runs.select("source_file").withColumn("_h", batch_hour(last_segment("source_file"))).where(F.col("_h").isNotNull())
     try:
         report = hourly_report(selected, key).checkpoint()
         named = report.withColumn(
@@ -213,8 +214,12 @@ def run_daily_job(
     run_time = run_time or now_label()
     if days is not None:
         events = events.where(F.substring(F.substring_index("source_file", "/", -1), 1, 10).isin(*days))
+    # One row per file first, so names are parsed once per file.
     runs = (
-        events.select(folder_of("source_file").alias("input_folder"), batch_hour(last_segment("source_file")).alias("_h"))
+        events.select("source_file")
+        .distinct()
+        .select(folder_of("source_file").alias("input_folder"), batch_hour(last_segment("source_file")).alias("_h"))
+        .where(F.col("_h").isNotNull())
         .select("input_folder", (F.col("_h") - F.pmod("_h", F.lit(DAY))).alias("_d"))
         .distinct()
     )

@@ -2,8 +2,8 @@
 with the listing taken from the file system.
 
 The delivery folder is made up for the test: two hours with rows, a
-header-only hour, a zero-byte hour, a hidden in-flight copy, a marker and a
-note; every other hour of the one-day span is missing.
+header-only hour, a zero-byte hour, a hidden in-flight copy, a marker, a
+note and a misnamed copy; every other hour of the one-day span is missing.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ def _deliver(root: str) -> str:
         ".2024-01-24_04-00-00_sample_data.csv.tmp": HEADER,
         "_SUCCESS_2024-01-24": "",
         "notes.txt": "feed restarted at 05:00\n",
+        # A misnamed copy with rows: read as CSV, but no job may count it.
+        "2024-1-24_5_sample_data.csv": HEADER + "1706072400,0,banner0,placement0,page0,u9\n",
     }
     for name, text in files.items():
         with open(os.path.join(feed, name), "w", encoding="utf-8") as f:
@@ -47,9 +49,9 @@ def _deliver(root: str) -> str:
 def test_listing_sees_every_file(spark, workdir):
     root = _deliver(workdir)
     listing = list_delivery_files(spark, root)
-    assert listing.count() == 7
+    assert listing.count() == 8
     stray = {r.reason for r in delivery.stray_files(listing).collect()}
-    assert stray == {"hidden", "marker", "text"}
+    assert stray == {"hidden", "marker", "text", "misnamed"}
     assert delivery.missing_batches(listing, *SPAN).count() == 20
 
 
