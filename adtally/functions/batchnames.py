@@ -34,14 +34,17 @@ def folder_of(path: Column | str) -> Column:
 # Exact hourly batch name: date, hour, fixed minutes and seconds, fixed suffix.
 BATCH_NAME_PATTERN = r"^\d{4}-\d{2}-\d{2}_\d{2}-00-00_sample_data\.csv\z"
 
+# The same shape with month 01-12, day 01-31 and hour 00-23 bounded: one test
+# per row that leaves only impossible days (such as 02-30) to check.
+BATCH_NAME_BOUNDED = (
+    r"^\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])_(?:[01]\d|2[0-3])-00-00_sample_data\.csv\z"
+)
 
-def batch_hour(file_name: Column | str) -> Column:
-    """Epoch second of the hour a valid batch name carries, else NULL.
 
-    One pattern test fixes the shape; the parts then sit at fixed positions.
-    The calendar check is arithmetic (month range, day against the month's
-    last day), which is far cheaper per row than parsing the date text.
-    """
+def _name_parts(file_name: Column | str) -> tuple[Column, Column, Column, Column, Column]:
+    """Year, month, day and hour of a batch name, and whether they make a
+    valid batch name: one pattern test fixes the shape, the parts sit at
+    fixed positions, and the calendar check is arithmetic."""
     name = _col(file_name)
     y, m, d, hh = [F.substring(name, pos, size).try_cast("int") for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2))]
     shaped = F.coalesce(name.rlike(BATCH_NAME_PATTERN), F.lit(False))
@@ -50,15 +53,37 @@ def batch_hour(file_name: Column | str) -> Column:
         F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
     )
     real = shaped & (y >= 1) & m.between(1, 12) & d.between(1, month_days) & (hh <= 23)
-    # Every part is checked, so building the time cannot fail; the try form
-    # keeps it safe even when Spark evaluates shared parts ahead of the check.
-    day = F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
-    return F.when(real, F.unix_date(day).cast("bigint") * DAY + hh.cast("bigint") * HOUR)
+    return y, m, d, hh, real
+
+
+def is_real_day(day_text: Column | str) -> Column:
+    """True when a ``yyyy-MM-dd`` text whose month and day are in range names
+    a real calendar day (leap years counted)."""
+    t = _col(day_text)
+    y, m, d = [F.substring(t, pos, size).try_cast("int") for pos, size in ((1, 4), (6, 2), (9, 2))]
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
+    return F.coalesce((y >= 1) & d.between(1, month_days), F.lit(False))
+
+
+def has_batch_shape(file_name: Column | str) -> Column:
+    """One pattern test per row: batch name shape with month, day and hour in
+    range. ``is_real_day`` on the first ten characters completes the check."""
+    return F.coalesce(_col(file_name).rlike(BATCH_NAME_BOUNDED), F.lit(False))
 
 
 def is_batch_name(file_name: Column | str) -> Column:
     """True for a valid hourly batch name, False otherwise (never NULL)."""
-    return F.coalesce(batch_hour(file_name).isNotNull(), F.lit(False))
+    return F.coalesce(_name_parts(file_name)[4], F.lit(False))
+
+
+def batch_hour(file_name: Column | str) -> Column:
+    """Epoch second of the hour a valid batch name carries, else NULL."""
+    y, m, d, hh, real = _name_parts(file_name)
+    # Every part is checked, so building the time cannot fail; the try form
+    # keeps it safe even when Spark evaluates shared parts ahead of the check.
+    day = F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+    return F.when(real, F.unix_date(day).cast("bigint") * DAY + hh.cast("bigint") * HOUR)
 
 
 def batch_name_for_hour(seconds: Column | str) -> Column:

@@ -17,7 +17,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.batchnames import batch_hour, folder_of, last_segment
+from adtally.functions.batchnames import batch_hour, folder_of, has_batch_shape, is_real_day, last_segment
 from adtally.functions.timecols import (
     DAY,
     day_start_label,
@@ -76,21 +76,30 @@ def hourly_report(events: DataFrame, key: str) -> DataFrame:
 def daily_report(events: DataFrame, key: str) -> DataFrame:
     """Per feed folder, day in the file names and key, pooled over the day's
     files; distinct users over the whole day. Files without a valid batch
-    name are left out.
-
-    Rows are first combined per (file, key, user), so the folder and day are
-    read from the file name once per combined row rather than per event.
+    name are left out (the stray-file report lists them).
+
+    Per row there is one pattern test and plain substring work: the day is
+    the first ten characters of the file name, the folder everything before
+    it. The name test is carried as a grouping column and groups failing it,
+    or naming an impossible day (such as 02-30), are dropped after
+    aggregating; the flag and the day are part of the group, so this drops
+    exactly their rows, and the name is taken apart once per row.
     """
-    per_user = events.groupBy("source_file", key, "user_id").agg(views().alias("_v"), clicks().alias("_c"))
-    h = batch_hour(last_segment("source_file"))
-    tagged = per_user.select(
-        folder_of("source_file").alias("input_folder"), utc_date_label(h).alias("date"), key, "user_id", "_v", "_c"
-    ).where(F.col("date").isNotNull())
-    return tagged.groupBy("input_folder", "date", key).agg(
-        F.sum("_v").cast("bigint").alias("n_views"),
-        F.sum("_c").cast("bigint").alias("n_clicks"),
-        distinct_users().alias("distinct_users"),
+    name = F.substring_index("source_file", "/", -1)
+    df = events.select(
+        F.expr("substring(source_file, 1, length(source_file) - length(substring_index(source_file, '/', -1)) - 1)").alias(
+            "input_folder"
+        ),
+        F.substring(name, 1, 10).alias("date"),
+        has_batch_shape(name).alias("_named"),
+        key,
+        "event_type",
+        "user_id",
+    )
+    agg = df.groupBy("input_folder", "date", "_named", key).agg(
+        views().alias("n_views"), clicks().alias("n_clicks"), distinct_users().alias("distinct_users")
     )
+    return agg.where(F.col("_named") & is_real_day("date")).drop("_named")
 
 
 def _records(df: DataFrame, status, message, run_time, batch_type, key, batch_ts, input_path) -> DataFrame:
