@@ -36,7 +36,8 @@ def start_offset_counts(messages: DataFrame, out_dir: str, trigger: dict | None
 
 
 def offset_gap_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return msg.offset_gaps(latest_rows(spark, f"{out_dir}/offsets", ["partition"]))
+    empty = "partition int, first_offset bigint, last_offset bigint, messages bigint"
+    return msg.offset_gaps(latest_rows(spark, f"{out_dir}/offsets", ["partition"], empty))
 
 
 def start_redelivery_counts(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -52,8 +53,8 @@ def start_redelivery_counts(messages: DataFrame, out_dir: str, trigger: dict | N
 
 def redelivery_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return msg.redelivery_report(
-        latest_rows(spark, f"{out_dir}/messages", ["partition"]),
-        latest_rows(spark, f"{out_dir}/distinct", ["partition"]),
+        latest_rows(spark, f"{out_dir}/messages", ["partition"], "partition int, messages bigint"),
+        latest_rows(spark, f"{out_dir}/distinct", ["partition"], "partition int, distinct_messages bigint"),
     )
 
 
@@ -65,4 +66,5 @@ def start_lag_summaries(messages: DataFrame, out_dir: str, trigger: dict | None
 
 
 def lag_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(spark, f"{out_dir}/lags", ["broker_hour"])
+    empty = "broker_hour string, messages bigint, p50_lag bigint, p99_lag bigint, max_lag bigint"
+    return latest_rows(spark, f"{out_dir}/lags", ["broker_hour"], empty)

@@ -79,8 +79,12 @@ def start_feed_stats(
 def feed_stats_table(spark: SparkSession, out_dir: str, key: str, grain: str) -> DataFrame:
     """Current statistics kept by ``start_feed_stats``, labelled like the
     batch reports."""
-    counts = latest_rows(spark, f"{out_dir}/counts", [key, "_p"])
-    users = latest_rows(spark, f"{out_dir}/users", [key, "_p"]).withColumnRenamed(key, "_k").withColumnRenamed("_p", "_up")
+    counts = latest_rows(spark, f"{out_dir}/counts", [key, "_p"], f"{key} string, _p bigint, views bigint, clicks bigint")
+    users = (
+        latest_rows(spark, f"{out_dir}/users", [key, "_p"], f"{key} string, _p bigint, distinct_users bigint")
+        .withColumnRenamed(key, "_k")
+        .withColumnRenamed("_p", "_up")
+    )
     joined = counts.join(users, counts[key].eqNullSafe(users["_k"]) & (counts["_p"] == users["_up"]), "left")
     n_users = F.coalesce(F.col("distinct_users"), F.lit(0)).cast("bigint")
     if grain == "hour":
@@ -118,7 +122,7 @@ def start_feed_user_sketches(
 
 def feed_approx_daily_users(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
     """Current daily views and estimated distinct users per key."""
-    latest = latest_rows(spark, f"{out_dir}/sketches", [key, "_p"])
+    latest = latest_rows(spark, f"{out_dir}/sketches", [key, "_p"], f"{key} string, _p bigint, n_views bigint, users_sketch binary")
     return latest.select(
         F.col(key),
         utc_date_label("_p").alias("date"),

@@ -51,12 +51,15 @@ def _latest_snapshot(spark: SparkSession, log_dir: str) -> tuple[str, int] | Non
     return f"{log_dir}_snapshots/upto={upto}", upto
 
 
-def latest_rows(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame:
+def latest_rows(spark: SparkSession, log_dir: str, keys: list[str], empty_schema: str | None = None) -> DataFrame:
     """Current value of every key of a change log: its newest row.
 
     Reads the newest snapshot (see ``compact``) and only the micro-batch
-    folders written after it, which the filter on ``batch_id`` prunes.
+    folders written after it, which the filter on ``batch_id`` prunes. A log
+    no micro-batch has written to yet is an empty table of ``empty_schema``.
     """
+    if empty_schema is not None and not filesystem.exists(spark, log_dir):
+        return spark.createDataFrame([], empty_schema)
     log = spark.read.parquet(log_dir)
     snapshot = _latest_snapshot(spark, log_dir)
     if snapshot is not None:

@@ -224,3 +224,14 @@ def test_feed_stats_lateness_bound(spark, workdir):
     assert results[None]["2024-03-04T00:00:00"] == (2, 1, 3)
     assert results[3600]["2024-03-04T00:00:00"] == (1, 1, 2)
     assert results[None]["2024-03-04T10:00:00"] == results[3600]["2024-03-04T10:00:00"] == (1, 0, 1)
+
+
+def test_feed_stats_before_any_message(spark, workdir):
+    # An empty arrivals folder: the stream runs no micro-batch at all.
+    schema = "partition int, offset bigint, broker_time timestamp, msg_key string, payload string, topic string"
+    os.makedirs(f"{workdir}/arrivals")
+    stream = spark.readStream.schema(schema).parquet(f"{workdir}/arrivals")
+    await_all(feed_stats.start_feed_stats(stream, "page_id", "day", f"{workdir}/out"))
+    table = feed_stats.feed_stats_table(spark, f"{workdir}/out", "page_id", "day")
+    assert table.count() == 0
+    assert table.columns == ["page_id", "date", "n_views", "n_clicks", "distinct_users"]
