@@ -140,3 +140,20 @@ def test_hourly_plan_shape(spark, sf01):
 
 def test_duck_helper_sees_tables(sf01):
     assert duck(sf01).sql("SELECT COUNT(*) FROM ad_events").fetchall()[0][0] > 0
+
+
+def test_sketch_bound_in_dense_mode(spark):
+    # 200,000 made-up visitors in one placement-hour, far beyond the sketch's
+    # exact small-count mode, plus 50 in another hour.
+    big = spark.range(200_000).select(
+        F.lit(1709510400).cast("bigint").alias("timestamp"),
+        F.lit(0).alias("event_type"),
+        F.lit("b").alias("banner_id"),
+        F.lit("p").alias("placement_id"),
+        F.lit("g").alias("page_id"),
+        F.concat(F.lit("user-"), F.col("id").cast("string")).alias("user_id"),
+    )
+    small = big.limit(50).withColumn("timestamp", F.lit(1709514000).cast("bigint"))
+    got = {r.start_time_utc: r.approx_users for r in stats.approx_hourly_stats(big.unionByName(small), "placement_id").collect()}
+    assert _within(got["2024-03-04T00:00:00"], 200_000)
+    assert _within(got["2024-03-04T01:00:00"], 50)
