@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from adtally.functions.batchnames import batch_day_label, is_batch_name, last_segment
-from adtally.operators.landing import parse_landing_events, quarantine_lines
+from adtally.functions.batchnames import is_batch_name, last_segment
+from adtally.operators.landing import classify_lines, events_of, faults_of
 from adtally.schema import EVENT_SCHEMA
 from adtally.sources import filesystem
 from adtally.sources.sinks import overwrite_partitions
@@ -71,10 +71,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         # Nothing loaded yet: every line is new, and no join is needed.
         new_files = files.checkpoint()
         new_lines = lines
-    events = parse_landing_events(new_lines).checkpoint()
+    # Lines are parsed and classified once; events and faults come from it.
+    classified = classify_lines(new_lines).checkpoint()
+    events = events_of(classified)
     overwrite_partitions(events, paths["events"], ["file_date", "source_file"])
-    bad = quarantine_lines(new_lines).withColumn("file_date", batch_day_label(last_segment("file_path")))
-    overwrite_partitions(bad, paths["quarantine"], ["file_date", "file_path"])
+    overwrite_partitions(faults_of(classified), paths["quarantine"], ["file_date", "file_path"])
     counts = events.groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
     done = new_files.join(counts, "file_path", "left").select(
         "file_path", F.coalesce("rows", F.lit(0)).alias("rows"), F.current_timestamp().alias("loaded_at")
