@@ -28,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.components import connected_components
-from adtally.llm.tables import stored, words_of
+from adtally.llm.tables import stored
 from adtally.sources.tables import read_table
 
 #: Most sets compared with each other in one task.
-BLOCK = 1024
+BLOCK = 2048
+#: Most sets whose blocks are made one before they are screened.
+SCREENED = 256
 #: Distinct n-grams of one fragment while overlaps are counted.
 FRAGMENT = 4096
 REMEMBERED_WORDS = 400_000
@@ -50,7 +52,7 @@ class WordHashes(dict):
 
 def ngram_set(text: str | None, size: int, known: WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct n-grams of a text in lower-case A-Z."""
-    words = [w.lower() for w in words_of(text)]
+    words = (text or "").encode().lower().split()
     if len(words) < size:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=1)] if words else [], np.uint64).view(np.int64)
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
@@ -65,69 +67,90 @@ def set_id(ngrams: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(ngrams.tobytes())).view(np.int64)) if len(ngrams) else None
 
 
-def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of every document."""
+def fragment_sizes(ngrams: np.ndarray) -> bytes:
+    """How many n-grams of a set lie in each of 256 fragments of the global order.
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for batch in batches:
-            sets = [ngram_set(t, size, known) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "set_id": pd.array([set_id(s) for s in sets], "Int64")})
-
-    return docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long")
+    A set too large for one byte each gets the highest value everywhere, which
+    rules out nothing.
+    """
+    sizes = np.bincount((ngrams >> 56) + 128, minlength=256)
+    return (sizes if sizes.max() < 255 else np.full(256, 255)).astype(np.uint8).tobytes()
 
 
-def common_ngrams(docs: DataFrame, size: int, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams found in many documents, sorted, and how often; they go last in the global order.
+def describe_sets(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's ``n_shingles``, ``set_id`` and fragment sizes; ``ngram`` and ``n`` of those in many.
 
-    Every document is counted. Each batch reports what occurs in at least one in
-    500 of its documents, which anything as common overall does somewhere. Any
-    order gives the same links, so leaving some out costs time only.
+    Both come from one pass over the texts. Each batch reports the n-grams that
+    occur in at least three, and in one in 2,000, of its documents, which
+    anything as common overall does somewhere.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            found, n = np.unique(np.concatenate([ngram_set(t, size, known) for t in batch["text"]]), return_counts=True)
-            often = n >= max(5, len(batch) / 500)
+            sets = [ngram_set(t, size, known) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "set_id": pd.array([set_id(s) for s in sets], "Int64"), "fragments": [fragment_sizes(s) for s in sets]})
+            found, n = np.unique(np.concatenate(sets), return_counts=True)
+            often = n >= max(3, len(batch) / 2000)
             yield pd.DataFrame({"ngram": found[often], "n": n[often]})
 
-    counted = docs.select("text").mapInPandas(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = ["doc_id", "n_shingles", "set_id", "ngram", "n"]
+        for part in describe(batches):
+            part = part.reindex(columns=[*numbers, "fragments"]).astype(dict.fromkeys(numbers, "Int64"))
+            yield part.assign(fragments=part["fragments"].astype(object).where(part["ngram"].isna(), None))
+
+    both = docs.select("doc_id", "text").mapInPandas(whole, "doc_id long, n_shingles long, set_id long, ngram long, n long, fragments binary")
+    both = stored(both, "ngram_sets")
+    return both.where("ngram IS NULL").drop("ngram", "n"), both.where("ngram IS NOT NULL").groupBy("ngram").agg(F.sum("n").alias("n"))
+
+
+def most_common(counted: DataFrame, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
+    """The most common n-grams, sorted, and how often they occur; they go last in the global order.
+
+    Any order gives the same links, so leaving some out costs time only.
+    """
     rows = counted.orderBy(F.desc("n"), "ngram").limit(most).toPandas().sort_values("ngram")
     return rows["ngram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
-def prefix_entries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``ngram`` and ``set_id`` for the first fragment of every set."""
-    common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, size))
+def prefix_entries(docs: DataFrame, counted: DataFrame, size: int, percent: int) -> DataFrame:
+    """``ngram``, ``size`` and ``set_id`` for the first fragment of every set."""
+    common = docs.sparkSession.sparkContext.broadcast(most_common(counted))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, (often, counts) = WordHashes(), common.value
         for batch in batches:
-            ngrams, ids, done = [], [], set()
+            ngrams, ids, sizes, done = [], [], [], set()
             for text in batch["text"]:
                 own = ngram_set(text, size, known)
                 name = set_id(own)
                 if name is None or name in done:
                     continue
                 done.add(name)
-                length = len(own) - (percent * len(own) + 99) // 100 + 1
+                held = len(own)
+                length = held - (percent * held + 99) // 100 + 1
                 if len(often):
                     at = np.minimum(np.searchsorted(often, own), len(often) - 1)
                     own = own[np.lexsort((own, np.where(often[at] == own, counts[at], 0)))]
                 ngrams.append(own[:length])
                 ids.append(np.full(length, name, np.int64))
+                sizes.append(np.full(length, held, np.int32))
             if ids:
-                yield pd.DataFrame({"ngram": np.concatenate(ngrams), "set_id": np.concatenate(ids)})
+                yield pd.DataFrame({"ngram": np.concatenate(ngrams), "size": np.concatenate(sizes), "set_id": np.concatenate(ids)})
+
+    return docs.select("text").mapInPandas(prefixes, "ngram long, size int, set_id long")
 
-    return docs.select("text").mapInPandas(prefixes, "ngram long, set_id long")
 
+def meeting_blocks(entries: DataFrame, percent: int, most: int) -> DataFrame:
+    """Blocks of at most ``most`` sets that share a prefix n-gram: ``members``, and ``wide_ngram`` where one n-gram fills several blocks.
 
-def meeting_blocks(entries: DataFrame, most: int) -> DataFrame:
-    """Blocks of at most ``most`` sets that share a prefix n-gram: ``members``, and ``wide_ngram`` where one n-gram fills several blocks."""
+    At each n-gram the sets stand by size. Where the next is too large to be
+    similar to the one before it, nothing on either side can be linked across.
+    """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ngram, members, first, wide = None, [], None, False
+        ngram, members, first, wide, largest = None, [], None, False, 0
         found: list[tuple] = []
 
         def close(more: bool) -> None:
@@ -138,12 +161,14 @@ def meeting_blocks(entries: DataFrame, most: int) -> DataFrame:
             members = [first] if more else []
 
         for batch in batches:
-            keys, ids = batch["ngram"].to_numpy(), batch["set_id"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            keys, sizes, ids = (batch[c].to_numpy() for c in ("ngram", "size", "set_id"))
+            apart = (keys[1:] != keys[:-1]) | (percent * sizes[1:].astype(np.int64) > 100 * sizes[:-1].astype(np.int64))
+            starts = np.flatnonzero(np.r_[True, apart])
             for begin, end in zip(starts, np.r_[starts[1:], len(keys)]):
-                if keys[begin] != ngram:
+                if keys[begin] != ngram or percent * int(sizes[begin]) > 100 * largest:
                     close(more=False)
                     ngram, first, wide = keys[begin], ids[begin], False
+                largest = int(sizes[end - 1])
                 for one in ids[begin:end].tolist():
                     if not members or members[-1] != one:
                         members.append(one)
@@ -156,10 +181,51 @@ def meeting_blocks(entries: DataFrame, most: int) -> DataFrame:
         if found:
             yield pd.DataFrame(found, columns=["wide_ngram", "members"]).astype({"wide_ngram": "Int64"})
 
-    ordered = entries.repartition("ngram").sortWithinPartitions("ngram", "set_id")
+    ordered = entries.repartition("ngram").sortWithinPartitions("ngram", "size", "set_id")
     return ordered.mapInPandas(blocks, "wide_ngram long, members array<long>")
 
 
+def merged_blocks(blocks: DataFrame, most: int) -> DataFrame:
+    """Blocks (``block``, ``set_id``) with those that have sets in common made one where all fit.
+
+    So most sets are sent to one task only, however many n-grams they share.
+    """
+    first = blocks.groupBy("block").agg(F.min("set_id").alias("a"))
+    joined = connected_components(blocks.join(first, "block").select("a", F.col("set_id").alias("b")))
+    fitting = joined.join(joined.groupBy("root").count().where(F.col("count") <= most), "root")
+    placed = blocks.join(fitting.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
+    return stored(placed.select(F.coalesce("root", "block").alias("block"), "set_id").distinct(), "blocks")
+
+
+def reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first one that links lead to."""
+    np.fill_diagonal(linked, True)
+    root, before = np.arange(len(linked)), None
+    while before is None or (root != before).any():
+        before, root = root, np.where(linked, root[None, :], len(linked)).min(axis=1)
+    return root
+
+
+def screened_blocks(blocks: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Blocks split into sets that can still be linked, judged by the sizes of their fragments.
+
+    Two sets share at most the smaller size of each fragment. This bound needs
+    256 bytes for a set, so most of what only met by a common passage is ruled
+    out before any whole set is sent.
+    """
+
+    def screen(key: tuple, batch: pd.DataFrame) -> pd.DataFrame:
+        ids, n = batch["set_id"].to_numpy(), batch["n_shingles"].to_numpy()
+        held = np.frombuffer(b"".join(batch["fragments"]), np.uint8).reshape(-1, 256)
+        most = np.array([np.minimum(one, held).sum(axis=1, dtype=np.int64) for one in held])
+        root = reachable(100 * most >= percent * (n[:, None] + n[None, :] - most))
+        kept = np.bincount(root, minlength=len(root))[root] > 1
+        return pd.DataFrame({"block": (31 * ids[root] + key[0])[kept], "set_id": ids[kept]})
+
+    sizes = described.join(blocks.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "n_shingles", "fragments").dropDuplicates(["set_id"])
+    return stored(blocks.join(sizes, "set_id").groupBy("block").applyInPandas(screen, "block long, set_id long"), "screened_blocks")
+
+
 def links_in_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect every set of a block with all it can reach in it."""
     sizes = np.array([len(s) for s in sets])
@@ -178,11 +244,7 @@ def links_in_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
         present[owner[low:high], column[low:high] - begin] = 1
         overlap += present @ present.T
     linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-    np.fill_diagonal(linked, True)
-    root, before = np.arange(len(sets)), None
-    while before is None or (root != before).any():
-        before, root = root, np.where(linked, root[None, :], len(sets)).min(axis=1)
-    return [(int(ids[k]), int(ids[r])) for k, r in enumerate(root) if k != r]
+    return [(int(ids[k]), int(ids[r])) for k, r in enumerate(reachable(linked)) if k != r]
 
 
 def find_links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,11 +279,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, blo
     all n-grams that either holds. At most ``block`` sets are compared in one
     task at a time.
     """
-    described = stored(describe_sets(docs, size), "ngram_sets")
-    met = stored(meeting_blocks(prefix_entries(docs, size, percent), block), "meeting_blocks")
+    described, counted = describe_sets(docs, size)
+    met = stored(meeting_blocks(prefix_entries(docs, counted, size, percent), percent, block), "meeting_blocks")
     wide = met.where("wide_ngram IS NOT NULL").select(F.col("wide_ngram").alias("ngram"), F.explode("members").alias("set_id")).distinct()
     blocks = met.select(F.xxhash64("members").alias("block"), "members").dropDuplicates(["block"])
     blocks = stored(blocks.select("block", F.explode("members").alias("set_id")), "blocks")
+    blocks = screened_blocks(merged_blocks(blocks, SCREENED), described, percent)
+    blocks = merged_blocks(blocks, block)
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -232,9 +296,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, blo
 
     # One document stands for all with the same set.
     chosen = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    compared = chosen.join(blocks.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
+    compared = chosen.join(blocks.select("set_id").union(wide.select("set_id")).distinct(), "set_id", "left_semi").select("doc_id")
     sets = docs.select("doc_id", "text").join(compared, "doc_id", "left_semi").mapInPandas(compute, "set_id long, ngrams array<long>")
-    sets = stored(sets.dropDuplicates(["set_id"]), "compared_sets")
+    sets = stored(sets, "compared_sets")
 
     links = stored(find_links(blocks, sets, percent), "links")
     if not wide.isEmpty():
@@ -246,7 +310,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, blo
     linked = of_set.join(least, "root").select("set_id", "component_id")
     # Sets without links keep the least id of their copies.
     named = chosen.join(linked, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return described.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return described.drop("fragments").join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
