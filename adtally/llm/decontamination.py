@@ -135,12 +135,12 @@ class BenchmarkIndex:
         """
         terms, run = np.divmod(np.unique(terms * n_runs + run), n_runs)
         common = self.common[terms]
-        plain = np.bincount(run[common], self.most[terms[common]], n_runs)
+        plain = np.bincount(run[common], self.most[terms[common]], n_runs).astype(float)  # integers where it is empty
         terms, run = terms[~common], run[~common]
         n = self.starts[terms + 1] - self.starts[terms]
         at = np.repeat(self.starts[terms] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
         bound = np.bincount(np.repeat(run, n) * self.n_blocks + self.blocks[at], self.best[at], n_runs * self.n_blocks)
-        bound = bound.reshape(n_runs, self.n_blocks)
+        bound = bound.astype(float).reshape(n_runs, self.n_blocks)
         bound[:-1] += bound[1:] * follows[1:, None]
         plain[:-1] += plain[1:] * follows[1:]
         return np.flatnonzero(bound.max(axis=1) + np.minimum(plain, self.most_common) >= self.threshold - 1e-9)
