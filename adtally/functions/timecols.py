@@ -42,23 +42,25 @@ def day_start(seconds: Column | str) -> Column:
     return bucket_start(seconds, DAY)
 
 
-# Days since 1970-01-01 of 0001-01-01 and 9999-12-31: the span a
-# yyyy-MM-dd label can be written for.
-FIRST_DAY, LAST_DAY = -719162, 2932896
-
-
-def utc_date(seconds: Column | str) -> Column:
-    """UTC calendar day (DATE) holding the epoch second; NULL outside years
-    1 to 9999, so an absurd time cannot fail a whole job."""
-    s = _col(seconds).cast("bigint")
-    days = (s - F.pmod(s, F.lit(DAY).cast("bigint"))) / F.lit(DAY)
-    in_range = days.between(FIRST_DAY, LAST_DAY)
-    return F.when(in_range, F.date_add(F.lit("1970-01-01").cast("date"), days.try_cast("int")))
+# The calendar repeats every 400 years, which have this many days.
+CYCLE_DAYS = 146_097
 
 
 def utc_date_label(seconds: Column | str) -> Column:
-    """``yyyy-MM-dd`` of the UTC day holding the epoch second."""
-    return utc_date(seconds).cast("string")
+    """``yyyy-MM-dd`` of the UTC day holding the epoch second.
+
+    Any number of seconds has a label: years beyond 9999 have more digits,
+    those before year 0 a minus sign. So a feed that sends milliseconds keeps
+    its rows and their periods apart.
+    """
+    s = _col(seconds).cast("bigint")
+    days = F.floor((s - F.pmod(s, F.lit(DAY).cast("bigint"))) / F.lit(DAY))
+    within = F.pmod(days, F.lit(CYCLE_DAYS).cast("bigint"))
+    date = F.date_add(F.lit("1970-01-01").cast("date"), within.cast("int"))
+    year = F.year(date) + 400 * ((days - within) / F.lit(CYCLE_DAYS)).cast("bigint")
+    digits = F.abs(year).cast("string")
+    padded = F.when(F.length(digits) < 4, F.lpad(digits, 4, "0")).otherwise(digits)
+    return F.concat(F.when(year < 0, "-").otherwise(""), padded, F.substring(date.cast("string"), 5, 6))
 
 
 def _hour_of_day(seconds: Column | str) -> Column:

@@ -31,6 +31,7 @@ from adtally.operators.delivery import (
 from adtally.schema import AUDIT_COLUMNS, DAILY, ERROR, GROUPING_FIELDS, HOURLY, SUCCESS, WARNING
 
 # Statuses by precedence when records of one run tie on log time.
+FAILURES = ("ERROR", "FAILED")
 STATUS_PRECEDENCE = ["FAILED", "ERROR", "WARNING", "INFO", "SUCCESS"]
 
 # Record texts the jobs write.
@@ -281,35 +282,47 @@ def hourly_catchup(listing: DataFrame, records: DataFrame, grouping_fields: tupl
     return pending.select("input_path", "grouping_id", hour_start_label("batch_hour").alias("batch_timestamp"))
 
 
-def retention_candidates(listing: DataFrame, records: DataFrame, grouping_fields: tuple[str, ...] = GROUPING_FIELDS) -> DataFrame:
+def retention_candidates(
+    listing: DataFrame,
+    records: DataFrame,
+    grouping_fields: tuple[str, ...] = GROUPING_FIELDS,
+    clock_ahead_seconds: int = 3600,
+) -> DataFrame:
     """Valid hourly files whose day has a successful daily report for every
     grouping field, logged for the file's folder no earlier than the file
     landed (a file that landed after the report was not in it).
 
-    The day a daily success covers is read from its message, since its
-    batch timestamp may name the day of the run. Records without an input
-    folder prove nothing and are ignored. Log times are taken as UTC.
+    A daily run covers the day before it. Its day comes from the log time,
+    since messages and batch timestamps may name the day of the run. The
+    runner's clock, which wrote the log, is ``clock_ahead_seconds`` ahead of
+    UTC. The last outcome counts: a failure logged after a success cancels it,
+    also one logged in the same second. Records without an input folder prove
+    nothing and are ignored.
     """
-    day_pattern = r"^Daily report for (\d{4}-\d{2}-\d{2}): DONE\z"
-    done = records.where(
-        (F.col("batch_type") == DAILY)
-        & (F.col("status") == SUCCESS)
-        & F.col("input_path").isNotNull()
-        & F.col("grouping_id").isin(*grouping_fields)
-        & F.col("message").rlike(day_pattern)
-    ).select(
-        F.col("input_path").alias("input_folder"),
-        F.regexp_extract("message", day_pattern, 1).alias("date"),
-        "grouping_id",
-        parse_log_time("log_timestamp").alias("_logged"),
+    run_at = ntz_epoch_seconds("_logged") - clock_ahead_seconds
+    runs = (
+        records.where(
+            (F.col("batch_type") == DAILY)
+            & F.col("status").isin(SUCCESS, *FAILURES)
+            & F.col("input_path").isNotNull()
+            & F.col("grouping_id").isin(*grouping_fields)
+        )
+        .withColumn("_logged", parse_log_time("log_timestamp"))
+        .where(F.col("_logged").isNotNull())
+        .select(
+            F.col("input_path").alias("input_folder"),
+            utc_date_label(run_at - DAY).alias("date"),
+            "grouping_id",
+            F.struct("_logged", (F.col("status") != SUCCESS).alias("failed")).alias("_run"),
+        )
     )
-    per_field = done.groupBy("input_folder", "date", "grouping_id").agg(F.max("_logged").alias("_last"))
-    per_day = per_field.groupBy("input_folder", "date").agg(
-        F.count(F.lit(1)).alias("_fields"), F.min("_last").alias("reports_done_at")
+    last = runs.groupBy("input_folder", "date", "grouping_id").agg(F.max("_run").alias("_last")).where("NOT _last.failed")
+    per_day = last.groupBy("input_folder", "date").agg(
+        F.count(F.lit(1)).alias("_fields"), F.min("_last._logged").alias("reports_done_at")
     ).where(F.col("_fields") == len(grouping_fields))
     files = classify_files(listing).where(F.col("is_batch")).withColumn("date", utc_date_label("batch_hour"))
     joined = files.join(per_day, ["input_folder", "date"], "inner")
-    covered = F.unix_micros("modified_at") <= ntz_epoch_seconds("reports_done_at") * 1_000_000
+    covered = F.unix_micros("modified_at") <= (ntz_epoch_seconds("reports_done_at") - clock_ahead_seconds) * 1_000_000
     return joined.where(covered).select(
         "path", "input_folder", "date", hour_start_label("batch_hour").alias("batch_timestamp"), "size_bytes", "reports_done_at"
     )
@@ -465,23 +478,25 @@ FROM counts WHERE n <> 24
 RETENTION_CANDIDATES_SQL = (
     "WITH " + VALID_BATCHES_SQL.strip()
     + """,
-done AS (
-  SELECT input_path AS input_folder,
-         regexp_extract(message, '^Daily report for (\\d{4}-\\d{2}-\\d{2}): DONE$', 1) AS "date",
-         grouping_id,
-         MAX(CASE WHEN regexp_full_match(log_timestamp, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
-                  THEN try_strptime(log_timestamp, '%Y-%m-%dT%H:%M:%S') END) AS last_done
+runs AS (
+  SELECT input_path AS input_folder, grouping_id, status <> 'SUCCESS' AS failed,
+         CASE WHEN regexp_full_match(log_timestamp, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+              THEN try_strptime(log_timestamp, '%Y-%m-%dT%H:%M:%S') END AS logged
   FROM run_log
-  WHERE batch_type = 'daily' AND status = 'SUCCESS' AND input_path IS NOT NULL
-    AND grouping_id IN ('placement_id', 'page_id')
-    AND regexp_full_match(message, 'Daily report for \\d{4}-\\d{2}-\\d{2}: DONE')
-  GROUP BY 1, 2, 3),
-per_day AS (SELECT input_folder, "date", MIN(last_done) AS reports_done_at FROM done GROUP BY 1, 2 HAVING COUNT(*) = 2)
+  WHERE batch_type = 'daily' AND status IN ('SUCCESS', 'ERROR', 'FAILED') AND input_path IS NOT NULL
+    AND grouping_id IN ('placement_id', 'page_id')),
+last_run AS (
+  SELECT input_folder, strftime(logged - INTERVAL 25 HOUR, '%Y-%m-%d') AS "date", grouping_id,
+         MAX(logged) AS last_done, arg_max(failed, (logged, failed)) AS failed
+  FROM runs WHERE logged IS NOT NULL GROUP BY 1, 2, 3),
+per_day AS (
+  SELECT input_folder, "date", MIN(last_done) AS reports_done_at
+  FROM last_run WHERE NOT failed GROUP BY 1, 2 HAVING COUNT(*) = 2)
 SELECT v.path, v.input_folder, p."date",
        strftime(make_timestamp(v.batch_hour * 1000000), '%Y-%m-%dT%H:00:00') AS batch_timestamp,
        v.size_bytes, p.reports_done_at
 FROM valid v JOIN per_day p
   ON v.input_folder = p.input_folder AND strftime(make_timestamp(v.batch_hour * 1000000), '%Y-%m-%d') = p."date"
-WHERE epoch_us(v.modified_at) <= epoch_us(p.reports_done_at)
+WHERE epoch_us(v.modified_at) <= epoch_us(p.reports_done_at - INTERVAL 1 HOUR)
 """
 )

@@ -138,8 +138,8 @@ def late_drop_report(
 
     Micro-batches are modelled as trigger intervals of broker time. The
     watermark in force for a batch is the largest event time seen in all
-    earlier batches minus the allowed delay; an event older than it is
-    dropped. The running maximum is taken over the small per-interval table,
+    earlier batches minus the allowed delay; an event is dropped once its hour
+    has ended by then. The running maximum is taken over the small per-interval table,
     so no step orders the messages themselves. One row per UTC hour of event
     time: events, dropped events and their share.
     """
@@ -151,7 +151,8 @@ def late_drop_report(
     w = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("_batch", (F.max("_max_ts").over(w) - delay_seconds).alias("_watermark"))
     classified = events.join(marks, "_batch", "left")
-    dropped = F.coalesce(F.col("timestamp") < F.col("_watermark"), F.lit(False))
+    # An event still counts while its hour is open, however old it is.
+    dropped = F.coalesce(bucket_start("timestamp", HOUR) + HOUR <= F.col("_watermark"), F.lit(False))
     agg = classified.groupBy(bucket_start("timestamp", HOUR).alias("_h")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(dropped).alias("dropped_late")
     )
@@ -222,8 +223,8 @@ marks AS (
   FROM (SELECT b, MAX(ts) AS mx FROM ev GROUP BY b))
 SELECT strftime(make_timestamp(h * 1000000), '%Y-%m-%dT%H:00:00') AS event_hour,
        COUNT(*) AS events,
-       COUNT(*) FILTER (WHERE ts < wm) AS dropped_late,
-       CAST(COUNT(*) FILTER (WHERE ts < wm) AS DOUBLE) / COUNT(*) AS dropped_share
+       COUNT(*) FILTER (WHERE h + 3600 <= wm) AS dropped_late,
+       CAST(COUNT(*) FILTER (WHERE h + 3600 <= wm) AS DOUBLE) / COUNT(*) AS dropped_share
 FROM (SELECT ev.ts, ev.ts - (((ev.ts % 3600) + 3600) % 3600) AS h, marks.wm FROM ev JOIN marks USING (b))
 GROUP BY h
 """

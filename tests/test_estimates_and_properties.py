@@ -95,32 +95,39 @@ def test_null_injection_properties(spark, sf01):
     assert abs(blanked / before.count() - 0.10) <= 0.01
 
 
-def _replay_drops(rows, delay, trigger):
-    """Brute force: walk trigger intervals in order, tracking the watermark."""
-    batches: dict[int, list[int]] = {}
-    for ts, arrived in rows:
-        batches.setdefault(arrived - arrived % trigger, []).append(ts)
-    dropped, max_seen = [], None
-    for b in sorted(batches):
-        mark = None if max_seen is None else max_seen - delay
-        dropped += [t for t in batches[b] if mark is not None and t < mark]
-        top = max(batches[b])
-        max_seen = top if max_seen is None else max(max_seen, top)
-    return dropped
-
-
-def test_late_drop_report_matches_replay(spark):
-    # Messages made up for the test: (event second, broker second).
-    pairs = [(1000, 1000), (1500, 1010), (3700, 3700), (3000, 3710), (2000, 7300), (7300, 7300), (100, 7400), (7350, 7455)]
+def test_late_drop_report_matches_a_stream(spark, workdir):
+    # Messages made up for the test: (event second, broker second), one arrival per minute.
+    pairs = [(1000, 1000), (3700, 3700), (3000, 3760), (4300, 4320), (3500, 4380), (3900, 4440), (7300, 7320), (100, 7380), (7350, 7440), (5000, 7500)]
     rows = [
         (0, i, datetime.fromtimestamp(b, timezone.utc), "k", f"{t},0,b,p,g,u", "ad-events")
         for i, (t, b) in enumerate(pairs)
     ]
     df = spark.createDataFrame(rows, "partition int, offset bigint, broker_time timestamp, msg_key string, payload string, topic string")
-    got = messages.late_drop_report(df, delay_seconds=600, trigger_seconds=60)
-    dropped = _replay_drops(pairs, 600, 60)
-    assert sum(r.dropped_late for r in got.collect()) == len(dropped) == 2
-    assert sum(r.events for r in got.collect()) == len(pairs)
+    report = messages.late_drop_report(df, delay_seconds=600, trigger_seconds=60).collect()
+    assert sum(r.events for r in report) == len(pairs)
+
+    _write_arrival(spark, workdir, pairs[0][0])
+    counts = (
+        spark.readStream.schema("t bigint").parquet(f"{workdir}/arrivals")
+        .select(F.timestamp_seconds("t").alias("at"))
+        .withWatermark("at", "600 seconds")
+        .groupBy(F.window("at", "1 hour"))
+        .count()
+    )
+    query = counts.writeStream.outputMode("update").format("memory").queryName("hourly_counts").option("checkpointLocation", f"{workdir}/state").start()
+    try:
+        query.processAllAvailable()
+        for event, _ in pairs[1:]:
+            _write_arrival(spark, workdir, event)
+            query.processAllAvailable()
+        kept = spark.sql("SELECT sum(n) FROM (SELECT max(count) AS n FROM hourly_counts GROUP BY window)").first()[0]
+    finally:
+        query.stop()
+    assert sum(r.dropped_late for r in report) == len(pairs) - kept > 0
+
+
+def _write_arrival(spark, workdir, event: int) -> None:
+    spark.createDataFrame([(event,)], "t bigint").coalesce(1).write.mode("append").parquet(f"{workdir}/arrivals")
 
 
 def _formatted_plan(df) -> str:

@@ -133,11 +133,11 @@ def test_exact_string_keys(spark):
     assert len(pages) == 1 and pages[0]["page_id"] == "" and pages[0]["n_views"] == 5
 
 
-def test_absurd_times_do_not_fail(spark):
-    # Times made up for the test: far beyond year 9999 and far before year 1.
-    rows = [(10**15, 0, "b", "p", "g", "u"), (-(10**15), 0, "b", "p", "g", "u"), (1706054400, 0, "b", "p", "g", "u")]
-    got = sorted((r["start_time_utc"] or "") for r in stats.hourly_stats(_events(spark, rows), "placement_id").collect())
-    assert got == ["", "", "2024-01-24T00:00:00"]
+def test_absurd_times_keep_their_own_periods(spark):
+    # Times made up for the test: far beyond year 9999 and far before year 1, and one sent in milliseconds.
+    rows = [(10**15, 0, "b", "p", "g", "u"), (-(10**15), 0, "b", "p", "g", "u"), (1706054400, 0, "b", "p", "g", "u"), (1706054400000, 0, "b", "p", "g", "u")]
+    got = sorted(r["start_time_utc"] for r in stats.hourly_stats(_events(spark, rows), "placement_id").collect())
+    assert got == ["-31686769-06-29T22:00:00", "2024-01-24T00:00:00", "31690708-07-05T01:00:00", "56032-09-17T00:00:00"]
 
 
 def test_pooled_hourly_labels_by_earliest_hour(spark):

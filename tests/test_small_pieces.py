@@ -34,24 +34,28 @@ def test_retention_candidates_brute_force(spark):
 
     listing = [
         ("in/f1/2024-03-04_00-00-00_sample_data.csv", "2024-03-04_00-00-00_sample_data.csv", 10, t("2024-03-04T01:01:00")),
-        ("in/f1/2024-03-04_01-00-00_sample_data.csv", "2024-03-04_01-00-00_sample_data.csv", 10, t("2024-03-05T03:00:00")),
+        ("in/f1/2024-03-04_01-00-00_sample_data.csv", "2024-03-04_01-00-00_sample_data.csv", 10, t("2024-03-05T00:30:00")),
         ("in/f1/2024-03-05_00-00-00_sample_data.csv", "2024-03-05_00-00-00_sample_data.csv", 10, t("2024-03-05T01:00:00")),
         ("in/f2/2024-03-04_00-00-00_sample_data.csv", "2024-03-04_00-00-00_sample_data.csv", 10, t("2024-03-04T01:00:00")),
         ("in/f1/notes.txt", "notes.txt", 5, t("2024-03-04T01:00:00")),
     ]
+    done = "Daily report for 2024-03-05: DONE"  # names the day of the run
     log = [
-        ("SUCCESS", "Daily report for 2024-03-04: DONE", "2024-03-05T00:10:00", "daily", "placement_id", "2024-03-05T00:00:00", "in/f1"),
-        ("SUCCESS", "Daily report for 2024-03-04: DONE", "2024-03-05T00:11:00", "daily", "page_id", "2024-03-05T00:00:00", "in/f1"),
-        ("SUCCESS", "Daily report for 2024-03-05: DONE", "2024-03-06T00:10:00", "daily", "placement_id", "2024-03-06T00:00:00", "in/f1"),
-        ("SUCCESS", "Daily report for 2024-03-04: DONE", "2024-03-05T00:10:00", "daily", "placement_id", "2024-03-05T00:00:00", None),
-        ("SUCCESS", "Daily report for 2024-03-04: DONE", "2024-03-05T00:10:00", "daily", "page_id", "2024-03-05T00:00:00", None),
+        ("SUCCESS", done, "2024-03-05T01:10:00", "daily", "placement_id", "2024-03-05T00:00:00", "in/f1"),
+        ("ERROR", "failed", "2024-03-05T01:09:00", "daily", "page_id", "2024-03-05T00:00:00", "in/f1"),
+        ("SUCCESS", done, "2024-03-05T01:11:00", "daily", "page_id", "2024-03-05T00:00:00", "in/f1"),
+        ("SUCCESS", done, "2024-03-06T01:10:00", "daily", "placement_id", "2024-03-06T00:00:00", "in/f1"),
+        ("SUCCESS", done, "2024-03-05T01:10:00", "daily", "placement_id", "2024-03-05T00:00:00", "in/f2"),
+        ("SUCCESS", done, "2024-03-05T01:10:00", "daily", "page_id", "2024-03-05T00:00:00", "in/f2"),
+        ("ERROR", "failed", "2024-03-05T01:30:00", "daily", "page_id", "2024-03-05T00:00:00", "in/f2"),
+        ("SUCCESS", done, "2024-03-05T01:10:00", "daily", "placement_id", "2024-03-05T00:00:00", None),
     ]
     ls = spark.createDataFrame(listing, "path string, file_name string, size_bytes bigint, modified_at timestamp")
     lg = spark.createDataFrame(log, AUDIT_SCHEMA)
     got = sorted(r.path for r in audit.retention_candidates(ls, lg).collect())
-    # Only f1's first hour of 2024-03-04: both fields succeeded for that folder
-    # and day after it landed. The second hour landed after the report, the
-    # 5th has only one field, f2 has no record naming its folder.
+    # Only f1's first hour of 2024-03-04. Its second hour landed after the
+    # report, whose clock is an hour ahead; the 5th has only one field; a
+    # failure followed f2's success.
     assert got == ["in/f1/2024-03-04_00-00-00_sample_data.csv"]
 
 
