@@ -121,7 +121,8 @@ def learn_models(docs: DataFrame, labels: DataFrame, max_entries: int = 200_000)
     """
     known = _usable(labels).where(id_remainder("doc_id", 4) < 2)
     texts = docs.where(id_remainder("doc_id", 4) < 2).select("doc_id", "text")
-    counts = stored(count_texts(texts.join(known, "doc_id")), "class_counts")
+    # Labels grow with the documents, so both sides are shuffled at any size.
+    counts = stored(count_texts(texts.join(known.hint("merge"), "doc_id")), "class_counts")
     both = F.col("toxic") + F.col("ordinary")
 
     def own(d: Discounts) -> tuple[Column, Column]:
