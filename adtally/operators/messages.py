@@ -88,6 +88,14 @@ def distinct_deliveries(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "msg_key", "payload").dropDuplicates(["partition", "msg_key", "payload"])
 
 
+def events_delivered_once(messages: DataFrame) -> DataFrame:
+    """Events usable for statistics, each redelivered message counted once."""
+    once = distinct_deliveries(messages.where(F.col("payload").isNotNull()))
+    event = fields_event_struct(F.col("_fields"))
+    parsed = once.select(split_fields("payload").alias("_fields")).select(*[event[c].alias(c) for c in EVENT_COLUMNS])
+    return parsed.where(F.col("timestamp").isNotNull())
+
+
 def redelivery_report(messages_per_partition: DataFrame, distinct_per_partition: DataFrame) -> DataFrame:
     """Messages, distinct (key, payload) pairs and redeliveries per partition."""
     joined = messages_per_partition.join(distinct_per_partition, "partition", "full")

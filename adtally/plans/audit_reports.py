@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators import audit
+from adtally.operators import audit, late_reports
+from adtally.plans import jobs
 from adtally.plans.delivery_reports import REPORTING_SPAN
 from adtally.plans.workspace import run_dir
 from adtally.schema import AUDIT_TABLE_SCHEMA
@@ -15,9 +16,17 @@ from adtally.sources.tables import read_table
 
 
 def load_audit_table(spark: SparkSession, records: DataFrame, table_path: str) -> DataFrame:
-    """Append log records to the typed audit table and return the table."""
-    write_table(audit.audit_table(records), table_path, mode="append")
-    return spark.read.parquet(table_path)
+    """Append the records of a log that the typed audit table does not hold
+    yet, and return the table.
+
+    The log only grows, so what it holds beyond the table is new. Records are
+    counted: one that the log repeats is repeated in the table.
+    """
+    typed = audit.audit_table(records)
+    if filesystem.exists(spark, table_path):
+        typed = typed.exceptAll(spark.read.schema(typed.schema).parquet(table_path))
+    write_table(typed, table_path, mode="append")
+    return spark.read.schema(typed.schema).parquet(table_path)
 
 
 def load_new_log_files(spark: SparkSession, log_path: str, table_root: str) -> DataFrame:
@@ -86,8 +95,22 @@ def run_audit_records(spark: SparkSession, folder: str, run_time: str = "2024-03
 
 
 def hourly_catchup_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered hourly files and grouping fields whose report has not ended in success."""
-    return audit.hourly_catchup(read_table(spark, folder, "batch_files"), read_table(spark, folder, "run_log"))
+    """Rerun the hourly reports that have not ended in success, and list them."""
+    out = run_dir(spark, "hourly_catchup")
+    events, listing, log = (read_table(spark, folder, t) for t in ("ad_events", "batch_files", "run_log"))
+    return jobs.catch_up_hourly(spark, events, listing, out, f"{out}/logs", records=log)
+
+
+def daily_job_rerun_after_late_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun the daily reports that hourly files landed too late for, and list them."""
+    out = run_dir(spark, "daily_rerun")
+    events, listing, log = (read_table(spark, folder, t) for t in ("ad_events", "batch_files", "run_log"))
+    return jobs.rerun_late_daily(spark, events, listing, out, f"{out}/logs", records=log)
+
+
+def daily_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Published daily placement figures that late hourly files change."""
+    return late_reports.daily_report_corrections(*(read_table(spark, folder, t) for t in ("ad_events", "batch_files", "run_log")))
 
 
 def retention_candidates(spark: SparkSession, folder: str) -> DataFrame:

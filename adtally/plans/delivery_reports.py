@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import delivery, file_profile
+from adtally.plans import jobs
+from adtally.plans.workspace import run_dir
+from adtally.schema import GROUPING_FIELDS
 from adtally.sources.tables import read_table
 
 # The reporting span of the data folder's traffic: first and last hour (UTC).
@@ -17,13 +20,18 @@ def batch_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected hourly batches never delivered, per feed folder, over the span."""
-    return delivery.missing_batches(read_table(spark, folder, "batch_files"), *REPORTING_SPAN)
+    """Expected hourly batches never delivered, per feed folder, over the span;
+    each is logged as not found for both grouping fields."""
+    missing = delivery.missing_batches(read_table(spark, folder, "batch_files"), *REPORTING_SPAN)
+    jobs.log_missing_batches(missing, GROUPING_FIELDS, jobs.now_label(), run_dir(spark, "missing_batches"))
+    return missing
 
 
 def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered batch hours per feed folder and day, warning below 24."""
-    return delivery.daily_completeness(read_table(spark, folder, "batch_files"), REPORTING_SPAN[0][:10], REPORTING_SPAN[1][:10])
+    """Delivered batch hours per feed folder and day; a warning is logged below 24."""
+    days = delivery.daily_completeness(read_table(spark, folder, "batch_files"), REPORTING_SPAN[0][:10], REPORTING_SPAN[1][:10])
+    jobs.log_incomplete_days(days, jobs.now_label(), run_dir(spark, "daily_completeness"))
+    return days
 
 
 def late_batch_deliveries(spark: SparkSession, folder: str) -> DataFrame:

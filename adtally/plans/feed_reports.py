@@ -100,6 +100,11 @@ def feed_hourly_stats(messages: DataFrame, key: str) -> DataFrame:
     return stats.hourly_stats(msg.feed_events(messages), key)
 
 
+def feed_hourly_reconciled_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly placement statistics of the feed with redelivered messages counted once."""
+    return stats.hourly_stats(msg.events_delivered_once(read_table(spark, folder, FEED)), "placement_id")
+
+
 def stream_batch_diff_by_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Hours where the feed's placement figures differ from the files'."""
     batch = stats.hourly_stats(read_table(spark, folder, "ad_events").where(F.col("timestamp").isNotNull()), "placement_id")

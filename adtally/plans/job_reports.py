@@ -4,10 +4,14 @@ output folder below the shared folder; each returns its statistics."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.functions.timecols import hour_start_label
+from adtally.operators import delivery
 from adtally.plans import jobs
 from adtally.plans.delivery_reports import REPORTING_SPAN
 from adtally.plans.workspace import run_dir
+from adtally.schema import GROUPING_FIELDS
 from adtally.sources.tables import read_table
 
 # Log time of these runs: the morning after the reporting span.
@@ -34,6 +38,28 @@ def hourly_job_by_page(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "page_id", daily=False)
 
 
+def hourly_stats_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Both hourly reports on every delivered hourly file, also those without
+    events; lists each run with its stats file and the rows in it."""
+    out = run_dir(spark, "hourly_stats_files")
+    events, listing = read_table(spark, folder, "ad_events"), read_table(spark, folder, "batch_files")
+    files = delivery.classify_files(listing).where("is_batch").select(F.col("path").alias("source_file"), "batch_hour")
+    found = []
+    for key in GROUPING_FIELDS:
+        report = jobs.run_hourly_job(spark, events, listing, key, out, f"{out}/logs", RUN_TIME, runs=files)
+        rows = report.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+        found.append(
+            files.join(rows, "source_file", "left").select(
+                F.col("source_file").alias("input_path"),
+                F.lit(key).alias("grouping_id"),
+                hour_start_label("batch_hour").alias("batch_timestamp"),
+                F.concat(F.lit(f"{out}/"), jobs.hourly_stats_path(key)).alias("stats_path"),
+                F.coalesce("n", F.lit(0)).cast("bigint").alias("stats_rows"),
+            )
+        )
+    return found[0].unionByName(found[1])
+
+
 def daily_job_by_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Daily report per feed folder, day and placement, checked, written and logged."""
     return _run(spark, folder, "placement_id", daily=True)

@@ -14,30 +14,37 @@ from __future__ import annotations
 import traceback
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.batchnames import batch_hour, folder_of, has_batch_shape, is_real_day, last_segment
-from adtally.functions.timecols import (
-    DAY,
-    day_start_label,
-    file_hour_label,
-    hour_end_label,
-    hour_start_label,
-    utc_date_label,
-)
-from adtally.operators import audit, delivery
+from adtally.functions.timecols import hour_end_label, hour_start_label
+from adtally.operators import audit, delivery, late_reports
 from adtally.operators.stats import clicks, distinct_users, views
-from adtally.schema import DAILY, ERROR, HOURLY, SUCCESS, WARNING, check_grouping_field
+from adtally.schema import (
+    AUDIT_COLUMNS,
+    DAILY,
+    ERROR,
+    EVENT_COLUMNS,
+    GROUPING_FIELDS,
+    HOURLY,
+    SUCCESS,
+    WARNING,
+    check_grouping_field,
+)
 from adtally.sources.sinks import read_audit, write_audit, write_named_csv
 
 HOURLY_STATS_COLUMNS = ["start_time_utc", "end_time_utc", "views", "clicks", "distinct_users"]
 DAILY_STATS_COLUMNS = ["date", "n_views", "n_clicks", "distinct_users"]
 
+# Largest hourly file that can hold just a header: the column names with a
+# byte order mark (3 bytes) and a two-byte line end.
+HEADER_ONLY_BYTES = len(",".join(EVENT_COLUMNS)) + 5
 
-def now_label() -> str:
-    """Current UTC time as an audit log time."""
-    return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+
+def now_label(clock_ahead_seconds: int = 0) -> str:
+    """Current time as an audit log time, by a clock that far ahead of UTC."""
+    return (datetime.now(timezone.utc) + timedelta(seconds=clock_ahead_seconds)).strftime("%Y-%m-%dT%H:%M:%S")
 
 
 # Which day a daily run reports, relative to the day of its run time.
@@ -50,8 +57,23 @@ def day_to_report(run_time: str, choice: str = "yesterday") -> str:
     return (run_day + timedelta(days=DAY_CHOICES[choice])).isoformat()
 
 
-def _feed(path_col: str) -> F.Column:
-    return last_segment(folder_of(path_col))
+def _hour_in_name(file: Column | str) -> Column:
+    """``yyyy-MM-ddTHH`` from the path of a valid hourly batch."""
+    name = last_segment(file)
+    return F.concat(F.substring(name, 1, 10), F.lit("T"), F.substring(name, 12, 2))
+
+
+def _stats_path(kind: str, key: str, folder: Column | str, label: Column | str) -> Column:
+    """Where a report's CSV lies: named by its feed and period, in a folder
+    named by what the feed's folder lies in, so that no two folders share it."""
+    parent = folder_of(folder)
+    above = F.when(parent != "", F.concat(F.url_encode(parent), F.lit("/"))).otherwise(F.lit(""))
+    return F.concat(F.lit(f"stats/{kind}/{key}/"), above, last_segment(folder), F.lit("_"), label, F.lit("_stats.csv"))
+
+
+def hourly_stats_path(key: str, file: str = "source_file") -> Column:
+    """Path of an hourly file's statistics below the output folder."""
+    return _stats_path("hourly", key, folder_of(file), F.concat(_hour_in_name(file), F.lit("-00-00")))
 
 
 def hourly_report(events: DataFrame, key: str) -> DataFrame:
@@ -103,17 +125,30 @@ def daily_report(events: DataFrame, key: str) -> DataFrame:
 
 
 def _records(df: DataFrame, status, message, run_time, batch_type, key, batch_ts, input_path) -> DataFrame:
+    values = [status, message, run_time, batch_type, key, batch_ts, input_path]
     return df.select(
-        F.lit(status).alias("status"),
-        message.alias("message"),
-        F.lit(run_time).alias("log_timestamp"),
-        F.lit(batch_type).alias("batch_type"),
-        (F.lit(key) if key is not None else F.lit(None).cast("string")).alias("grouping_id"),
-        batch_ts.alias("batch_timestamp"),
-        input_path.alias("input_path"),
+        *[(v if isinstance(v, Column) else F.lit(v)).cast("string").alias(name) for v, name in zip(values, AUDIT_COLUMNS)]
     )
 
 
+def log_missing_batches(missing: DataFrame, keys: tuple[str, ...], run_time: str, audit_path: str) -> None:
+    """Append a not-found record per missing hourly batch and grouping field."""
+    per_key = missing.withColumn("_key", F.explode(F.array(*[F.lit(k) for k in keys])))
+    message = F.concat(F.lit("Batch file "), F.col("expected_path"), F.lit(" not found"))
+    write_audit(
+        _records(per_key, ERROR, message, run_time, HOURLY, F.col("_key"), F.col("batch_timestamp"), F.col("expected_path")),
+        audit_path,
+    )
+
+
+def log_incomplete_days(days: DataFrame, run_time: str, audit_path: str) -> None:
+    """Append a warning per folder and day that does not hold 24 batches."""
+    short = days.where(F.col("batch_files_found") != 24)
+    message = F.concat(F.col("batch_files_found"), F.lit("/24 batch files found"))
+    batch_ts = F.concat(F.col("date"), F.lit("T00:00:00"))
+    write_audit(_records(short, WARNING, message, run_time, DAILY, None, batch_ts, F.col("input_folder")), audit_path)
+
+
 def run_hourly_job(
     spark: SparkSession,
     events: DataFrame,
@@ -125,76 +160,50 @@ def run_hourly_job(
     runs: DataFrame | None = None,
     check_span: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Run the hourly report for every file in ``runs`` (default: every file
-    holding events) and return the statistics.
+    """Run the hourly report for every file in ``runs`` (``source_file``, files
+    of the listing; default: every file holding events) and return the statistics.
 
     Missing hours of ``check_span`` (first and last hour, inclusive) are
-    logged as not found first. Stats go
-    to ``out_root/stats/hourly/<key>/<feed>_<yyyy-MM-ddTHH-00-00>_stats.csv``.
+    logged as not found first. Each file's stats go to ``hourly_stats_path``
+    below ``out_root``. A file of ``runs`` without events gets a stats file with
+    just the header. If its size says that it holds more than a header, its
+    events were never read, and its record is an ERROR.
     """
     check_grouping_field(key)
     run_time = run_time or now_label()
     if check_span is not None:
-        missing = delivery.missing_batches(listing, *check_span)
-        write_audit(
-            _records(
-                missing,
-                ERROR,
-                F.format_string("Batch file %s not found", "expected_path"),
-                run_time,
-                HOURLY,
-                key,
-                F.col("batch_timestamp"),
-                F.col("expected_path"),
-            ),
-            audit_path,
-        )
-    if runs is None:
-        selected = events
-        runs = events.select("source_file").distinct()
-    else:
-        selected = events.join(runs.select("source_file"), "source_file", "left_semi")
-    runs = runs.select("source_file").withColumn("_h", batch_hour(last_segment("source_file"))).where(F.col("_h").isNotNull())
+        log_missing_batches(delivery.missing_batches(listing, *check_span), (key,), run_time, audit_path)
+    delivered = (
+        delivery.classify_files(listing)
+        .where("is_batch")
+        .select(F.col("path").alias("source_file"), (F.col("size_bytes") > HEADER_ONLY_BYTES).alias("unread"))
+    )
+    if runs is not None:
+        delivered = delivered.join(runs, "source_file", "left_semi")
+        events = events.join(runs, "source_file", "left_semi")
+    label = F.concat(_hour_in_name("source_file"), F.lit("-00-00"))
+    batch_ts = F.concat(_hour_in_name("source_file"), F.lit(":00:00"))
     try:
-        report = hourly_report(selected, key).checkpoint()
-        named = report.withColumn(
-            "_file",
-            F.concat(
-                F.lit(f"stats/hourly/{key}/"),
-                _feed("source_file"),
-                F.lit("_"),
-                file_hour_label(batch_hour(last_segment("source_file"))),
-                F.lit("_stats.csv"),
-            ),
-        )
-        write_named_csv(named, out_root, "_file", [key, *HOURLY_STATS_COLUMNS])
+        report = hourly_report(events, key).checkpoint()
+        finished = report.select("source_file").distinct()
+        without_rows = delivered.join(finished, "source_file", "left_anti")
+        finished = finished.withColumn("unread", F.lit(False))
+        if runs is not None:
+            finished = finished.unionByName(without_rows)
+        named = [df.withColumn("_file", hourly_stats_path(key)) for df in (report, finished)]
+        write_named_csv(named[0], out_root, "_file", [key, *HOURLY_STATS_COLUMNS], names=named[1])
     except Exception:
-        failure = traceback.format_exc()
+        message = F.concat(F.lit("Hourly report for "), label, F.lit(": failed with traceback:\n" + traceback.format_exc()))
         write_audit(
-            _records(
-                runs,
-                ERROR,
-                F.concat(F.lit("Hourly report for "), file_hour_label("_h"), F.lit(": failed with traceback:\n" + failure)),
-                run_time,
-                HOURLY,
-                key,
-                hour_start_label("_h"),
-                F.col("source_file"),
-            ),
+            _records(delivered, ERROR, message, run_time, HOURLY, key, batch_ts, F.col("source_file")),
             audit_path,
         )
         raise
+    status = F.when(F.col("unread"), ERROR).otherwise(SUCCESS)
+    outcome = F.when(F.col("unread"), ": failed, no event of the file was read").otherwise(": DONE")
+    message = F.concat(F.lit("Hourly report for "), label, outcome)
     write_audit(
-        _records(
-            runs,
-            SUCCESS,
-            F.format_string("Hourly report for %s: DONE", file_hour_label("_h")),
-            run_time,
-            HOURLY,
-            key,
-            hour_start_label("_h"),
-            F.col("source_file"),
-        ),
+        _records(finished, status, message, run_time, HOURLY, key, batch_ts, F.col("source_file")),
         audit_path,
     )
     return report
@@ -210,98 +219,52 @@ def run_daily_job(
     run_time: str | None = None,
     check_span: tuple[str, str] | None = None,
     days: list[str] | None = None,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
     """Run the daily report for every feed folder and file day with events.
 
-    A folder day of ``check_span`` or of a run that holds other than 24
+    A folder day of ``check_span`` or of the listing that holds other than 24
     valid hourly batches gets a completeness WARNING, and its report still
     runs. ``days`` (yyyy-MM-dd, e.g. from ``day_to_report``) limits the run
-    to those file days. Stats go to
-    ``out_root/stats/daily/<key>/<feed>_<yyyy-MM-dd>_stats.csv``.
+    to those file days, ``runs`` to its folders and days (``input_folder``,
+    ``date``). Stats go to ``out_root/stats/daily/<key>/``, in a file named by
+    feed and day.
     """
     check_grouping_field(key)
     run_time = run_time or now_label()
+    files = (
+        delivery.classify_files(listing)
+        .where("is_batch")
+        .select(F.col("path").alias("source_file"), "input_folder", "batch_hour", F.substring("file_name", 1, 10).alias("date"))
+    )
     if days is not None:
         events = events.where(F.substring(F.substring_index("source_file", "/", -1), 1, 10).isin(*days))
-    # One row per file first, so names are parsed once per file.
-    runs = (
-        events.select("source_file")
-        .distinct()
-        .select(folder_of("source_file").alias("input_folder"), batch_hour(last_segment("source_file")).alias("_h"))
-        .where(F.col("_h").isNotNull())
-        .select("input_folder", (F.col("_h") - F.pmod("_h", F.lit(DAY))).alias("_d"))
-        .distinct()
-    )
-    # Completeness is checked for every folder and day of the span and for
-    # every day that has a run, whether or not the day has rows.
-    checked_days = runs
+        files = files.where(F.col("date").isin(*days))
+    if runs is not None:
+        files = files.join(runs, ["input_folder", "date"], "left_semi")
+        events = events.join(files, "source_file", "left_semi")
+    found = files.groupBy("input_folder", "date").agg(F.count_distinct("batch_hour").alias("batch_files_found"))
+    checked = found
     if check_span is not None:
-        lo, hi = delivery.epoch_of(check_span[0]), delivery.epoch_of(check_span[1])
-        span_days = delivery.feed_folders(listing).select(
-            "input_folder",
-            F.explode(F.sequence(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"), F.lit(DAY).cast("bigint"))).alias("_d"),
-        )
-        checked_days = runs.unionByName(span_days).distinct()
-    if days is not None:
-        checked_days = checked_days.where(utc_date_label("_d").isin(*days))
-    found = (
-        delivery.delivered_hours(listing)
-        .withColumn("_d", F.col("batch_hour") - F.pmod("batch_hour", F.lit(DAY)))
-        .groupBy("input_folder", "_d")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    checked = checked_days.join(found, ["input_folder", "_d"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    write_audit(
-        _records(
-            checked.where(F.col("_n") != 24),
-            WARNING,
-            F.format_string("%d/24 batch files found", "_n"),
-            run_time,
-            DAILY,
-            None,
-            day_start_label("_d"),
-            F.col("input_folder"),
-        ),
-        audit_path,
-    )
+        # Days of the span count whether or not anything was delivered.
+        span = delivery.daily_completeness(listing, *check_span).select(*found.columns)
+        checked = found.unionByName(span if days is None else span.where(F.col("date").isin(*days))).distinct()
+    log_incomplete_days(checked, run_time, audit_path)
+
+    def record(df: DataFrame, status: str, outcome: str) -> DataFrame:
+        message = F.concat(F.lit("Daily report for "), F.col("date"), F.lit(outcome))
+        batch_ts = F.concat(F.col("date"), F.lit("T00:00:00"))
+        return _records(df, status, message, run_time, DAILY, key, batch_ts, F.col("input_folder"))
+
     try:
         report = daily_report(events, key).checkpoint()
-        named = report.withColumn(
-            "_file",
-            F.concat(
-                F.lit(f"stats/daily/{key}/"), last_segment("input_folder"), F.lit("_"), F.col("date"), F.lit("_stats.csv")
-            ),
-        )
+        finished = report.select("input_folder", "date").distinct()
+        named = report.withColumn("_file", _stats_path("daily", key, "input_folder", F.col("date")))
         write_named_csv(named, out_root, "_file", [key, *DAILY_STATS_COLUMNS])
     except Exception:
-        failure = traceback.format_exc()
-        write_audit(
-            _records(
-                runs,
-                ERROR,
-                F.concat(F.lit("Daily report for "), utc_date_label("_d"), F.lit(": failed with traceback:\n" + failure)),
-                run_time,
-                DAILY,
-                key,
-                day_start_label("_d"),
-                F.col("input_folder"),
-            ),
-            audit_path,
-        )
+        write_audit(record(found, ERROR, ": failed with traceback:\n" + traceback.format_exc()), audit_path)
         raise
-    write_audit(
-        _records(
-            runs,
-            SUCCESS,
-            F.format_string("Daily report for %s: DONE", utc_date_label("_d")),
-            run_time,
-            DAILY,
-            key,
-            day_start_label("_d"),
-            F.col("input_folder"),
-        ),
-        audit_path,
-    )
+    write_audit(record(finished, SUCCESS, ": DONE"), audit_path)
     return report
 
 
@@ -312,21 +275,47 @@ def catch_up_hourly(
     out_root: str,
     audit_path: str,
     run_time: str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Rerun the hourly report for every delivered file and grouping field
     whose last logged outcome is not a success; returns the pairs rerun.
 
-    The pending list is checkpointed before the reruns append to the log it
-    was computed from.
+    ``records`` is the log so far, by default what ``audit_path`` holds. The
+    pending list is checkpointed before the reruns append to the log it was
+    computed from. Files whose events were never read stay pending.
     """
     run_time = run_time or now_label()
-    pending = audit.hourly_catchup(listing, read_audit(spark, audit_path)).checkpoint()
-    for key in ("placement_id", "page_id"):
+    records = read_audit(spark, audit_path) if records is None else records
+    pending = audit.hourly_catchup(listing, records).checkpoint()
+    for key in GROUPING_FIELDS:
         runs = pending.where(F.col("grouping_id") == key).select(F.col("input_path").alias("source_file"))
-        run_hourly_job(spark, events, listing, key, out_root, audit_path, run_time, runs=runs, check_span=None)
+        run_hourly_job(spark, events, listing, key, out_root, audit_path, run_time, runs=runs)
     return pending
 
 
+def rerun_late_daily(
+    spark: SparkSession,
+    events: DataFrame,
+    listing: DataFrame,
+    out_root: str,
+    audit_path: str,
+    records: DataFrame | None = None,
+    clock_ahead_seconds: int = 3600,
+) -> DataFrame:
+    """Rerun every daily report that misses hourly files which landed after it
+    was logged; returns those reports (see ``late_reports.late_daily_reports``).
+
+    ``records`` is the log so far, by default what ``audit_path`` holds. Log
+    times are written by the runner's clock, ``clock_ahead_seconds`` ahead of UTC.
+    """
+    records = read_audit(spark, audit_path) if records is None else records
+    late = late_reports.late_daily_reports(listing, records, clock_ahead_seconds=clock_ahead_seconds).checkpoint()
+    for key in GROUPING_FIELDS:
+        runs = late.where(F.col("grouping_id") == key).select("input_folder", "date")
+        run_daily_job(spark, events, listing, key, out_root, audit_path, now_label(clock_ahead_seconds), runs=runs)
+    return late
+
+
 # DuckDB statements stating what the jobs return, over ``ad_events``.
 # ``{key}`` is the grouping field.
 HOURLY_JOB_SQL = """

@@ -1,8 +1,9 @@
 """A stored table of hourly distinct-user sketches.
 
-Hourly sketches are written partitioned by day, so a later day appends its
-own partition (or replaces it when recomputed) and daily or whole-span user
-counts are merged from the stored sketches without reading events again.
+Hourly sketches are appended, partitioned by day. An hour whose rows arrive
+in several loads has several sketches. Reading merges them into daily or
+whole-span user counts without reading events again, and merging the same
+users twice changes nothing, so late rows and repeated loads are both safe.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import stats
-from adtally.sources.sinks import overwrite_partitions
+from adtally.sources.sinks import write_table
 
 
 def store_hourly_sketches(events: DataFrame, path: str, key: str = "placement_id") -> None:
-    """Add (or replace) the hourly sketches of the days present in ``events``."""
-    overwrite_partitions(stats.hourly_user_sketches(events, key), path, ["day"])
+    """Add the hourly sketches of ``events`` to the store."""
+    write_table(stats.hourly_user_sketches(events, key).hint("rebalance", "day"), path, partition_by=["day"])
 
 
 def read_sketches(spark: SparkSession, path: str) -> DataFrame:

@@ -54,12 +54,20 @@ def merged_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_files(spark: SparkSession, events: DataFrame, root: str, merge_id: str, key: str = "placement_id") -> None:
-    """Merge the rows of a group of files into the stored table."""
+    """Merge the rows of a group of files into the stored table.
+
+    A merge that was stopped is run again under its name. Once it has finished,
+    its name is taken: merging other files under it raises ``ValueError``.
+    """
     paths = _paths(root)
-    done = merged_files(spark, root).where(F.col("merge_id") != merge_id).select("source_file")
+    done = merged_files(spark, root)
+    if not done.where(F.col("merge_id") == merge_id).isEmpty():
+        if events.join(done, "source_file", "left_anti").isEmpty():
+            return
+        raise ValueError(f"merge {merge_id!r} has finished; merge further files under another name")
     new_rows = (
         events.select(*EVENT_SCHEMA.fieldNames(), "source_file")
-        .join(done, "source_file", "left_anti")
+        .join(done.select("source_file"), "source_file", "left_anti")
         .withColumn("event_day", F.coalesce(utc_date_label(day_start("timestamp")), F.lit(NO_DAY)))
         .withColumn("merge_id", F.lit(merge_id))
         .checkpoint()

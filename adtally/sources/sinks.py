@@ -25,12 +25,13 @@ def write_audit(records: DataFrame, path: str, mode: str = "append") -> None:
 
     Each append goes to a subfolder of its own, so jobs logging to the same
     log at the same time never share a commit folder. A run's records are
-    few (one per report), so each append adds one file.
+    few (one per report), so each append adds one file; what computes them
+    keeps its own tasks.
     """
     target = f"{path.rstrip('/')}/records-{uuid.uuid4().hex}" if mode == "append" else path
     (
         records.select(*AUDIT_COLUMNS)
-        .coalesce(1)
+        .repartition(1)
         .write.mode(mode)
         .option("ignoreNullFields", False)
         .json(target)
@@ -101,10 +102,11 @@ def read_exported_csv(spark: SparkSession, paths, schema) -> DataFrame:
     )
 
 
-def write_named_csv(df: DataFrame, out_root: str, name_col: str, columns: list[str]) -> None:
+def write_named_csv(df: DataFrame, out_root: str, name_col: str, columns: list[str], names: DataFrame | None = None) -> None:
     """Write one CSV file with a header per value of ``name_col``, at
     ``out_root/<value>``; files of other names are left untouched and a file
-    of the same name is replaced.
+    of the same name is replaced. Values that only ``names`` holds, in its
+    column ``name_col``, get a file with just the header.
 
     One distributed write stages every file in parallel; each staged part
     file is then renamed into place. A single file per name means all rows of
@@ -119,9 +121,12 @@ def write_named_csv(df: DataFrame, out_root: str, name_col: str, columns: list[s
     w = df.select(*columns, name_col).repartition(n, name_col).write.mode("overwrite").partitionBy(name_col)
     for k, v in CSV_WRITE_OPTIONS.items():
         w = w.option(k, v)
-    w.csv(staging)
+    w.csv(f"{staging}/rows")
+    if names is not None:
+        empty = names.select(name_col).distinct().join(df.select(name_col).distinct(), name_col, "left_anti")
+        empty.select(F.lit(",".join(columns)).alias("value"), name_col).write.partitionBy(name_col).text(f"{staging}/headers")
     moves: dict[str, str] = {}
-    for part in filesystem.glob_files(spark, f"{staging}/{name_col}=*/part-*.csv"):
+    for part in filesystem.glob_files(spark, f"{staging}/*/{name_col}=*/part-*"):
         value = unquote(part.rsplit("/", 2)[1].split("=", 1)[1])
         if value in moves:
             raise RuntimeError(f"more than one part file written for {value}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import audit, landing, messages, stats
 from adtally.operators.delivery import missing_batches
-from adtally.plans import exports, ingest, jobs, upsert
+from adtally.plans import audit_reports, exports, ingest, jobs, sketch_store, upsert
 from adtally.sources import sinks
 from adtally.sources.tables import read_table
 from adtally.streaming import feed_stats
@@ -100,11 +100,31 @@ def test_hourly_job_records_and_catch_up(spark, small, workdir):
     files = events.select("source_file").distinct().count()
     assert records.where("status = 'SUCCESS'").count() == 2 * files
     assert records.where("status = 'ERROR'").count() == 2 * missing_batches(listing, *SPAN).count()
-    written = _visible(f"{workdir}/stats/hourly/placement_id")
+    written = _visible(f"{workdir}/stats/hourly/placement_id/incoming")
     assert len(written) == files and all(n.endswith("_stats.csv") for n in written)
     pending = jobs.catch_up_hourly(spark, events, listing, workdir, log, "2024-03-18T01:00:00")
     assert pending.count() == audit.hourly_catchup(listing, records).count()
-    assert audit.hourly_catchup(listing, sinks.read_audit(spark, log)).count() == 0
+    # Only delivered files that hold events which nobody read stay pending.
+    unread = listing.join(events, listing["path"] == events["source_file"], "left_anti").where("size_bytes > 64")
+    left = audit.hourly_catchup(listing, sinks.read_audit(spark, log)).select("input_path").distinct()
+    assert left.join(unread, left["input_path"] == unread["path"], "left_anti").count() == 0
+
+
+def test_late_rows_add_to_stored_sketches(spark, workdir):
+    # Events made up for the test: 30 users, then one more for the same hour.
+    schema = "timestamp bigint, placement_id string, user_id string"
+    first = spark.createDataFrame([(1709510400, "p", f"u{i}") for i in range(30)], schema)
+    late = spark.createDataFrame([(1709510401, "p", "late")], schema)
+    for load in (first, late, late):
+        sketch_store.store_hourly_sketches(load, workdir)
+    assert {r.approx_users for r in sketch_store.users_from_store(spark, workdir).collect()} == {31}
+
+
+def test_audit_table_takes_each_record_once(spark, small, workdir):
+    log = read_table(spark, small, "run_log")
+    for _ in range(2):
+        table = audit_reports.load_audit_table(spark, log, f"{workdir}/audit")
+    assert table.count() == log.count()
 
 
 def test_failed_hourly_run_is_logged(spark, small, workdir):
@@ -131,7 +151,7 @@ def test_daily_job_warns_and_reports(spark, small, workdir):
     records = sinks.read_audit(spark, f"{workdir}/log")
     warnings = records.where("status = 'WARNING'").collect()
     assert warnings and all(r.message.endswith("/24 batch files found") and r.grouping_id is None for r in warnings)
-    assert records.where("status = 'SUCCESS'").count() == len(_visible(f"{workdir}/stats/daily/page_id"))
+    assert records.where("status = 'SUCCESS'").count() == len(_visible(f"{workdir}/stats/daily/page_id/incoming"))
 
 
 def test_ingest_loads_each_file_once(spark, small, workdir):
