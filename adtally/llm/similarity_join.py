@@ -70,11 +70,10 @@ def set_id(ngrams: np.ndarray) -> int | None:
 def fragment_sizes(ngrams: np.ndarray) -> bytes:
     """How many n-grams of a set lie in each of 256 fragments of the global order.
 
-    A set too large for one byte each gets the highest value everywhere, which
-    rules out nothing.
+    One byte each, or eight where a fragment holds more than a byte can count.
     """
     sizes = np.bincount((ngrams >> 56) + 128, minlength=256)
-    return (sizes if sizes.max() < 255 else np.full(256, 255)).astype(np.uint8).tobytes()
+    return sizes.astype(np.uint8 if sizes.max() < 256 else np.int64).tobytes()
 
 
 def describe_sets(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -210,13 +209,13 @@ def screened_blocks(blocks: DataFrame, described: DataFrame, percent: int) -> Da
     """Blocks split into sets that can still be linked, judged by the sizes of their fragments.
 
     Two sets share at most the smaller size of each fragment. This bound needs
-    256 bytes for a set, so most of what only met by a common passage is ruled
-    out before any whole set is sent.
+    256 bytes for most sets, so most of what only met by a common passage is
+    ruled out before any whole set is sent.
     """
 
     def screen(key: tuple, batch: pd.DataFrame) -> pd.DataFrame:
         ids, n = batch["set_id"].to_numpy(), batch["n_shingles"].to_numpy()
-        held = np.frombuffer(b"".join(batch["fragments"]), np.uint8).reshape(-1, 256)
+        held = np.stack([np.frombuffer(one, np.uint8 if len(one) == 256 else np.int64) for one in batch["fragments"]])
         most = np.array([np.minimum(one, held).sum(axis=1, dtype=np.int64) for one in held])
         root = reachable(100 * most >= percent * (n[:, None] + n[None, :] - most))
         kept = np.bincount(root, minlength=len(root))[root] > 1

@@ -82,6 +82,14 @@ def test_ngram_groups_match_all_pairs(docs, texts, nothing, block):
     assert similarity_join.near_duplicate_groups(nothing).count() == 0
 
 
+def test_very_long_near_copies_are_linked(spark):
+    words = [f"w{k}" for k in range(80_000)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:40_000], "changed", *words[40_001:]])), (3, " ".join(words[::-1]))]
+    for percent in (80, 85):
+        got = similarity_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, percent).collect()
+        assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 3}
+
+
 def test_one_of_each_group_stays(docs):
     kept = similarity_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
