@@ -16,7 +16,7 @@ Defined cases: a NULL or empty text has evidence 0 over 0 words and gets the
 score of the curve there. Rows without an id are scored too, but never learned
 from. Labels other than 0 and 1 are ignored; of repeated label rows one counts.
 Without labels of both classes every score is 0. ``drop_toxic`` returns the
-input's own columns, whatever their names.
+input's own columns, whatever their names. Texts are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,13 +24,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from adtally.llm.tables import id_remainder, stored
 from adtally.sources.tables import read_table
@@ -40,26 +39,23 @@ BEGINNING = 5
 #: Taken off each toxic count; the ordinary discount follows from it.
 DISCOUNT = 2.0
 MARGIN = 2.0
-#: Distinct words whose evidence a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words whose evidence every task holds; that of all others is joined.
+COMMON_WORDS = 200_000
 THRESHOLD = 0.3
 
 
 @dataclass
 class ClassModels:
-    """Log-ratio of toxic to ordinary likelihood, where it exceeds the margin."""
+    """Evidence of words: the log-ratio of toxic to ordinary likelihood, as far as it exceeds the margin.
 
-    words: dict[str, float] = field(default_factory=dict)
-    beginnings: dict[str, float] = field(default_factory=dict)
+    ``words`` and ``beginnings`` are stored tables (``part``, ``evidence``) of all
+    that the labelled texts hold. ``common`` repeats the most common words, which
+    need no join.
+    """
 
-    def evidence(self, written: str) -> float:
-        """Evidence of one written word; what punctuation joins counts part by part."""
-        total = 0.0
-        for word in NOT_LETTERS.split(written.lower()):
-            if word:
-                ratio = self.words.get(word)
-                total += self.beginnings.get(word[:BEGINNING], 0.0) if ratio is None else ratio
-        return total
+    words: DataFrame
+    beginnings: DataFrame
+    common: dict[str, float]
 
 
 def count_texts(labelled: DataFrame) -> DataFrame:
@@ -113,17 +109,14 @@ def balanced_discounts(counts: DataFrame) -> Discounts:
     return Discounts(totals["toxic"], totals["ordinary"], low, given)
 
 
-def learn_models(docs: DataFrame, labels: DataFrame, max_entries: int = 200_000) -> ClassModels:
-    """Count every labelled text of the two learning quarters (remainders 0 and 1) into the models.
-
-    Only words and beginnings whose evidence exceeds the margin are kept, at
-    most ``max_entries`` of either, those found in most texts first.
-    """
+def learn_models(docs: DataFrame, labels: DataFrame, common: int = COMMON_WORDS) -> ClassModels:
+    """Count every labelled text of the two learning quarters (remainders 0 and 1) into the models."""
     known = _usable(labels).where(id_remainder("doc_id", 4) < 2)
     texts = docs.where(id_remainder("doc_id", 4) < 2).select("doc_id", "text")
     # Labels grow with the documents, so both sides are shuffled at any size.
     counts = stored(count_texts(texts.join(known.hint("merge"), "doc_id")), "class_counts")
     both = F.col("toxic") + F.col("ordinary")
+    beyond_margin = F.signum("ratio") * F.greatest(F.abs("ratio") - MARGIN, F.lit(0.0))
 
     def own(d: Discounts) -> tuple[Column, Column]:
         return (
@@ -131,11 +124,6 @@ def learn_models(docs: DataFrame, labels: DataFrame, max_entries: int = 200_000)
             F.greatest(F.col("ordinary") - d.ordinary, F.lit(0.0)) / d.ordinary_total,
         )
 
-    def strongest(df: DataFrame) -> dict[str, float]:
-        rows = df.where(F.abs("ratio") > MARGIN).orderBy(both.desc(), "part").limit(max_entries)
-        kept = rows.select("part", F.signum("ratio") * (F.abs("ratio") - MARGIN)).toPandas()
-        return dict(kept.itertuples(index=False, name=None))
-
     begins = counts.where("NOT whole")
     begin = balanced_discounts(begins)
     shared = (both + 0.5) / (begin.toxic_total + begin.ordinary_total + 1) * begin.given_away
@@ -147,39 +135,54 @@ def learn_models(docs: DataFrame, labels: DataFrame, max_entries: int = 200_000)
     word = balanced_discounts(words)
     toxic, ordinary = own(word)
     of_start = words.groupBy("start").agg(F.sum(both).alias("all_words"))
-    starts = begins.select(F.col("part").alias("start"), "p_toxic", "p_ordinary").join(of_start, "start")
+    starts = begins.select(F.col("part").alias("start"), "p_toxic", "p_ordinary", F.col("ratio").alias("start_ratio")).join(of_start, "start")
     backoff = word.given_away * (both + 0.5) / (F.col("all_words") + 1)
-    told = words.where((F.col("toxic") > DISCOUNT) | (F.col("ordinary") > word.ordinary)).join(starts, "start")
-    told = told.withColumn("ratio", F.log((toxic + backoff * F.col("p_toxic")) / (ordinary + backoff * F.col("p_ordinary"))))
-    neutral = told.where(F.abs("ratio") <= MARGIN).join(begins.where(F.abs("ratio") > MARGIN).select(F.col("part").alias("start")), "start", "left_semi")
+    ratio = F.log((toxic + backoff * F.col("p_toxic")) / (ordinary + backoff * F.col("p_ordinary")))
+    # A word too rare for counts of its own is judged by its beginning.
+    told = (F.col("toxic") > DISCOUNT) | (F.col("ordinary") > word.ordinary)
+    words = words.join(starts, "start").withColumn("ratio", F.when(told, ratio).otherwise(F.col("start_ratio")))
+    words = stored(words.select("part", beyond_margin.alias("evidence"), both.alias("n")), "word_evidence")
+    most = words.orderBy(F.desc("n"), "part").limit(common).select("part", "evidence").toPandas()
     return ClassModels(
-        dict.fromkeys((r[0] for r in neutral.orderBy(both.desc(), "part").limit(max_entries).select("part").toLocalIterator()), 0.0) | strongest(told),
-        strongest(begins),
+        words.select("part", "evidence"),
+        stored(begins.select("part", beyond_margin.alias("evidence")), "beginning_evidence"),
+        dict(most.itertuples(index=False, name=None)),
     )
 
 
-def evidence_column(spark: SparkSession, text: Column, models: ClassModels) -> Column:
-    """Struct of a text's mean evidence per word (``evidence``) and its word count (``n_words``)."""
-    shared_models = spark.sparkContext.broadcast(models)
+def measure_texts(docs: DataFrame, models: ClassModels) -> DataFrame:
+    """Mean evidence per word (``evidence``) and word count (``n_words``) of each distinct text, by its hash ``text_id``.
 
-    class Remembered(dict):
-        def __missing__(self, word: str) -> float:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            value = self[word] = shared_models.value.evidence(word)
-            return value
-
-    @pandas_udf("evidence double, n_words long")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = Remembered()
-        for texts in batches:
-            rows = []
-            for one in texts:
-                words = one.split() if one else []
-                rows.append((sum(map(known.__getitem__, words)) / max(len(words), 1), len(words)))
-            yield pd.DataFrame(rows, columns=["evidence", "n_words"])
+    What punctuation joins counts part by part. Common words are added up where
+    the text is read; all others are joined with the tables of the models.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(models.common)
 
-    return measure(text)
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = common.value
+        for batch in batches:
+            rows: list[tuple] = []
+            for text_id, text in zip(batch["text_id"], batch["text"]):
+                total, others = 0.0, Counter()
+                for word, n in Counter(NOT_LETTERS.split((text or "").lower())).items():
+                    if word in known:
+                        total += n * known[word]
+                    elif word:
+                        others[word] = n
+                rows.append((text_id, None, 1, total, len((text or "").split())))
+                rows += ((text_id, word, n, 0.0, 0) for word, n in others.items())
+            yield pd.DataFrame(rows, columns=["text_id", "part", "n", "total", "n_words"])
+
+    parts = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInPandas(split, "text_id long, part string, n long, total double, n_words long")
+    parts = stored(parts, "text_words")
+    others = parts.where("part IS NOT NULL").select("text_id", "part", "n", F.substring("part", 1, BEGINNING).alias("start"))
+    others = others.join(models.words, "part", "left")
+    begins = models.beginnings.select(F.col("part").alias("start"), F.col("evidence").alias("of_start")).where("of_start != 0")
+    others = others.join(begins, "start", "left").select("text_id", (F.col("n") * F.coalesce("evidence", "of_start", F.lit(0.0))).alias("total"), F.lit(0).cast("long").alias("n_words"))
+    every = parts.where("part IS NULL").select("text_id", "total", "n_words").union(others.where("total != 0"))
+    # Copies of a text add to both sums alike, so the mean is that of one.
+    mean = F.sum("total") / F.greatest(F.sum("n_words"), F.lit(1))
+    return stored(every.groupBy("text_id").agg(mean.alias("evidence"), F.max("n_words").alias("n_words")), "text_evidence")
 
 
 def _curve_terms(evidence, length):
@@ -228,23 +231,20 @@ def _usable(labels: DataFrame) -> DataFrame:
     return labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
 
 
-def measure_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, ClassModels, list[float]]:
-    """Evidence of every document, with the models and the curve fitted on the third quarter."""
-    models = learn_models(docs, labels)
-    measured = stored(
-        docs.select("doc_id", evidence_column(docs.sparkSession, F.col("text"), models).alias("m")).select("doc_id", "m.*"),
-        "toxicity",
-    )
+def measure_toxicity(docs: DataFrame, labels: DataFrame, common: int = COMMON_WORDS) -> tuple[DataFrame, DataFrame, list[float]]:
+    """Evidence of every document and of every distinct text, with the curve fitted on the last quarter."""
+    texts = measure_texts(docs, learn_models(docs, labels, common))
+    measured = docs.select("doc_id", F.xxhash64("text").alias("text_id")).join(texts, "text_id").drop("text_id")
     unseen = measured.where(id_remainder("doc_id", 4) == 3).join(_usable(labels), "doc_id")
-    return measured, models, fit_curve(unseen)
+    return measured, texts, fit_curve(unseen)
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, common: int = COMMON_WORDS) -> DataFrame:
     """The documents whose score stays below the threshold, with their own columns."""
-    _, models, curve = measure_toxicity(docs, labels)
-    found = evidence_column(docs.sparkSession, F.col("text"), models)
-    kept = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
-    return kept.where(score_column(F.col("found.evidence"), F.col("found.n_words"), curve) < threshold).select("doc.*")
+    _, texts, curve = measure_toxicity(docs, labels, common)
+    toxic = texts.where(score_column(F.col("evidence"), F.col("n_words"), curve) >= threshold).select("text_id")
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("text_id"))
+    return marked.join(toxic, "text_id", "left_anti").select("doc.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

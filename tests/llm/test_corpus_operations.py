@@ -227,6 +227,16 @@ def test_toxicity(spark, nothing):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_toxicity_counts_rare_words_too(spark):
+    docs, labels = _labelled(spark, ["rotten", "vile", "foul"])
+    scores = []
+    for common in (1, 200_000):
+        measured, _, _ = toxicity.measure_toxicity(docs, labels, common)
+        scores.append({r.doc_id: (round(r.evidence, 9), r.n_words) for r in measured.collect()})
+    assert scores[0] == scores[1] and len(scores[0]) == 602
+    assert all(scores[0][k][0] > 0 for k in range(0, 600, 4))
+
+
 def test_quality_model(spark):
     docs, labels = _labelled(spark, ["###", "$$$$", "|||"])
     model = quality_model.learn_quality(docs, labels)
