@@ -4,9 +4,11 @@ Assigned passwords and tokens, access keys and long hexadecimal strings are matc
 by pattern. Their values are the labelled examples from which one probabilistic
 automaton for each kind is inferred: the examples' prefix tree, in which states are
 merged as long as their continuations are statistically alike. A further automaton
-is inferred in the same way from ordinary long words. Every other long run of
-credential characters is then scored by how much likelier a credential format makes
-it than the ordinary one, and reported as kind ``format`` above a margin.
+is inferred in the same way from ordinary words, which are too short for credentials,
+so no credential format becomes ordinary by being common. Every other long run of
+credential characters, and what remains of a run around a pattern match, is then
+scored by how much likelier a credential format makes it than the ordinary one, and
+reported as kind ``format`` above a margin.
 
 Defined cases: a NULL text is searched like an empty one. Where a kind has fewer
 than ``LEAST_EXAMPLES`` examples, or there are no ordinary words, no format is learned
@@ -16,8 +18,10 @@ columns pass through ``mask_secrets`` and are ignored otherwise.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,6 +38,10 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 #: Access keys and hexadecimal strings of the wanted length always lie within such a run.
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+LONG = 16
+#: Ordinary words: shorter than any credential, long enough to tell how words are built.
+SHORT_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{7,11}(?![A-Za-z0-9+/_.=-])")
+WORDS_OF_A_TEXT = 8
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_EXAMPLES = 20
@@ -45,21 +53,31 @@ Span = tuple[str, int, int, str]
 
 
 def scan(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Credentials found by pattern, and the long runs that touch none of them (kind, start, end, value)."""
+    """Credentials found by pattern, and what remains of long runs outside them (kind, start, end, value)."""
     text = text or ""
     found: list[Span] = []
     if "=" in text or ":" in text:
         found += [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    others = []
-    for run in LONG_RUN.finditer(text):
-        inside = [(kind, *m.span(), m[0]) for kind, p in (("access", ACCESS), ("hex", HEX)) for m in p.finditer(text, *run.span())]
-        found += inside
-        if not inside:
-            others.append(("format", *run.span(), run[0]))
-    assigned = [f for f in found if f[0] == "assign"]
-    if assigned:
-        others = [o for o in others if all(o[2] <= a[1] or o[1] >= a[2] for a in assigned)]
-    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]))), others
+    runs = [m.span() for m in LONG_RUN.finditer(text)]
+    for run in runs:
+        found += [(kind, *m.span(), m[0]) for kind, p in (("access", ACCESS), ("hex", HEX)) for m in p.finditer(text, *run)]
+    found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
+    others, k, covered = [], 0, 0
+    for at, end in runs:
+        at = max(at, covered)
+        while k < len(found) and found[k][1] < end:
+            if found[k][1] - at >= LONG:
+                others.append(("format", at, found[k][1], text[at : found[k][1]]))
+            at = covered = max(at, found[k][2])
+            k += 1
+        if end - at >= LONG:
+            others.append(("format", at, end, text[at:end]))
+    return found, others
+
+
+def ordinary_words(text: str | None) -> list[str]:
+    """A few of a text's ordinary words, chosen by their hash."""
+    return heapq.nsmallest(WORDS_OF_A_TEXT, set(SHORT_RUN.findall(text or "")), key=lambda w: (zlib.crc32(w.encode()), w))
 
 
 def letter_kind(c: str) -> str:
@@ -160,27 +178,28 @@ def learn_formats(scanned: DataFrame, examples: int = 2000, longest: int = 200)
 
     Which ones is decided by their hash, so it does not depend on their order.
     """
-    values = scanned.select(F.explode(F.concat("found", "others")).alias("s")).select("s.kind", "s.value")
+    values = scanned.select(F.explode("found").alias("s")).select("s.kind", "s.value")
+    values = values.union(scanned.select(F.lit("ordinary"), F.explode("words")))
     values = values.where(F.length("value") <= longest).distinct()
     chosen = {
         kind: [r["value"] for r in values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()]
-        for kind in KINDS
+        for kind in (*KINDS[:3], "ordinary")
     }
     learned = {k: infer_automaton(v) for k, v in chosen.items() if len(v) >= LEAST_EXAMPLES}
-    return Formats([a for k, a in learned.items() if k != "format"], learned.get("format"))
+    return Formats([a for k, a in learned.items() if k != "ordinary"], learned.get("ordinary"))
 
 
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with what the patterns ``found`` and the ``others`` to be judged by format."""
+    """``doc_id`` with what the patterns ``found``, the ``others`` to be judged by format, and some ordinary ``words``."""
 
-    @pandas_udf(f"found {SPANS}, others {SPANS}")
+    @pandas_udf(f"found {SPANS}, others {SPANS}, words array<string>")
     def search(texts: pd.Series) -> pd.DataFrame:
         as_rows = lambda spans: [dict(zip(("kind", "start", "end", "value"), s)) for s in spans]
         results = [scan(t) for t in texts]
-        return pd.DataFrame({"found": [as_rows(f) for f, _ in results], "others": [as_rows(o) for _, o in results]})
+        return pd.DataFrame({"found": [as_rows(f) for f, _ in results], "others": [as_rows(o) for _, o in results], "words": [ordinary_words(t) for t in texts]})
 
     return stored(docs.select("doc_id", search("text").alias("s")).select("doc_id", "s.*"), "secret_scan")
 

@@ -142,6 +142,20 @@ def test_secrets(spark, nothing):
     assert secret_scan.find_secrets(nothing).count() == 0
 
 
+def test_common_format_and_rest_of_a_pair_are_found(spark):
+    # Credentials made up for the test.
+    rng = random.Random(5)
+    key = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    rows = [(k, f"{invented(rng, 20)} misunderstanding{'s' * (k % 9)} {key('0123456789abcdef', 40)} {key('0123456789ABCDEF', 32)}") for k in range(300)]
+    rows.append((300, f"x AKIA{key('0123456789ABCDEF', 16)}/{key('0123456789ABCDEF', 32)} x"))
+    rows.append((301, f"misunderstandingtoken = {key('0123456789abcdef', 40)}"))
+    texts = {k: " ".join([t, *("".join(rng.choice("abcdeilmnorstu") for _ in range(9)) for _ in range(8))]) for k, t in rows}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.learned] for r in secret_scan.find_secrets(docs).collect()}
+    assert sum(got[k] == [texts[k].split()[22]] for k in range(300)) >= 285
+    assert len(got[300]) == 1 and len(got[300][0]) == 33 and got[301] == []
+
+
 def test_inferred_format_generalises():
     # Credentials made up for the test.
     rng = random.Random(5)
