@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.tables import keyed_rows
 from adtally.sources.tables import read_table
 
 RUN = 50
@@ -270,8 +271,9 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no item of the benchmark."""
-    leaked = find_leaks(docs, split_items(benchmark)).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed_rows(docs)
+    leaked = find_leaks(rows.select(F.col("row").alias("doc_id"), "doc.text"), split_items(benchmark))
+    return rows.join(leaked.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

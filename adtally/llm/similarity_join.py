@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.components import connected_components
-from adtally.llm.tables import stored
+from adtally.llm.tables import keyed_rows, stored
 from adtally.sources.tables import read_table
 
 #: Most sets compared with each other in one task.
@@ -313,9 +313,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, blo
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, the one with the smallest id; any id counts before none."""
+    rows = keyed_rows(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def ngram_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Every row as ``doc`` with a stored key of its own, ``row``: ids can be missing or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "keyed_rows")

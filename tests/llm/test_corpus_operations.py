@@ -97,6 +97,18 @@ def test_one_of_each_group_stays(docs):
     assert 0 in ids and 1 in ids and not ids & {72, 73} and {74, 75, 76} <= ids
 
 
+def test_rows_with_repeated_or_missing_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d = (invented(rng, 100) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, similarity_join.keep_one_of_each(docs).collect()), key=str)
+    assert kept == sorted([(1, a), (None, b), (2, c), (3, d), (None, None)], key=str)
+    benchmark = spark.createDataFrame([(1, b), (2, c)], "item_id long, text string")
+    clean = sorted(map(tuple, decontamination.drop_contaminated(docs, benchmark).collect()), key=str)
+    assert clean == sorted([(1, a), (1, a), (3, d), (None, None)], key=str)
+
+
 def test_wand_finds_what_full_scoring_finds():
     rng = random.Random(1)
     items = [(k, invented(rng, rng.randint(2, 90)), "") for k in range(40)]
