@@ -1,4 +1,4 @@
-"""Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
+"""Toxicity scores from the words of toxic and of ordinary text, counted one by one.
 
 Each model counts in how many labelled texts of its class a word occurs. A fixed
 discount is taken off every count and given to what the word starts with (its
