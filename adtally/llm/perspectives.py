@@ -5,7 +5,8 @@ names, and only what the assistant says is marked for training. System messages
 stay what they are for everyone.
 
 A dialogue comes in parts of ``TURNS`` turns, numbered from 0, so a conversation of
-any length is spread over tasks; most have one part.
+any length is spread over tasks; most have one part. Parts after the one with the
+first system message begin with a repeat of it, as do turns without a number.
 
 Defined cases: a speaker without a name is called ``unknown``. NULL text renders as
 an empty message. Exact repeats of a turn are rendered once; different messages with
@@ -45,6 +46,17 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
     # NULL conversations are alike, so the join compares them as equal.
     matched = said.alias("t").join(speakers.alias("s"), F.col("t.conv_id").eqNullSafe(F.col("s.conv_id")))
     parts = matched.groupBy("t.conv_id", "speaker", F.floor(F.col("turn") / TURNS).alias("part")).agg(F.sort_array(F.collect_list(message)).alias("m"))
+    # Only conversations of several parts have an opening to repeat, so this table stays small.
+    part_of = lambda turn: F.floor(F.col(turn) / TURNS)
+    first = F.min(F.when((F.col("role") == "system") & F.col("turn").isNotNull(), F.struct("turn", "text"))).alias("first")
+    openings = said.groupBy("conv_id").agg(first, F.max(part_of("turn")).alias("last"), F.max(F.col("turn").isNull()).alias("unnumbered"))
+    openings = openings.where(F.col("first").isNotNull() & (F.col("unnumbered") | (F.col("last") > part_of("first.turn"))))
+    start = "<|im_start|>system\n"
+    rendered = F.concat(F.lit(start), "first.text", F.lit("<|im_end|>\n")).alias("rendered")
+    repeat = F.struct("first.turn", F.lit("system").alias("role"), "first.text", rendered, F.lit(len(start)).alias("head"), F.lit(False).alias("own"))
+    later = F.col("first").isNotNull() & (F.col("part").isNull() | (F.col("part") > part_of("first.turn")))
+    parts = parts.alias("p").join(openings.alias("o"), F.col("p.conv_id").eqNullSafe(F.col("o.conv_id")), "left")
+    parts = parts.select("p.conv_id", "speaker", "part", F.when(later, F.concat(F.array(repeat), "m")).otherwise(F.col("m")).alias("m"))
     before = lambda k: F.aggregate(F.slice("m", F.lit(1), k), F.lit(0), lambda n, m: n + F.length(m["rendered"]))
     spans = F.transform(
         "m", lambda m, k: F.struct(m["own"].alias("own"), (before(k) + m["head"]).alias("start"), (before(k) + m["head"] + F.length(m["text"])).alias("end"))

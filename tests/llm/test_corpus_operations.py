@@ -319,4 +319,7 @@ def test_perspectives(spark):
     ann = got[1, "ann", 0]
     assert re.findall(r"<\|im_start\|>(.*)\n(.*)<\|im_end\|>", ann.dialogue) == [("system", "Be kind."), ("assistant", "Hi"), ("user name=bob", "Hello")]
     assert [ann.dialogue[s.start : s.end] for s in ann.trained] == ["Hi"]
+    later = got[1, "ann", 1]
+    assert later.dialogue == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    assert [(s.start, s.end) for s in later.trained] == [(len(later.dialogue) - 11,) * 2]
     assert [got[1, "bob", 0].dialogue[s.start : s.end] for s in got[1, "bob", 0].trained] == ["Hello"]
