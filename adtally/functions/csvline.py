@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from adtally.schema import EVENT_COLUMNS
 
-# Commas inside double quotes are masked with a noncharacter, which does not
-# occur in well-formed text, while the line is split.
-_MASK = "\uffff"
+# Commas inside double quotes are masked while the line is split. The mask is a
+# pair that occurs nowhere else, since its first character, where a line holds
+# it, is followed by another one meanwhile.
+_MARK = "\uffff"
+_MASK = _MARK + "\ufffd"
+_KEPT_MARK = _MARK + "\ufffe"
 _INTEGER = r"^-?[0-9]+\z"
 _BOM = "\ufeff"
 
@@ -39,10 +42,10 @@ def split_fields(line: Column | str) -> Column:
     the mask is turned back into commas.
     """
     text = _col(line)
-    pieces = F.split(text, '"', -1)
+    pieces = F.split(F.replace(text, F.lit(_MARK), F.lit(_KEPT_MARK)), '"', -1)
     masked = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_MASK))).otherwise(p))
     fields = F.split(F.array_join(masked, '"'), ",", -1)
-    quoted = F.transform(fields, lambda f: F.replace(f, F.lit(_MASK), F.lit(",")))
+    quoted = F.transform(fields, lambda f: F.replace(F.replace(f, F.lit(_MASK), F.lit(",")), F.lit(_KEPT_MARK), F.lit(_MARK)))
     # Most lines hold no quote at all and take the plain split.
     return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from adtally.functions.timecols import DAY, HOUR, bucket_start, hour_start_label, utc_date_label
 
 _HASH_BUCKETS = 10000
+# Repeats of one row that one task writes out at a time.
+_PART_OF_REPEATS = 10000
 
 
 def drop_incomplete(events: DataFrame, key: str, user: str = "user_id") -> DataFrame:
@@ -45,14 +47,24 @@ def survival_report(events: DataFrame, key: str, grain: str = "hour", user: str
 def inject_nulls(events: DataFrame, column: str, percent: float, seed_columns: list[str] | None = None) -> DataFrame:
     """Blank about ``percent`` % of ``column``, the same rows on every run.
 
-    A row is chosen by a hash of its own values and the column name, so the
-    choice does not depend on partitioning, retries or row order. Rows are
-    never added, dropped or otherwise changed.
+    Equal rows are counted and numbered, and a row is chosen by a hash of its
+    values, its number and the column name. So the share holds however many rows
+    are equal, and the choice does not depend on partitioning, retries or row
+    order. Rows are never added, dropped or otherwise changed. ``seed_columns``
+    limits the hash to some of the values.
+
+    A row that occurs very often is written out again in parts, by many tasks.
     """
-    cols = seed_columns or events.columns
-    h = F.pmod(F.xxhash64(F.lit(column), *[F.col(c) for c in cols]), F.lit(_HASH_BUCKETS))
+    cols = events.columns
+    counted = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    last_part = F.floor((F.col("_n") - 1) / _PART_OF_REPEATS)
+    parts = counted.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), last_part)))
+    parts = parts.repartition(*[F.col(c) for c in cols], F.col("_part"))
+    begin = F.col("_part") * _PART_OF_REPEATS
+    rows = parts.withColumn("_no", F.explode(F.sequence(begin, F.least(begin + _PART_OF_REPEATS, F.col("_n")) - 1)))
+    h = F.pmod(F.xxhash64(F.lit(column), F.col("_no"), *[F.col(c) for c in seed_columns or cols]), F.lit(_HASH_BUCKETS))
     threshold = int(round(percent * _HASH_BUCKETS / 100.0))
-    return events.withColumn(column, F.when(h >= threshold, F.col(column)))
+    return rows.withColumn(column, F.when(h >= threshold, F.col(column))).select(*cols)
 
 
 # DuckDB statement stating what the survival report returns, over ``ad_events``;

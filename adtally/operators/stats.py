@@ -69,6 +69,32 @@ def hourly_stats(events: DataFrame, key: str) -> DataFrame:
     )
 
 
+def user_facts(events: DataFrame, key: str, grain: str = "hour") -> DataFrame:
+    """Views and clicks per period (``period_start``, epoch seconds), key and user.
+
+    Facts of different events add up: ``stats_of_facts`` over all of them
+    equals the statistics over the events.
+    """
+    df, _ = _period(events, grain)
+    return df.groupBy(F.col("_period").alias("period_start"), key, "user_id").agg(views().alias("views"), clicks().alias("clicks"))
+
+
+def stats_of_facts(facts: DataFrame, key: str) -> DataFrame:
+    """Views, clicks and distinct users per ``period_start`` and key."""
+    return facts.groupBy("period_start", key).agg(
+        F.sum("views").alias("views"), F.sum("clicks").alias("clicks"), distinct_users().alias("distinct_users")
+    )
+
+
+def labelled_stats(table: DataFrame, key: str, grain: str = "hour") -> DataFrame:
+    """Statistics per ``period_start`` with the labels and column names of the hourly or daily report."""
+    if grain == "hour":
+        labels = [hour_start_label("period_start").alias("start_time_utc"), hour_end_label("period_start").alias("end_time_utc")]
+        return table.select(key, *labels, "views", "clicks", "distinct_users")
+    date = utc_date_label("period_start").alias("date")
+    return table.select(key, date, F.col("views").alias("n_views"), F.col("clicks").alias("n_clicks"), "distinct_users")
+
+
 def daily_stats(events: DataFrame, key: str) -> DataFrame:
     """One row per (key, UTC day of the event) with views, clicks and users."""
     df, _ = _period(events, "day")

@@ -15,7 +15,7 @@ from adtally.operators import stats
 from adtally.operators.reconcile import serve_lambda, stats_diff
 from adtally.plans.workspace import run_dir
 from adtally.sources.tables import read_table, read_table_stream
-from adtally.streaming import feed_health, feed_stats
+from adtally.streaming import feed_health, feed_stats, stats_table
 from adtally.streaming.keyed_log import await_all
 
 FEED = "event_messages"
@@ -65,7 +65,7 @@ def stream_late_drop_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed_stats(spark: SparkSession, folder: str, key: str, grain: str) -> DataFrame:
     out = run_dir(spark, f"feed_{grain}_{key}")
-    return feed_stats.run_feed_stats(spark, _stream(spark, folder), key, grain, out)
+    return stats_table.run_stats_table(spark, _stream(spark, folder), key, grain, out)
 
 
 def streaming_hourly_stats_by_placement(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,16 +44,16 @@ def hourly_stats_files(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "hourly_stats_files")
     events, listing = read_table(spark, folder, "ad_events"), read_table(spark, folder, "batch_files")
     files = delivery.classify_files(listing).where("is_batch").select(F.col("path").alias("source_file"), "batch_hour")
-    found = []
+    found, root = [], jobs.delivery_root(listing)
     for key in GROUPING_FIELDS:
-        report = jobs.run_hourly_job(spark, events, listing, key, out, f"{out}/logs", RUN_TIME, runs=files)
+        report = jobs.run_hourly_job(spark, events, listing, key, out, f"{out}/logs", RUN_TIME, runs=files, root=root)
         rows = report.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
         found.append(
             files.join(rows, "source_file", "left").select(
                 F.col("source_file").alias("input_path"),
                 F.lit(key).alias("grouping_id"),
                 hour_start_label("batch_hour").alias("batch_timestamp"),
-                F.concat(F.lit(f"{out}/"), jobs.hourly_stats_path(key)).alias("stats_path"),
+                F.concat(F.lit(f"{out}/"), jobs.hourly_stats_path(key, root=root)).alias("stats_path"),
                 F.coalesce("n", F.lit(0)).cast("bigint").alias("stats_rows"),
             )
         )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import traceback
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ from adtally.sources.sinks import read_audit, write_audit, write_named_csv
 HOURLY_STATS_COLUMNS = ["start_time_utc", "end_time_utc", "views", "clicks", "distinct_users"]
 DAILY_STATS_COLUMNS = ["date", "n_views", "n_clicks", "distinct_users"]
 
-# Largest hourly file that can hold just a header: the column names with a
-# byte order mark (3 bytes) and a two-byte line end.
-HEADER_ONLY_BYTES = len(",".join(EVENT_COLUMNS)) + 5
+# Feed names longer than this are shortened in the names of stats files, which
+# most file systems limit to 255 bytes.
+LONGEST_FEED_NAME = 50
 
 
 def now_label(clock_ahead_seconds: int = 0) -> str:
@@ -63,17 +64,44 @@ def _hour_in_name(file: Column | str) -> Column:
     return F.concat(F.substring(name, 1, 10), F.lit("T"), F.substring(name, 12, 2))
 
 
-def _stats_path(kind: str, key: str, folder: Column | str, label: Column | str) -> Column:
-    """Where a report's CSV lies: named by its feed and period, in a folder
-    named by what the feed's folder lies in, so that no two folders share it."""
-    parent = folder_of(folder)
-    above = F.when(parent != "", F.concat(F.url_encode(parent), F.lit("/"))).otherwise(F.lit(""))
-    return F.concat(F.lit(f"stats/{kind}/{key}/"), above, last_segment(folder), F.lit("_"), label, F.lit("_stats.csv"))
+def delivery_root(listing: DataFrame) -> str:
+    """The folder that all feeds with hourly batches lie in.
 
-
-def hourly_stats_path(key: str, file: str = "source_file") -> Column:
-    """Path of an hourly file's statistics below the output folder."""
-    return _stats_path("hourly", key, folder_of(file), F.concat(_hour_in_name(file), F.lit("-00-00")))
+    Relative paths are relative to it already, which gives the empty string.
+    """
+    folders = delivery.feed_folders(listing).where(F.col("input_folder").rlike("^(/|[A-Za-z][A-Za-z0-9+.-]*:)"))
+    first, last = folders.agg(F.min("input_folder"), F.max("input_folder")).first()
+    if first is None:
+        return ""
+    # What the first and the last in order have in common, all have.
+    parts = first.split("/")
+    common = parts[: next((k for k, (a, b) in enumerate(zip(parts, last.split("/"))) if a != b), None)]
+    # A folder that holds batches itself is a feed, not what feeds lie in.
+    return "/".join(common[:-1] if common == parts else common)
+
+
+def _stats_path(kind: str, key: str, folder: Column | str, label: Column | str, root: str) -> Column:
+    """Where a report's CSV lies: named by its feed and period, in the folder
+    that the feed has below ``root``, so that no two feeds share it."""
+    folder = F.col(folder) if isinstance(folder, str) else folder
+    if root:
+        inside = F.startswith(folder, F.lit(f"{root}/"))
+        folder = F.when(inside, F.substring(folder, F.lit(len(root) + 2), F.length(folder))).otherwise(folder)
+    # Hadoop takes a colon in a name for the end of a scheme.
+    plain = F.replace(F.replace(folder, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
+    parent, feed = folder_of(plain), last_segment(plain)
+    above = F.when(parent != "", F.concat(F.ltrim(parent, F.lit("/")), F.lit("/"))).otherwise(F.lit(""))
+    short = F.concat(F.substring(feed, 1, LONGEST_FEED_NAME // 2), F.lit("-"), F.md5(feed))
+    feed = F.when(F.length(feed) > LONGEST_FEED_NAME, short).otherwise(feed)
+    return F.concat(F.lit(f"stats/{kind}/{key}/"), above, feed, F.lit("_"), label, F.lit("_stats.csv"))
+
+
+def hourly_stats_path(key: str, file: str = "source_file", root: str = "") -> Column:
+    """Path of an hourly file's statistics below the output folder.
+
+    ``root`` is the folder that the feeds lie in (see ``delivery_root``).
+    """
+    return _stats_path("hourly", key, folder_of(file), F.concat(_hour_in_name(file), F.lit("-00-00")), root)
 
 
 def hourly_report(events: DataFrame, key: str) -> DataFrame:
@@ -159,15 +187,21 @@ def run_hourly_job(
     run_time: str | None = None,
     runs: DataFrame | None = None,
     check_span: tuple[str, str] | None = None,
+    root: str | None = None,
+    read_files: DataFrame | None = None,
 ) -> DataFrame:
     """Run the hourly report for every file in ``runs`` (``source_file``, files
     of the listing; default: every file holding events) and return the statistics.
 
     Missing hours of ``check_span`` (first and last hour, inclusive) are
     logged as not found first. Each file's stats go to ``hourly_stats_path``
-    below ``out_root``. A file of ``runs`` without events gets a stats file with
-    just the header. If its size says that it holds more than a header, its
-    events were never read, and its record is an ERROR.
+    below ``out_root``, where ``root`` is the folder that the feeds lie in, by
+    default the one that the listing shows. A file of ``runs`` without events gets
+    a stats file with just the header, and a SUCCESS whatever its size.
+
+    ``read_files`` (``source_file``) names the files that the events were read
+    from (see ``tables.files_read``), by default all delivered ones. Another file
+    gets an ERROR and stays pending, as it may have landed after the events were read.
     """
     check_grouping_field(key)
     run_time = run_time or now_label()
@@ -176,8 +210,9 @@ def run_hourly_job(
     delivered = (
         delivery.classify_files(listing)
         .where("is_batch")
-        .select(F.col("path").alias("source_file"), (F.col("size_bytes") > HEADER_ONLY_BYTES).alias("unread"))
+        .select(F.col("path").alias("source_file"))
     )
+    root = delivery_root(listing) if root is None else root
     if runs is not None:
         delivered = delivered.join(runs, "source_file", "left_semi")
         events = events.join(runs, "source_file", "left_semi")
@@ -186,11 +221,13 @@ def run_hourly_job(
     try:
         report = hourly_report(events, key).checkpoint()
         finished = report.select("source_file").distinct()
-        without_rows = delivered.join(finished, "source_file", "left_anti")
-        finished = finished.withColumn("unread", F.lit(False))
+        unread = None
         if runs is not None:
-            finished = finished.unionByName(without_rows)
-        named = [df.withColumn("_file", hourly_stats_path(key)) for df in (report, finished)]
+            finished = finished.union(delivered).distinct()
+            if read_files is not None:
+                unread = delivered.join(read_files.union(report.select("source_file")), "source_file", "left_anti")
+                finished = finished.join(unread, "source_file", "left_anti")
+        named = [df.withColumn("_file", hourly_stats_path(key, root=root)) for df in (report, finished)]
         write_named_csv(named[0], out_root, "_file", [key, *HOURLY_STATS_COLUMNS], names=named[1])
     except Exception:
         message = F.concat(F.lit("Hourly report for "), label, F.lit(": failed with traceback:\n" + traceback.format_exc()))
@@ -199,13 +236,14 @@ def run_hourly_job(
             audit_path,
         )
         raise
-    status = F.when(F.col("unread"), ERROR).otherwise(SUCCESS)
-    outcome = F.when(F.col("unread"), ": failed, no event of the file was read").otherwise(": DONE")
-    message = F.concat(F.lit("Hourly report for "), label, outcome)
-    write_audit(
-        _records(finished, status, message, run_time, HOURLY, key, batch_ts, F.col("source_file")),
-        audit_path,
-    )
+    outcomes = [(finished, SUCCESS, ": DONE")]
+    if unread is not None:
+        outcomes.append((unread, ERROR, ": failed, the file was not read"))
+    records = [
+        _records(files, status, F.concat(F.lit("Hourly report for "), label, F.lit(outcome)), run_time, HOURLY, key, batch_ts, F.col("source_file"))
+        for files, status, outcome in outcomes
+    ]
+    write_audit(reduce(DataFrame.unionByName, records), audit_path)
     return report
 
 
@@ -220,6 +258,7 @@ def run_daily_job(
     check_span: tuple[str, str] | None = None,
     days: list[str] | None = None,
     runs: DataFrame | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Run the daily report for every feed folder and file day with events.
 
@@ -228,10 +267,12 @@ def run_daily_job(
     runs. ``days`` (yyyy-MM-dd, e.g. from ``day_to_report``) limits the run
     to those file days, ``runs`` to its folders and days (``input_folder``,
     ``date``). Stats go to ``out_root/stats/daily/<key>/``, in a file named by
-    feed and day.
+    feed and day, below ``root`` as in the hourly job. A day of ``runs`` whose
+    files hold no events gets a file with just the header and a SUCCESS as well.
     """
     check_grouping_field(key)
     run_time = run_time or now_label()
+    root = delivery_root(listing) if root is None else root
     files = (
         delivery.classify_files(listing)
         .where("is_batch")
@@ -259,8 +300,10 @@ def run_daily_job(
     try:
         report = daily_report(events, key).checkpoint()
         finished = report.select("input_folder", "date").distinct()
-        named = report.withColumn("_file", _stats_path("daily", key, "input_folder", F.col("date")))
-        write_named_csv(named, out_root, "_file", [key, *DAILY_STATS_COLUMNS])
+        if runs is not None:
+            finished = finished.union(found.select("input_folder", "date")).distinct()
+        named = [df.withColumn("_file", _stats_path("daily", key, "input_folder", F.col("date"), root)) for df in (report, finished)]
+        write_named_csv(named[0], out_root, "_file", [key, *DAILY_STATS_COLUMNS], names=named[1])
     except Exception:
         write_audit(record(found, ERROR, ": failed with traceback:\n" + traceback.format_exc()), audit_path)
         raise
@@ -276,20 +319,21 @@ def catch_up_hourly(
     audit_path: str,
     run_time: str | None = None,
     records: DataFrame | None = None,
+    read_files: DataFrame | None = None,
 ) -> DataFrame:
     """Rerun the hourly report for every delivered file and grouping field
     whose last logged outcome is not a success; returns the pairs rerun.
 
     ``records`` is the log so far, by default what ``audit_path`` holds. The
     pending list is checkpointed before the reruns append to the log it was
-    computed from. Files whose events were never read stay pending.
+    computed from. Files missing in ``read_files``, where that is given, stay pending.
     """
     run_time = run_time or now_label()
     records = read_audit(spark, audit_path) if records is None else records
     pending = audit.hourly_catchup(listing, records).checkpoint()
     for key in GROUPING_FIELDS:
         runs = pending.where(F.col("grouping_id") == key).select(F.col("input_path").alias("source_file"))
-        run_hourly_job(spark, events, listing, key, out_root, audit_path, run_time, runs=runs)
+        run_hourly_job(spark, events, listing, key, out_root, audit_path, run_time, runs=runs, read_files=read_files)
     return pending
 
 

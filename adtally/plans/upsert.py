@@ -1,88 +1,63 @@
 """A stored hourly statistics table kept current while files arrive late.
 
-Loaded events live in a table partitioned by event day and merge; the
-statistics table is partitioned by event day. Merging a group of newly
-arrived files writes their rows to the merge's own partitions (a rerun of the
-same merge replaces them) and records the files in a ledger, so a file merged
-before is skipped and merging it twice changes nothing. The statistics of
-every day the new rows touch are then recomputed from all rows loaded so far
-and replace those day partitions: rows of a (key, hour) are always replaced,
-never duplicated, and days the merge does not touch are not read.
+Groups of newly arrived files are merged into a ``stats_store``. A ledger names
+the merge that brought each file, so a file merged before is skipped and
+merging it twice changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from adtally.functions.timecols import day_start, epoch_seconds, utc_date_label
-from adtally.operators import stats
+from adtally.functions.timecols import epoch_seconds
 from adtally.operators.delivery import epoch_of
-from adtally.schema import EVENT_SCHEMA
+from adtally.plans import stats_store
 from adtally.sources import filesystem
 from adtally.sources.sinks import overwrite_partitions
 
-# Partition value of rows without an event time.
-NO_DAY = "none"
-
-LOADED_SCHEMA = StructType(
-    list(EVENT_SCHEMA.fields)
-    + [
-        StructField("source_file", StringType(), True),
-        StructField("event_day", StringType(), True),
-        StructField("merge_id", StringType(), True),
-    ]
-)
-LEDGER_SCHEMA = "source_file string, merge_id string"
+STARTED_SCHEMA = "merge_id string, number bigint"
+LEDGER_SCHEMA = "source_file string, merge_id string, number bigint"
 
 
-def _paths(root: str) -> dict[str, str]:
-    root = root.rstrip("/")
-    return {"loaded": f"{root}/loaded_events", "stats": f"{root}/hourly_stats", "ledger": f"{root}/merged_files"}
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if filesystem.exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def read_stats(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_paths(root)["stats"]).drop("event_day")
+def merged_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file merged so far, with the name and number of its merge."""
+    return _read(spark, f"{root.rstrip('/')}/merged_files", LEDGER_SCHEMA)
 
 
-def merged_files(spark: SparkSession, root: str) -> DataFrame:
-    path = _paths(root)["ledger"]
-    if not filesystem.exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+def read_stats(spark: SparkSession, root: str, key: str = "placement_id") -> DataFrame:
+    """The stored hourly statistics."""
+    return stats_store.read_stats(spark, root, key)
 
 
 def merge_files(spark: SparkSession, events: DataFrame, root: str, merge_id: str, key: str = "placement_id") -> None:
     """Merge the rows of a group of files into the stored table.
 
-    A merge that was stopped is run again under its name. Once it has finished,
-    its name is taken: merging other files under it raises ``ValueError``.
+    A merge that was stopped is run again under its name, before others. Once
+    it has finished, its name is taken: merging other files under it raises
+    ``ValueError``.
     """
-    paths = _paths(root)
+    root = root.rstrip("/")
     done = merged_files(spark, root)
-    if not done.where(F.col("merge_id") == merge_id).isEmpty():
+    finished = dict(done.select("merge_id", "number").distinct().collect())
+    if merge_id in finished:
         if events.join(done, "source_file", "left_anti").isEmpty():
             return
         raise ValueError(f"merge {merge_id!r} has finished; merge further files under another name")
-    new_rows = (
-        events.select(*EVENT_SCHEMA.fieldNames(), "source_file")
-        .join(done.select("source_file"), "source_file", "left_anti")
-        .withColumn("event_day", F.coalesce(utc_date_label(day_start("timestamp")), F.lit(NO_DAY)))
-        .withColumn("merge_id", F.lit(merge_id))
-        .checkpoint()
-    )
-    overwrite_partitions(new_rows, paths["loaded"], ["event_day", "merge_id"])
-    # The days a merge touches are a short list of partition values (bounded
-    # by the calendar, not the data); filtering on them prunes the scan to
-    # those day partitions.
-    touched = [r[0] for r in new_rows.select("event_day").distinct().collect()]
-    loaded = spark.read.schema(LOADED_SCHEMA).parquet(paths["loaded"]).where(F.col("event_day").isin(*touched))
-    recomputed = stats.hourly_stats(loaded, key).withColumn(
-        "event_day", F.coalesce(F.substring("start_time_utc", 1, 10), F.lit(NO_DAY))
-    )
-    overwrite_partitions(recomputed, paths["stats"], ["event_day"])
-    new_rows.select("source_file", "merge_id").distinct().write.mode("append").parquet(paths["ledger"])
+    started = {r.merge_id: r.number for r in _read(spark, f"{root}/started_merges", STARTED_SCHEMA).collect()}
+    number = started.get(merge_id, len(started))
+    if merge_id not in started:
+        spark.createDataFrame([(merge_id, number)], STARTED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/started_merges")
+    new_rows = events.join(done.select("source_file"), "source_file", "left_anti")
+    stats_store.merge_events(spark, new_rows, root, number, key, merges=set(finished.values()))
+    names = new_rows.select("source_file", F.lit(merge_id).alias("merge_id"), F.lit(number).cast("bigint").alias("number"))
+    names.distinct().write.mode("append").parquet(f"{root}/merged_files")
 
 
 def build_and_merge(
@@ -96,16 +71,21 @@ def build_and_merge(
 ) -> DataFrame:
     """Build the table from files that landed before ``cutoff``, then merge
     the later files in arrival order, one merge per ``merge_seconds`` of
-    arrival time, and return the stored table."""
+    arrival time, and return the stored table.
+
+    One pass over the events sorts them by arrival window, with the columns the
+    statistics need; each merge then reads its own window only. Files that the
+    listing doesn't hold come last.
+    """
     arrival = listing.select(F.col("path").alias("source_file"), epoch_seconds("modified_at").alias("_landed"))
-    tagged = events.join(arrival, "source_file", "left")
-    cut_s = epoch_of(cutoff)
-    merge_files(spark, tagged.where(F.col("_landed") < F.lit(cut_s)), root, "initial", key)
-    later = tagged.where(F.col("_landed").isNull() | (F.col("_landed") >= F.lit(cut_s))).withColumn(
-        "_group", F.coalesce(F.floor((F.col("_landed") - F.lit(cut_s)) / merge_seconds), F.lit(-1)).cast("bigint")
-    )
-    # One merge per arrival window: a short list of window numbers.
-    groups = sorted(r[0] for r in later.select("_group").distinct().collect())
-    for g in groups:
-        merge_files(spark, later.where(F.col("_group") == g), root, f"window-{g}", key)
-    return read_stats(spark, root)
+    cut_s = F.lit(epoch_of(cutoff))
+    window = F.when(F.col("_landed") < cut_s, -1).otherwise(F.floor((F.col("_landed") - cut_s) / merge_seconds)).cast("bigint")
+    columns = ["timestamp", "event_type", key, "user_id", "source_file"]
+    staged = f"{root.rstrip('/')}/arrivals-{uuid.uuid4().hex}"
+    arrived = events.select(*columns).join(arrival, "source_file", "left").select(*columns, window.alias("window"))
+    overwrite_partitions(arrived, staged, ["window"])
+    names = [path.rsplit("=", 1)[1] for path in filesystem.glob_files(spark, f"{staged}/window=*")]
+    schema = events.select(*columns).schema
+    for name in sorted(names, key=lambda n: (n == stats_store.NO_VALUE, int(n) if n != stats_store.NO_VALUE else 0)):
+        merge_files(spark, spark.read.schema(schema).parquet(f"{staged}/window={name}"), root, f"window {name}", key)
+    return read_stats(spark, root, key)

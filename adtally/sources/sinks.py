@@ -10,7 +10,6 @@ replaces exactly the periods it writes and leaves other periods untouched.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,34 +101,64 @@ def read_exported_csv(spark: SparkSession, paths, schema) -> DataFrame:
     )
 
 
+def _numbered(names: DataFrame, name_col: str) -> DataFrame:
+    """Every name with a number of its own, ``_file_no``, fixed by a checkpoint."""
+    return names.select(name_col).distinct().withColumn("_file_no", F.monotonically_increasing_id()).checkpoint()
+
+
+def _move_into_place(numbered: DataFrame, staging: str, out_root: str) -> None:
+    """Rename the one part file staged for each number to its name below ``out_root``."""
+    spark = numbered.sparkSession
+    # One short row per file, like the renames themselves.
+    names = {number: name for name, number in numbered.collect()}
+    moves: dict[str, str] = {}
+    for part in filesystem.glob_files(spark, f"{staging}/*/_file_no=*/part-*"):
+        name = names[int(part.rsplit("/", 2)[1].split("=", 1)[1])]
+        if name in moves:
+            raise RuntimeError(f"more than one part file written for {name}")
+        moves[name] = part
+    filesystem.move_files(spark, [(part, f"{out_root.rstrip('/')}/{name}") for name, part in sorted(moves.items())])
+    filesystem.remove_tree(spark, staging)
+
+
 def write_named_csv(df: DataFrame, out_root: str, name_col: str, columns: list[str], names: DataFrame | None = None) -> None:
     """Write one CSV file with a header per value of ``name_col``, at
     ``out_root/<value>``; files of other names are left untouched and a file
     of the same name is replaced. Values that only ``names`` holds, in its
     column ``name_col``, get a file with just the header.
 
-    One distributed write stages every file in parallel; each staged part
-    file is then renamed into place. A single file per name means all rows of
-    a name are written by one task: fine for statistics (one row per key), and
-    for an hourly export it bounds a task by the busiest hour.
+    One distributed write stages every file in parallel, under a number, so
+    names can be as long as the file system allows; each staged part file is
+    then renamed into place. A single file per name means all rows of a name are
+    written by one task: fine for statistics (one row per key), and for an
+    hourly export it bounds a task by the busiest hour.
     """
     spark = df.sparkSession
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    written = df.select(name_col)
+    numbered = _numbered(written if names is None else written.union(names.select(name_col)), name_col)
     # An explicit partition count keeps adaptive execution from folding all
     # files into a few tasks; each name still lands in exactly one task.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = df.select(*columns, name_col).repartition(n, name_col).write.mode("overwrite").partitionBy(name_col)
+    rows = df.select(*columns, name_col).join(numbered, name_col).select(*columns, "_file_no")
+    w = rows.repartition(n, "_file_no").write.mode("overwrite").partitionBy("_file_no")
     for k, v in CSV_WRITE_OPTIONS.items():
         w = w.option(k, v)
     w.csv(f"{staging}/rows")
     if names is not None:
-        empty = names.select(name_col).distinct().join(df.select(name_col).distinct(), name_col, "left_anti")
-        empty.select(F.lit(",".join(columns)).alias("value"), name_col).write.partitionBy(name_col).text(f"{staging}/headers")
-    moves: dict[str, str] = {}
-    for part in filesystem.glob_files(spark, f"{staging}/*/{name_col}=*/part-*"):
-        value = unquote(part.rsplit("/", 2)[1].split("=", 1)[1])
-        if value in moves:
-            raise RuntimeError(f"more than one part file written for {value}")
-        moves[value] = part
-    filesystem.move_files(spark, [(src, f"{out_root.rstrip('/')}/{value}") for value, src in sorted(moves.items())])
-    filesystem.remove_tree(spark, staging)
+        empty = numbered.join(written.distinct(), name_col, "left_anti")
+        empty.select(F.lit(",".join(columns)).alias("value"), "_file_no").write.partitionBy("_file_no").text(f"{staging}/headers")
+    _move_into_place(numbered, staging, out_root)
+
+
+def write_named_lines(lines: DataFrame, out_root: str, name_col: str, order_col: str, line_col: str) -> None:
+    """Write one text file per value of ``name_col``, at ``out_root/<value>``,
+    with its ``line_col`` in the order of ``order_col``. Like ``write_named_csv``
+    it replaces files of the same names only."""
+    staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    numbered = _numbered(lines, name_col)
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = lines.select(name_col, order_col, F.col(line_col).alias("value")).join(numbered, name_col)
+    ordered = placed.repartition(n, "_file_no").sortWithinPartitions("_file_no", order_col)
+    ordered.select("value", "_file_no").write.partitionBy("_file_no").text(f"{staging}/lines")
+    _move_into_place(numbered, staging, out_root)

@@ -66,3 +66,10 @@ def kafka_messages(kafka_df: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("payload"),
         F.col("topic"),
     )
+
+
+def files_read(events: DataFrame) -> DataFrame:
+    """``source_file`` of every file that ``read_event_csv`` found when it was
+    called, also of those without a single event."""
+    paths = [(path,) for path in events.inputFiles()]
+    return events.sparkSession.createDataFrame(paths, "source_file string")

@@ -51,21 +51,26 @@ def _latest_snapshot(spark: SparkSession, log_dir: str) -> tuple[str, int] | Non
     return f"{log_dir}_snapshots/upto={upto}", upto
 
 
-def latest_rows(spark: SparkSession, log_dir: str, keys: list[str], empty_schema: str | None = None) -> DataFrame:
+def latest_rows(
+    spark: SparkSession, log_dir: str, keys: list[str], empty_schema: str | None = None, upto: int | None = None
+) -> DataFrame:
     """Current value of every key of a change log: its newest row.
 
     Reads the newest snapshot (see ``compact``) and only the micro-batch
     folders written after it, which the filter on ``batch_id`` prunes. A log
     no micro-batch has written to yet is an empty table of ``empty_schema``.
+    With ``upto``, micro-batches after that one don't count.
     """
     if empty_schema is not None and not filesystem.exists(spark, log_dir):
         return spark.createDataFrame([], empty_schema)
     log = spark.read.parquet(log_dir)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
     snapshot = _latest_snapshot(spark, log_dir)
     if snapshot is not None:
-        path, upto = snapshot
-        log = log.where(F.col("batch_id") > upto).unionByName(
-            spark.read.parquet(path).withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+        path, covered = snapshot
+        log = log.where(F.col("batch_id") > covered).unionByName(
+            spark.read.parquet(path).withColumn("batch_id", F.lit(covered).cast(log.schema["batch_id"].dataType))
         )
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
@@ -73,16 +78,20 @@ def latest_rows(spark: SparkSession, log_dir: str, keys: list[str], empty_schema
 
 
 def compact(spark: SparkSession, log_dir: str, keys: list[str]) -> int | None:
-    """Write the current table of a change log as a snapshot, up to the last
-    micro-batch written, so later reads skip the folders before it. Returns
-    the micro-batch id covered, or None for an empty log. Nothing is deleted;
-    old micro-batch folders can be expired by the storage's own retention."""
-    ids = [r[0] for r in spark.read.parquet(log_dir).select(F.max("batch_id")).collect()]
-    if not ids or ids[0] is None:
+    """Write the current table of a change log as a snapshot, so later reads
+    skip the folders before it. Returns the micro-batch id covered, or None
+    where there is nothing to cover yet.
+
+    The newest micro-batch is left out: after a stop Spark may write it again,
+    with other rows. All before it are committed, since micro-batches run one
+    after the other. Nothing is deleted; old micro-batch folders can be expired
+    by the storage's own retention."""
+    newest = spark.read.parquet(log_dir).agg(F.max("batch_id")).first()[0]
+    snapshot = _latest_snapshot(spark, log_dir)
+    if newest is None or newest <= (0 if snapshot is None else snapshot[1] + 1):
         return None
-    upto = int(ids[0])
-    current = latest_rows(spark, log_dir, keys)
-    current.write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={upto}")
+    upto = int(newest) - 1
+    latest_rows(spark, log_dir, keys, upto=upto).write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={upto}")
     return upto
 
 
