@@ -28,6 +28,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case A to Z only; letters of other alphabets stay as they are."""
+    return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def strip_cr(line: Column | str) -> Column:
     """Drop one trailing carriage return."""
     return F.regexp_replace(_col(line), r"\r\z", "")

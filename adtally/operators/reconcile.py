@@ -3,7 +3,8 @@
 The batch layer recomputes finished hours from the delivered files; the
 streaming layer covers hours the batch has not finished. Both produce the
 same columns, keyed by (key, start_time_utc). Hour labels sort as text in
-time order, so the cut-off is a string comparison.
+time order, so the cut-off is a string comparison. Where the hours are finished
+one by one, the run log tells which.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.timecols import DAY, HOUR, hour_start
+from adtally.schema import HOURLY, SUCCESS
+
 
 def serve_lambda(batch_stats: DataFrame, stream_stats: DataFrame, cutoff: str) -> DataFrame:
     """Batch rows before ``cutoff``, stream rows from it on, tagged by source.
@@ -24,6 +28,52 @@ def serve_lambda(batch_stats: DataFrame, stream_stats: DataFrame, cutoff: str) -
     return b.unionByName(s)
 
 
+def finished_hours(records: DataFrame, key: str) -> DataFrame:
+    """``hour`` (epoch seconds) and ``start_time_utc`` of every hour whose batch reports by ``key`` are finished.
+
+    An hour is finished once a report of it succeeded and none of its files is
+    left with another outcome: per file, all records with the latest log time
+    must be successes. Records that don't name their file only count as a success.
+    """
+    hourly = records.where(
+        (F.col("batch_type") == HOURLY)
+        & (F.col("grouping_id") == key)
+        & F.col("batch_timestamp").rlike(r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):00:00\z")
+    )
+    success = F.col("status") == SUCCESS
+    # The latest outcome of a file: of equal log times, one that isn't a success counts.
+    latest = F.max(F.struct("log_timestamp", (~success).alias("failed")))["failed"]
+    per_file = hourly.groupBy("batch_timestamp", "input_path").agg(latest.alias("failed"), F.max(success).alias("succeeded"))
+    open_file = F.col("input_path").isNotNull() & F.col("failed")
+    per_hour = per_file.groupBy("batch_timestamp").agg(F.max("succeeded").alias("succeeded"), F.max(open_file).alias("open"))
+    day = F.unix_date(F.substring("batch_timestamp", 1, 10).try_cast("date")).cast("bigint")
+    hour = day * DAY + F.substring("batch_timestamp", 12, 2).cast("bigint") * HOUR
+    done = per_hour.where(F.col("succeeded") & ~F.col("open")).select(hour.alias("hour"), F.col("batch_timestamp").alias("start_time_utc"))
+    return done.where("hour IS NOT NULL")
+
+
+def events_of_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
+    """Events of the hours in ``hours`` (``hour``, epoch seconds).
+
+    The first and last hour bound the scan, so files and row groups outside them
+    are skipped. There is one short row per hour, so the hours fit every task.
+    """
+    first, last = hours.agg(F.min("hour"), F.max("hour")).first()
+    if first is None:
+        return events.limit(0)
+    within = events.where((F.col("timestamp") >= first) & (F.col("timestamp") < last + HOUR))
+    return within.join(hours.select("hour"), hour_start("timestamp") == F.col("hour"), "left_semi")
+
+
+def serve_finished(batch_stats: DataFrame, stream_stats: DataFrame, hours: DataFrame) -> DataFrame:
+    """Batch rows of the finished ``hours``, stream rows of all others, tagged by source.
+
+    ``batch_stats`` holds finished hours only (see ``events_of_hours``).
+    """
+    stream = stream_stats.join(hours.select("start_time_utc"), "start_time_utc", "left_anti").select(*batch_stats.columns)
+    return batch_stats.withColumn("source", F.lit("batch")).unionByName(stream.withColumn("source", F.lit("stream")))
+
+
 def stats_diff(batch_stats: DataFrame, stream_stats: DataFrame, key: str) -> DataFrame:
     """Every (key, hour) present on either side where a side is missing or a
     figure differs (NULL equal to NULL); a missing side shows NULL figures."""
@@ -72,6 +122,20 @@ UNION ALL
 SELECT *, 'stream' AS source FROM stream_hourly WHERE start_time_utc >= '{cutoff}'
 """
 
+# ``{key}`` is the grouping field whose reports the run log tells to be finished.
+FINISHED_HOURS_SQL = """
+WITH logged AS (
+  SELECT *, MAX(log_timestamp) OVER (PARTITION BY batch_timestamp, input_path) AS last_time FROM run_log
+  WHERE batch_type = 'hourly' AND grouping_id = '{key}'),
+finished AS (
+  SELECT batch_timestamp FROM logged GROUP BY batch_timestamp
+  HAVING BOOL_OR(status = 'SUCCESS')
+     AND NOT BOOL_OR(input_path IS NOT NULL AND log_timestamp = last_time AND status != 'SUCCESS'))
+SELECT *, 'batch' AS source FROM batch_hourly WHERE start_time_utc IN (SELECT batch_timestamp FROM finished)
+UNION ALL
+SELECT *, 'stream' AS source FROM stream_hourly WHERE start_time_utc NOT IN (SELECT batch_timestamp FROM finished)
+"""
+
 DIFF_SQL = """
 SELECT COALESCE(b.placement_id, s.placement_id) AS placement_id,
        COALESCE(b.start_time_utc, s.start_time_utc) AS start_time_utc,

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from adtally.operators import messages as msg
 from adtally.operators import stats
-from adtally.operators.reconcile import serve_lambda, stats_diff
+from adtally.operators.delivery import epoch_of
+from adtally.operators.reconcile import events_of_hours, finished_hours, serve_finished, serve_lambda, stats_diff
 from adtally.plans.workspace import run_dir
+from adtally.sources.sinks import write_table
 from adtally.sources.tables import read_table, read_table_stream
 from adtally.streaming import feed_health, feed_stats, stats_table
 from adtally.streaming.keyed_log import await_all
@@ -114,6 +116,16 @@ def stream_batch_diff_by_placement(spark: SparkSession, folder: str) -> DataFram
 
 def lambda_hourly_stats_by_placement(spark: SparkSession, folder: str, cutoff: str = "2024-03-11T00:00:00") -> DataFrame:
     """Batch figures before the cut-off hour, streaming figures from it on."""
-    batch = stats.hourly_stats(read_table(spark, folder, "ad_events").where(F.col("timestamp").isNotNull()), "placement_id")
+    events = read_table(spark, folder, "ad_events").where(F.col("timestamp") < epoch_of(cutoff))
     stream = streaming_hourly_stats_by_placement(spark, folder)
-    return serve_lambda(batch, stream, cutoff)
+    return serve_lambda(stats.hourly_stats(events, "placement_id"), stream, cutoff)
+
+
+def lambda_stats_by_finished_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch figures for every hour that the run log shows finished, streaming
+    figures for all others; the finished hours are kept in a table."""
+    path = run_dir(spark, "finished_hours")
+    write_table(finished_hours(read_table(spark, folder, "run_log"), "placement_id"), path)
+    hours = spark.read.parquet(path)
+    batch = stats.hourly_stats(events_of_hours(read_table(spark, folder, "ad_events"), hours), "placement_id")
+    return serve_finished(batch, streaming_hourly_stats_by_placement(spark, folder), hours)

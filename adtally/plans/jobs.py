@@ -18,8 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.batchnames import batch_hour, folder_of, has_batch_shape, is_real_day, last_segment
-from adtally.functions.timecols import hour_end_label, hour_start_label
+from adtally.functions.batchnames import folder_of, has_batch_shape, is_real_day, last_segment
 from adtally.operators import audit, delivery, late_reports
 from adtally.operators.stats import clicks, distinct_users, views
 from adtally.schema import (
@@ -58,7 +57,7 @@ def day_to_report(run_time: str, choice: str = "yesterday") -> str:
     return (run_day + timedelta(days=DAY_CHOICES[choice])).isoformat()
 
 
-def _hour_in_name(file: Column | str) -> Column:
+def hour_in_name(file: Column | str) -> Column:
     """``yyyy-MM-ddTHH`` from the path of a valid hourly batch."""
     name = last_segment(file)
     return F.concat(F.substring(name, 1, 10), F.lit("T"), F.substring(name, 12, 2))
@@ -101,7 +100,7 @@ def hourly_stats_path(key: str, file: str = "source_file", root: str = "") -> Co
 
     ``root`` is the folder that the feeds lie in (see ``delivery_root``).
     """
-    return _stats_path("hourly", key, folder_of(file), F.concat(_hour_in_name(file), F.lit("-00-00")), root)
+    return _stats_path("hourly", key, folder_of(file), F.concat(hour_in_name(file), F.lit("-00-00")), root)
 
 
 def hourly_report(events: DataFrame, key: str) -> DataFrame:
@@ -111,12 +110,13 @@ def hourly_report(events: DataFrame, key: str) -> DataFrame:
     agg = events.groupBy("source_file", key).agg(
         views().alias("views"), clicks().alias("clicks"), distinct_users().alias("distinct_users")
     )
-    h = batch_hour(last_segment("source_file"))
-    return agg.where(h.isNotNull()).select(
+    # The labels are the name's own text, so nothing is computed from it but its validity.
+    name, hour = last_segment("source_file"), hour_in_name("source_file")
+    return agg.where(has_batch_shape(name) & is_real_day(F.substring(name, 1, 10))).select(
         "source_file",
         key,
-        hour_start_label(h).alias("start_time_utc"),
-        hour_end_label(h).alias("end_time_utc"),
+        F.concat(hour, F.lit(":00:00")).alias("start_time_utc"),
+        F.concat(hour, F.lit(":59:59")).alias("end_time_utc"),
         "views",
         "clicks",
         "distinct_users",
@@ -152,7 +152,8 @@ def daily_report(events: DataFrame, key: str) -> DataFrame:
     return agg.where(F.col("_named") & is_real_day("date")).drop("_named")
 
 
-def _records(df: DataFrame, status, message, run_time, batch_type, key, batch_ts, input_path) -> DataFrame:
+def audit_records(df: DataFrame, status, message, run_time, batch_type, key, batch_ts, input_path) -> DataFrame:
+    """One audit record per row; values are constants or columns of ``df``."""
     values = [status, message, run_time, batch_type, key, batch_ts, input_path]
     return df.select(
         *[(v if isinstance(v, Column) else F.lit(v)).cast("string").alias(name) for v, name in zip(values, AUDIT_COLUMNS)]
@@ -164,7 +165,7 @@ def log_missing_batches(missing: DataFrame, keys: tuple[str, ...], run_time: str
     per_key = missing.withColumn("_key", F.explode(F.array(*[F.lit(k) for k in keys])))
     message = F.concat(F.lit("Batch file "), F.col("expected_path"), F.lit(" not found"))
     write_audit(
-        _records(per_key, ERROR, message, run_time, HOURLY, F.col("_key"), F.col("batch_timestamp"), F.col("expected_path")),
+        audit_records(per_key, ERROR, message, run_time, HOURLY, F.col("_key"), F.col("batch_timestamp"), F.col("expected_path")),
         audit_path,
     )
 
@@ -174,7 +175,7 @@ def log_incomplete_days(days: DataFrame, run_time: str, audit_path: str) -> None
     short = days.where(F.col("batch_files_found") != 24)
     message = F.concat(F.col("batch_files_found"), F.lit("/24 batch files found"))
     batch_ts = F.concat(F.col("date"), F.lit("T00:00:00"))
-    write_audit(_records(short, WARNING, message, run_time, DAILY, None, batch_ts, F.col("input_folder")), audit_path)
+    write_audit(audit_records(short, WARNING, message, run_time, DAILY, None, batch_ts, F.col("input_folder")), audit_path)
 
 
 def run_hourly_job(
@@ -216,8 +217,8 @@ def run_hourly_job(
     if runs is not None:
         delivered = delivered.join(runs, "source_file", "left_semi")
         events = events.join(runs, "source_file", "left_semi")
-    label = F.concat(_hour_in_name("source_file"), F.lit("-00-00"))
-    batch_ts = F.concat(_hour_in_name("source_file"), F.lit(":00:00"))
+    label = F.concat(hour_in_name("source_file"), F.lit("-00-00"))
+    batch_ts = F.concat(hour_in_name("source_file"), F.lit(":00:00"))
     try:
         report = hourly_report(events, key).checkpoint()
         finished = report.select("source_file").distinct()
@@ -232,7 +233,7 @@ def run_hourly_job(
     except Exception:
         message = F.concat(F.lit("Hourly report for "), label, F.lit(": failed with traceback:\n" + traceback.format_exc()))
         write_audit(
-            _records(delivered, ERROR, message, run_time, HOURLY, key, batch_ts, F.col("source_file")),
+            audit_records(delivered, ERROR, message, run_time, HOURLY, key, batch_ts, F.col("source_file")),
             audit_path,
         )
         raise
@@ -240,7 +241,7 @@ def run_hourly_job(
     if unread is not None:
         outcomes.append((unread, ERROR, ": failed, the file was not read"))
     records = [
-        _records(files, status, F.concat(F.lit("Hourly report for "), label, F.lit(outcome)), run_time, HOURLY, key, batch_ts, F.col("source_file"))
+        audit_records(files, status, F.concat(F.lit("Hourly report for "), label, F.lit(outcome)), run_time, HOURLY, key, batch_ts, F.col("source_file"))
         for files, status, outcome in outcomes
     ]
     write_audit(reduce(DataFrame.unionByName, records), audit_path)
@@ -295,7 +296,7 @@ def run_daily_job(
     def record(df: DataFrame, status: str, outcome: str) -> DataFrame:
         message = F.concat(F.lit("Daily report for "), F.col("date"), F.lit(outcome))
         batch_ts = F.concat(F.col("date"), F.lit("T00:00:00"))
-        return _records(df, status, message, run_time, DAILY, key, batch_ts, F.col("input_folder"))
+        return audit_records(df, status, message, run_time, DAILY, key, batch_ts, F.col("input_folder"))
 
     try:
         report = daily_report(events, key).checkpoint()

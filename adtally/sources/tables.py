@@ -7,6 +7,9 @@ by position, so an unreadable value becomes NULL while its row stays.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,8 @@ def read_event_csv(spark: SparkSession, paths: str | list[str], csv_only: bool =
     checked against it. Folders are read with their subfolders (one per
     feed). With ``csv_only`` only ``*.csv`` names are read, so notes and
     markers in a delivery folder are not taken for events. The
-    ``source_file`` column tells which file a row came from.
+    ``source_file`` column tells which file a row came from, spelled as in a
+    listing of the delivery folder.
     """
     reader = (
         spark.read.schema(EVENT_SCHEMA)
@@ -39,8 +43,10 @@ def read_event_csv(spark: SparkSession, paths: str | list[str], csv_only: bool =
     )
     if csv_only:
         reader = reader.option("pathGlobFilter", "*.csv")
-    df = reader.csv(paths)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    path = F.col("_metadata.file_path")
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    plain = F.when(F.instr(path, "%") > 0, F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+    return reader.csv(paths).withColumn("source_file", plain)
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -71,5 +77,5 @@ def kafka_messages(kafka_df: DataFrame) -> DataFrame:
 def files_read(events: DataFrame) -> DataFrame:
     """``source_file`` of every file that ``read_event_csv`` found when it was
     called, also of those without a single event."""
-    paths = [(path,) for path in events.inputFiles()]
+    paths = [(unquote(re.sub("^([^:/]+):///", r"\1:/", uri)),) for uri in events.inputFiles()]
     return events.sparkSession.createDataFrame(paths, "source_file string")
