@@ -107,9 +107,12 @@ def assign_shards(docs: DataFrame, old_shard: str, shards: int) -> DataFrame:
     counts = moved(small).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("_old", F.desc("_class"), "_part").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select(*key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first"))
+    # One map per block, so that rows find their number where they already are.
+    block = ["_old", "_class", "_part"]
+    first = first.groupBy(*block).agg(F.map_from_entries(F.collect_list(F.struct("shard", "_first"))).alias("_first"))
     number = F.row_number().over(Window.partitionBy("_old", "_class", "_part", "shard").orderBy("_at"))
-    slotted = moved(docs).drop("slot").withColumn("_number", number).join(first, key)
-    return slotted.withColumn("slot", F.col("_first") + F.col("_number") - 1).drop("_first", "_number", "_class", "_part", "_at", "_old")
+    slotted = moved(docs).drop("slot").withColumn("_number", number).join(first, block)
+    return slotted.withColumn("slot", F.element_at("_first", F.col("shard")) + F.col("_number") - 1).drop("_first", "_number", "_class", "_part", "_at", "_old")
 
 
 def rewrite_shards(assigned: DataFrame, path: str, old_shard: str | None = None) -> DataFrame:

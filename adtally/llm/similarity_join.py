@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.components import connected_components
-from adtally.llm.tables import keyed_rows, stored
+from adtally.llm.tables import keyed_rows, most_frequent, stored
 from adtally.sources.tables import read_table
 
 #: Most sets compared with each other in one task.
@@ -109,8 +109,10 @@ def most_common(counted: DataFrame, most: int = 500_000) -> tuple[np.ndarray, np
 
     Any order gives the same links, so leaving some out costs time only.
     """
-    rows = counted.orderBy(F.desc("n"), "ngram").limit(most).toPandas().sort_values("ngram")
-    return rows["ngram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    rows = most_frequent(counted, most).select("ngram", "n").toArrow()
+    ngrams, n = rows["ngram"].to_numpy(), rows["n"].to_numpy()
+    order = np.argsort(ngrams)
+    return ngrams[order].astype(np.int64), n[order].astype(np.int64)
 
 
 def prefix_entries(docs: DataFrame, counted: DataFrame, size: int, percent: int) -> DataFrame:
@@ -279,6 +281,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, blo
     task at a time.
     """
     described, counted = describe_sets(docs, size)
+    counted = stored(counted, "common_ngrams")
     met = stored(meeting_blocks(prefix_entries(docs, counted, size, percent), percent, block), "meeting_blocks")
     wide = met.where("wide_ngram IS NOT NULL").select(F.col("wide_ngram").alias("ngram"), F.explode("members").alias("set_id")).distinct()
     blocks = met.select(F.xxhash64("members").alias("block"), "members").dropDuplicates(["block"])

@@ -36,3 +36,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Every row as ``doc`` with a stored key of its own, ``row``: ids can be missing or repeated."""
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "keyed_rows")
+
+
+def most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """Rows of the largest counts ``n``, ``most`` at the most.
+
+    A histogram of the counts, with eight steps to every doubling, tells where to
+    cut, so nothing is sorted and no task sends more rows than are kept.
+    """
+    step = F.floor(8 * F.log2("n"))
+    sizes = sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True)
+    total, least = 0, None
+    for at, size in sizes:
+        total += size
+        if total > most:
+            break
+        least = at
+    return counted.where(step >= least) if least is not None else counted.limit(0)

@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.tables import id_remainder, stored
+from adtally.llm.tables import id_remainder, most_frequent, stored
 from adtally.sources.tables import read_table
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -142,11 +142,11 @@ def learn_models(docs: DataFrame, labels: DataFrame, common: int = COMMON_WORDS)
     told = (F.col("toxic") > DISCOUNT) | (F.col("ordinary") > word.ordinary)
     words = words.join(starts, "start").withColumn("ratio", F.when(told, ratio).otherwise(F.col("start_ratio")))
     words = stored(words.select("part", beyond_margin.alias("evidence"), both.alias("n")), "word_evidence")
-    most = words.orderBy(F.desc("n"), "part").limit(common).select("part", "evidence").toPandas()
+    most = most_frequent(words, common).select("part", "evidence").toArrow()
     return ClassModels(
         words.select("part", "evidence"),
         stored(begins.select("part", beyond_margin.alias("evidence")), "beginning_evidence"),
-        dict(most.itertuples(index=False, name=None)),
+        dict(zip(most["part"].to_pylist(), most["evidence"].to_pylist())),
     )
 
 
@@ -175,6 +175,7 @@ def measure_texts(docs: DataFrame, models: ClassModels) -> DataFrame:
 
     parts = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInPandas(split, "text_id long, part string, n long, total double, n_words long")
     parts = stored(parts, "text_words")
+    common.destroy()
     others = parts.where("part IS NOT NULL").select("text_id", "part", "n", F.substring("part", 1, BEGINNING).alias("start"))
     others = others.join(models.words, "part", "left")
     begins = models.beginnings.select(F.col("part").alias("start"), F.col("evidence").alias("of_start")).where("of_start != 0")
