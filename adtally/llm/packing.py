@@ -101,8 +101,8 @@ def cut(n_tokens: int, size: int) -> list[tuple[int, int]]:
     return pieces + [(start, size) for start in range(rest, n_tokens, size)]
 
 
-def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], size: int) -> DataFrame:
-    """The pieces of every document, numbered by length within each task (``task``, ``nth``)."""
+def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], size: int, keep_ids: bool = False) -> DataFrame:
+    """The pieces of every document, numbered by length within each task (``task``, ``nth``), if wanted with their token ``ids``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,12 +114,13 @@ def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], size: int) -> Da
                     tokens.remember(batch["text"][number : number + 1000])
                 ids = tokens.of(text)
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, size)):
-                    rows.append((doc, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), task, seen[length]))
+                    own = ids[4 * start : 4 * (start + length)]
+                    rows.append((doc, piece, start, length, zlib.crc32(own), task, seen[length], *[np.frombuffer(own, "<i4")] * keep_ids))
                     seen[length] += 1
-            columns = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
+            columns = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", *["ids"] * keep_ids]
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long" + ", ids array<int>" * keep_ids
     return docs.select("doc_id", "text").mapInPandas(pieces, schema)
 
 
@@ -193,7 +194,8 @@ def plan_sequences(counts: dict[int, int], size: int) -> pd.DataFrame:
 
 
 def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to every piece."""
+    """Add ``sequence_id`` and ``offset`` to every piece; token ``ids`` stay where there are any."""
+    ids = [c for c in pieces.columns if c == "ids"]
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     earlier = by_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
@@ -213,15 +215,20 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
             yield batch.drop(columns="nth").astype({"doc_id": "Int64"})
 
     numbered = pieces.join(earlier, ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("nth") + F.col("earlier")).alias("nth")
+        "doc_id", "piece", "start", "length", "ids_crc32", *ids, (F.col("nth") + F.col("earlier")).alias("nth")
     )
-    return numbered.mapInPandas(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return numbered.mapInPandas(place, schema + "".join(f", {c} array<int>" for c in ids))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 2048) -> DataFrame:
-    """Pieces of all documents with their places in sequences of at most ``size`` tokens."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 2048, keep_ids: bool = False) -> DataFrame:
+    """Pieces of all documents with their places in sequences of at most ``size`` tokens.
+
+    With ``keep_ids`` each piece carries its token ``ids``, so a trainer can put
+    the sequences together from the result alone.
+    """
     vocabulary = read_vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return place_pieces(stored(token_pieces(docs, vocabulary, size), "token_pieces"), size)
+    return place_pieces(stored(token_pieces(docs, vocabulary, size, keep_ids), "token_pieces"), size)
 
 
 def token_sequences(docs: DataFrame, packed: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
