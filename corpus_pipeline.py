@@ -35,8 +35,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in sequences of at most 2,048 tokens."""
-    return packing.pack_documents(docs)
+    """Place every document, as token ids, in sequences of at most 2,048 tokens."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the packed pieces."""
+    """Apply all stages to ``documents`` and return the packed pieces with their token ids."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"corpus_{name}")
