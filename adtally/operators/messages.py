@@ -88,6 +88,15 @@ def distinct_deliveries(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "msg_key", "payload").dropDuplicates(["partition", "msg_key", "payload"])
 
 
+def delivery_digests(messages: DataFrame) -> DataFrame:
+    """``partition`` and ``digest`` of each message, equal only for equal keys and payloads.
+
+    Counting redeliveries keeps every one seen, so it keeps 32 bytes in place of the payload.
+    """
+    both = F.to_json(F.struct("msg_key", "payload"))
+    return messages.select("partition", F.unhex(F.sha2(both, 256)).alias("digest")).dropDuplicates(["partition", "digest"])
+
+
 def events_delivered_once(messages: DataFrame) -> DataFrame:
     """Events usable for statistics, each redelivered message counted once."""
     once = distinct_deliveries(messages.where(F.col("payload").isNotNull()))

@@ -44,7 +44,7 @@ def start_redelivery_counts(messages: DataFrame, out_dir: str, trigger: dict | N
     """Keep messages and distinct (key, payload) pairs per partition; the
     distinct pairs are the first sightings kept by streaming deduplication."""
     total = messages.groupBy("partition").agg(F.count(F.lit(1)).alias("messages"))
-    distinct = msg.distinct_deliveries(messages).groupBy("partition").agg(F.count(F.lit(1)).alias("distinct_messages"))
+    distinct = msg.delivery_digests(messages).groupBy("partition").agg(F.count(F.lit(1)).alias("distinct_messages"))
     return [
         start_keyed_updates(total, f"{out_dir}/messages", f"{out_dir}/_checkpoints/messages", trigger),
         start_keyed_updates(distinct, f"{out_dir}/distinct", f"{out_dir}/_checkpoints/distinct", trigger),
