@@ -10,7 +10,8 @@ if enough word sequences of both its question and its answer occur near the
 passage.
 
 The index is held in memory by every task, so it is built for at most
-``max_items`` items at a time; a larger benchmark is searched part by part.
+``max_items`` items at a time; a larger benchmark is searched part by part, with
+the word statistics of all items.
 
 Defined cases: items and documents with NULL, empty or word-less text match
 nothing. An item without an answer is judged by its question alone. Repeated items
@@ -25,6 +26,7 @@ import string
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -80,20 +82,41 @@ def even_runs(words: list[str]) -> list[list[str]]:
     return [words[len(words) * k // n : len(words) * (k + 1) // n] for k in range(n)]
 
 
+@dataclass
+class EntryStatistics:
+    """How many entries all items have, how many words these hold, and how many hold each word."""
+
+    entries: int = 0
+    words: int = 0
+    holds: Counter = field(default_factory=Counter)
+
+    def add(self, items: list[tuple[int, str, str]]) -> None:
+        for _, question, answer in items:
+            for run in even_runs(plain_words(question) + plain_words(answer)):
+                self.entries += 1
+                self.words += len(run)
+                self.holds.update(set(run))
+
+
 class BenchmarkIndex:
-    """Inverted index whose entries are runs of an item's words; scores are shares of an entry's own score."""
+    """Inverted index whose entries are runs of an item's words; scores are shares of an entry's own score.
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float):
+    ``known`` are the statistics of all items, where ``items`` are a part of them.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str]], threshold: float, known: EntryStatistics | None = None):
         self.threshold = threshold
+        if known is None:
+            known = EntryStatistics()
+            known.add(items)
         self.items = [(i, plain_words(q), plain_words(a)) for i, q, a in items]
         entries = [(k, run) for k, (_, q, a) in enumerate(self.items) for run in even_runs(q + a)]
         self.entry_item = [k for k, _ in entries]
-        holds = Counter(t for _, words in entries for t in set(words))
-        mean = sum(len(w) for _, w in entries) / max(len(entries), 1)
+        holds, mean = known.holds, known.words / max(known.entries, 1)
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for e, (_, words) in enumerate(entries):
             worth = {
-                t: math.log(1 + (len(entries) - holds[t] + 0.5) / (holds[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
+                t: math.log(1 + (known.entries - holds[t] + 0.5) / (holds[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
                 for t, n in Counter(words).items()
             }
             own = sum(worth.values())
@@ -236,9 +259,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     parts = -(-items.count() // max_items)
     results = spark.createDataFrame([], schema)
+
+    def items_of(part: int) -> list[tuple[int, str, str]]:
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).select("item_id", "question", "answer")
+        return [tuple(r) for r in rows.collect()]
+
+    # Scores depend on all items, so that they are the same in any number of parts.
+    known = EntryStatistics()
+    for part in range(parts):
+        known.add(items_of(part))
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).select("item_id", "question", "answer").collect()
-        shared = spark.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in rows], threshold))
+        shared = spark.sparkContext.broadcast(BenchmarkIndex(items_of(part), threshold, known))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             index = shared.value

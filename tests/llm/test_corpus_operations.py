@@ -138,6 +138,21 @@ def test_leaks(spark, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_parts_of_the_index(spark):
+    rng = random.Random(8)
+    words = invented(rng, 150).split()
+    texts = [" ".join(rng.choice(words) for _ in range(60)) for _ in range(60)]
+    items = decontamination.split_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    # Copies of the items with every twelfth word changed.
+    copies = [(k, " ".join(w if (k + n) % 12 else "changed" for n, w in enumerate(t.split()))) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    found = [
+        {(r.doc_id, r.item_id, round(r.score, 9)) for r in decontamination.find_leaks(docs, items, least_overlap=0.5, max_items=n).collect()}
+        for n in (20_000, 15)
+    ]
+    assert found[0] == found[1] and len(found[0]) > 30
+
+
 def test_secrets(spark, nothing):
     # Credentials made up for the test.
     rng = random.Random(5)
