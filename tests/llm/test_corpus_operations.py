@@ -268,14 +268,79 @@ def test_toxicity(spark, nothing):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
 
 
-def test_toxicity_counts_rare_words_too(spark):
-    docs, labels = _labelled(spark, ["rotten", "vile", "foul"])
-    scores = []
+def _discounts(counts: list[Counter], discount: float) -> tuple[list[float], float]:
+    """Discounts of ordinary and toxic counts that free the same share, and that share."""
+    share = lambda c, d: sum(min(n, d) for n in c.values()) / c.total()
+    given = share(counts[1], discount)
+    low, high = 0.0, 10_000.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if share(counts[0], middle) < given else (low, middle)
+    return [low, discount], given
+
+
+def _log_likelihoods(rows: list[tuple[str, int]]):
+    """Both class models over plain dictionaries: log-likelihood of ``word`` after ``before`` in class 0 or 1."""
+    counts = [Counter(), Counter()]
+    for text, toxic in rows:
+        line = ["", *text.split(), ""]
+        counts[toxic].update(set(zip(line, line[1:])))
+    both = counts[0] + counts[1]
+    taken, _ = _discounts(counts, toxicity.PAIR_DISCOUNT)
+    follows = [Counter(w for _, w in c) for c in counts]
+    taken_once, given = _discounts(follows, toxicity.WORD_DISCOUNT)
+    every = Counter(w for _, w in both)
+
+    def likelihood(toxic: int, before: str, word: str) -> float:
+        own, shared = follows[toxic], (every[word] + 0.5) / (every.total() + 0.5 * (len(every) + 1))
+        single = max(own[word] - taken_once[toxic], 0) / own.total() + given * shared
+        after = {w: n for (v, w), n in both.items() if v == before}
+        if not after:
+            return np.log(single)
+        in_both = {w: n - 0.75 for w, n in after.items() if counts[0][before, w] and counts[1][before, w]}
+        shared_pair = (in_both.get(word, 0) + (sum(after.values()) - sum(in_both.values())) * single) / sum(after.values())
+        seen = [n for (v, _), n in counts[toxic].items() if v == before]
+        freed = sum(min(n, taken[toxic]) for n in seen) + 1
+        return np.log((max(counts[toxic][before, word] - taken[toxic], 0) + freed * shared_pair) / (sum(seen) + 1))
+
+    return likelihood, every
+
+
+def test_toxicity_evidence_is_the_difference_of_both_log_likelihoods(spark):
+    docs, labels = _labelled(spark, ["rotten", "vile", "foul"], n=80)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    likelihood, words = _log_likelihoods([(texts[k], int(k % 4 == 0)) for k in range(80) if zlib.crc32(str(k).encode()) % 4 < 2])
+    for toxic in (0, 1):  # likelihoods of all words, an unknown one included, add up to 1
+        assert sum(np.exp(likelihood(toxic, "vile", w)) for w in [*words, "unknown"]) == pytest.approx(1)
     for common in (1, 200_000):
         measured, _, _ = toxicity.measure_toxicity(docs, labels, common)
-        scores.append({r.doc_id: (round(r.evidence, 9), r.n_words) for r in measured.collect()})
-    assert scores[0] == scores[1] and len(scores[0]) == 602
-    assert all(scores[0][k][0] > 0 for k in range(0, 600, 4))
+        got = {r.doc_id: r for r in measured.collect()}
+        assert len(got) == 82 and got[80].evidence == got[81].evidence == got[81].n_words == 0
+        for k in range(80):
+            line = ["", *texts[k].split(), ""]
+            ratios = [likelihood(1, v, w) - likelihood(0, v, w) for v, w in zip(line, line[1:])]
+            assert got[k].evidence == pytest.approx(sum(ratios) / len(ratios), abs=1e-9) and got[k].n_words == len(line) - 2
+
+
+def test_toxic_phrase_of_ordinary_words(spark):
+    rng = random.Random(5)
+    common = [invented(rng, 1) for _ in range(40)]
+    phrase, rows, labels = ["go", "back", "home"], [], []
+    for k in range(1200):  # all texts hold the three words, toxic ones in a row
+        words = [rng.choice(common) for _ in range(60)]
+        for _ in range(4):
+            at = rng.randrange(len(words))
+            if k % 4 == 0:
+                words[at:at] = phrase
+            else:
+                for word in phrase:
+                    words.insert(rng.randrange(len(words)), word)
+        rows.append((k, " ".join(words), None, None, None, None, None))
+        labels.append((k, 1, int(k % 4 == 0)))
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, spark.createDataFrame(labels, LABELS)).select("doc_id").collect()}
+    held_out = [k for k in range(1200) if zlib.crc32(str(k).encode()) % 4 == 2]
+    assert sum((k in kept) == (k % 4 != 0) for k in held_out) >= 0.95 * len(held_out)
 
 
 def test_quality_model(spark):
