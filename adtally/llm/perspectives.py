@@ -2,71 +2,65 @@
 
 In each rendering that speaker is the assistant, all others are users with their
 names, and only what the assistant says is marked for training. System messages
-stay what they are for everyone.
+stay what they are for everyone. Every row holds the whole dialogue.
 
-A dialogue comes in parts of ``TURNS`` turns, numbered from 0, so a conversation of
-any length is spread over tasks; most have one part. Parts after the one with the
-first system message begin with a repeat of it, as do turns without a number.
+Where a participant's messages lie follows from running totals over the turns of a
+conversation, so the turns are shuffled once and never repeated per participant
+before they are rendered.
 
 Defined cases: a speaker without a name is called ``unknown``. NULL text renders as
 an empty message. Exact repeats of a turn are rendered once; different messages with
 the same turn number follow each other by speaker and text. Turns without a number
-form a part of their own, numbered NULL. Conversations of system messages alone have
-no participant and no rendering. Extra columns are ignored.
+come last. Turns without a conversation form one of their own, NULL. Conversations of
+system messages alone have no participant and no rendering. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.sources.tables import read_table
 
-TURNS = 64
+ASSISTANT = "<|im_start|>assistant\n"
+USER = "<|im_start|>user name="
+SYSTEM = "<|im_start|>system\n"
+END = "<|im_end|>\n"
+
+
+def _as_other(role: Column, text: Column) -> Column:
+    """A message as everyone but its speaker sees it."""
+    return F.concat(F.when(role == "system", SYSTEM).otherwise(F.concat(F.lit(USER), role, F.lit("\n"))), text, F.lit(END))
 
 
 def render_perspectives(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``speaker``, ``part``, the ``dialogue`` and its ``trained`` spans.
+    """``conv_id``, ``speaker``, the ``dialogue`` and its ``trained`` spans.
 
     Spans (``start``, ``end``) are characters of the dialogue, end exclusive.
     """
-    said = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
-    speakers = said.where("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
-    own = F.col("role") == F.col("speaker")
-    head = F.concat(
-        F.lit("<|im_start|>"),
-        F.when(own, "assistant").when(F.col("role") == "system", "system").otherwise(F.concat(F.lit("user name="), F.col("role"))),
-        F.lit("\n"),
-    )
-    message = F.struct(
-        "turn", "role", "text", F.concat(head, "text", F.lit("<|im_end|>\n")).alias("rendered"), F.length(head).alias("head"), own.alias("own")
-    )
-    # NULL conversations are alike, so the join compares them as equal.
-    matched = said.alias("t").join(speakers.alias("s"), F.col("t.conv_id").eqNullSafe(F.col("s.conv_id")))
-    parts = matched.groupBy("t.conv_id", "speaker", F.floor(F.col("turn") / TURNS).alias("part")).agg(F.sort_array(F.collect_list(message)).alias("m"))
-    # Only conversations of several parts have an opening to repeat, so this table stays small.
-    part_of = lambda turn: F.floor(F.col(turn) / TURNS)
-    first = F.min(F.when((F.col("role") == "system") & F.col("turn").isNotNull(), F.struct("turn", "text"))).alias("first")
-    openings = said.groupBy("conv_id").agg(first, F.max(part_of("turn")).alias("last"), F.max(F.col("turn").isNull()).alias("unnumbered"))
-    openings = openings.where(F.col("first").isNotNull() & (F.col("unnumbered") | (F.col("last") > part_of("first.turn"))))
-    start = "<|im_start|>system\n"
-    rendered = F.concat(F.lit(start), "first.text", F.lit("<|im_end|>\n")).alias("rendered")
-    repeat = F.struct("first.turn", F.lit("system").alias("role"), "first.text", rendered, F.lit(len(start)).alias("head"), F.lit(False).alias("own"))
-    later = F.col("first").isNotNull() & (F.col("part").isNull() | (F.col("part") > part_of("first.turn")))
-    parts = parts.alias("p").join(openings.alias("o"), F.col("p.conv_id").eqNullSafe(F.col("o.conv_id")), "left")
-    parts = parts.select("p.conv_id", "speaker", "part", F.when(later, F.concat(F.array(repeat), "m")).otherwise(F.col("m")).alias("m"))
-    before = lambda k: F.aggregate(F.slice("m", F.lit(1), k), F.lit(0), lambda n, m: n + F.length(m["rendered"]))
-    spans = F.transform(
-        "m", lambda m, k: F.struct(m["own"].alias("own"), (before(k) + m["head"]).alias("start"), (before(k) + m["head"] + F.length(m["text"])).alias("end"))
+    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    said = said.repartition("conv_id").distinct()
+    order = [F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")]
+    all_turns = Window.partitionBy("conv_id").orderBy(*order)
+    own_turns = Window.partitionBy("conv_id", "role").orderBy(*order)
+    earlier = (Window.unboundedPreceding, -1)
+    length = F.length(_as_other(F.col("role"), F.col("text"))).cast("long")
+    # The speaker's own earlier messages have the assistant's heading in place of the name.
+    longer = F.length("role") + len(USER) + 1 - len(ASSISTANT)
+    start = F.coalesce(F.sum(length).over(all_turns.rowsBetween(*earlier)), F.lit(0)) - F.count("role").over(own_turns.rowsBetween(*earlier)) * longer
+    placed = said.select("conv_id", "role", "text", F.row_number().over(all_turns).alias("nth"), (start + len(ASSISTANT)).alias("start"))
+    whole = placed.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("nth", "role", "text", "start"))).alias("messages"),
+        F.collect_set(F.when(F.col("role") != "system", F.col("role"))).alias("speakers"),
     )
-    return parts.select(
+    own = lambda m: m["role"] == F.col("speaker")
+    rendered = lambda m: F.when(own(m), F.concat(F.lit(ASSISTANT), m["text"], F.lit(END))).otherwise(_as_other(m["role"], m["text"]))
+    span = lambda m: F.struct(m["start"].alias("start"), (m["start"] + F.length(m["text"])).alias("end"))
+    return whole.select("conv_id", F.explode("speakers").alias("speaker"), "messages").select(
         "conv_id",
         "speaker",
-        "part",
-        F.array_join(F.transform("m", lambda m: m["rendered"]), "").alias("dialogue"),
-        F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("trained"),
+        F.array_join(F.transform("messages", rendered), "").alias("dialogue"),
+        F.transform(F.filter("messages", own), span).alias("trained"),
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 import random
-import re
 import zlib
 from collections import Counter
 
@@ -390,16 +389,30 @@ def test_least_moves():
     assert sum(n for (i, j), n in moves.items() if i != j) == 5 and sum(moves.values()) == 15
 
 
+def _rendered(turns: set[tuple], speaker: str) -> tuple[str, list[tuple[int, int]]]:
+    """One point of view, message by message."""
+    dialogue, spans = "", []
+    for _, role, text in sorted(turns, key=lambda t: (t[0] is None, t[0] or 0, t[1], t[2])):
+        heading = "assistant" if role == speaker else "system" if role == "system" else f"user name={role}"
+        dialogue += f"<|im_start|>{heading}\n"
+        if role == speaker:
+            spans.append((len(dialogue), len(dialogue) + len(text)))
+        dialogue += f"{text}<|im_end|>\n"
+    return dialogue, spans
+
+
 def test_perspectives(spark):
-    # A chat made up for the test.
-    said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 70, "ann", None), (2, None, None, "alone"), (3, 0, "system", "x")]
-    turns = spark.createDataFrame([(*s, "extra") for s in said], "conv_id long, turn long, role string, text string, speaker string")
-    got = {(r.conv_id, r.speaker, r.part): r for r in perspectives.render_perspectives(turns).collect()}
-    assert got.keys() == {(1, "ann", 0), (1, "ann", 1), (1, "bob", 0), (1, "bob", 1), (2, "unknown", None)}
-    ann = got[1, "ann", 0]
-    assert re.findall(r"<\|im_start\|>(.*)\n(.*)<\|im_end\|>", ann.dialogue) == [("system", "Be kind."), ("assistant", "Hi"), ("user name=bob", "Hello")]
-    assert [ann.dialogue[s.start : s.end] for s in ann.trained] == ["Hi"]
-    later = got[1, "ann", 1]
-    assert later.dialogue == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
-    assert [(s.start, s.end) for s in later.trained] == [(len(later.dialogue) - 11,) * 2]
-    assert [got[1, "bob", 0].dialogue[s.start : s.end] for s in got[1, "bob", 0].trained] == ["Hello"]
+    # Chats made up for the test: repeated, unnumbered, missing and far apart turns.
+    rng = random.Random(3)
+    said = [(1, 0, "system", "Be kind."), (1, 1000, "ann", "Hi"), (1, 2000, "bob", "Hello"), (1, 2000, "bob", "Hello"), (1, 3000, "ann", None)]
+    said += [(2, None, None, "alone"), (3, 0, "system", "x"), (None, 1, "ann", "lost"), (None, None, "bo", "𝒳 lost")]
+    said += [(4, rng.choice([None, *range(150)]), rng.choice(["system", "ann", "bob", "zoë", None]), invented(rng, 3)) for _ in range(400)]
+    schema = "conv_id long, turn long, role string, text string, speaker string"
+    got = {(r.conv_id, r.speaker): r for r in perspectives.render_perspectives(spark.createDataFrame([(*s, "extra") for s in said], schema)).collect()}
+    whole: dict = {}
+    for conv, turn, role, text in said:
+        whole.setdefault(conv, set()).add((turn, role or "unknown", text or ""))
+    assert got.keys() == {(conv, role) for conv, turns in whole.items() for _, role, _ in turns if role != "system"}
+    for (conv, speaker), r in got.items():
+        assert (r.dialogue, [tuple(s) for s in r.trained]) == _rendered(whole[conv], speaker)
+    assert perspectives.render_perspectives(spark.createDataFrame([], schema)).count() == 0
