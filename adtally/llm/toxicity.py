@@ -198,11 +198,12 @@ def word_model(pairs: DataFrame, of_pairs: Discounts) -> DataFrame:
 def pair_likelihoods(pairs: DataFrame, words: DataFrame, of_pairs: Discounts) -> DataFrame:
     """Likelihood of ``word`` after ``before`` in either class, ``p_toxic`` and ``p_ordinary``.
 
-    Left out are pairs on which both models agree but for what ``before`` gives away.
+    Left out are pairs that one class alone holds, and too rarely to keep a count of its
+    own: to both models they are like pairs that no text holds.
     """
     toxic, ordinary = of_pairs.kept()
-    told = (F.abs(F.log(F.col("w_toxic") / F.col("w_ordinary"))) > 1e-9) | (toxic > 0) | (ordinary > 0)
-    found = pairs.join(words.select("word", "w_toxic", "w_ordinary"), "word").where(told)
+    told = pairs.where((toxic > 0) | (ordinary > 0) | (_shared_count() > 0))
+    found = told.join(words.select("word", "w_toxic", "w_ordinary"), "word")
     found = found.join(words.drop("w_toxic", "w_ordinary").withColumnRenamed("word", "before"), "before")
     of_both = _shared_count() / (F.col("n_toxic") + F.col("n_ordinary"))
     return found.withColumns(
