@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.operators import messages as msg
 from adtally.streaming.keyed_log import AVAILABLE_NOW, latest_rows, start_keyed_updates
 
+QUARANTINE_SCHEMA = "partition int, offset bigint, payload string, reason string"
+
 
 def start_quarantine(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Append unreadable messages to a Parquet table. The file sink commits
@@ -25,7 +27,8 @@ def start_quarantine(messages: DataFrame, out_dir: str, trigger: dict | None = N
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    """The table kept by ``start_quarantine``; empty while every message was readable."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine")
 
 
 def start_offset_counts(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
