@@ -12,6 +12,7 @@ failure text for every report of the run and re-raises.
 from __future__ import annotations
 
 import traceback
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
@@ -79,20 +80,33 @@ def delivery_root(listing: DataFrame) -> str:
     return "/".join(common[:-1] if common == parts else common)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _stats_path(kind: str, key: str, folder: Column | str, label: Column | str, root: str) -> Column:
     """Where a report's CSV lies: named by its feed and period, in the folder
     that the feed has below ``root``, so that no two feeds share it."""
     folder = F.col(folder) if isinstance(folder, str) else folder
+
+    def below(f: Column) -> Column:
+        return F.when(F.startswith(f, F.lit(f"{root}/")), F.substring(f, F.lit(len(root) + 2), F.length(f))).otherwise(f)
+
     if root:
-        inside = F.startswith(folder, F.lit(f"{root}/"))
-        folder = F.when(inside, F.substring(folder, F.lit(len(root) + 2), F.length(folder))).otherwise(folder)
+        folder = _once(folder, below)
     # Hadoop takes a colon in a name for the end of a scheme.
     plain = F.replace(F.replace(folder, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
-    parent, feed = folder_of(plain), last_segment(plain)
-    above = F.when(parent != "", F.concat(F.ltrim(parent, F.lit("/")), F.lit("/"))).otherwise(F.lit(""))
-    short = F.concat(F.substring(feed, 1, LONGEST_FEED_NAME // 2), F.lit("-"), F.md5(feed))
-    feed = F.when(F.length(feed) > LONGEST_FEED_NAME, short).otherwise(feed)
-    return F.concat(F.lit(f"stats/{kind}/{key}/"), above, feed, F.lit("_"), label, F.lit("_stats.csv"))
+
+    def above(parent: Column) -> Column:
+        return F.when(parent != "", F.concat(F.ltrim(parent, F.lit("/")), F.lit("/"))).otherwise(F.lit(""))
+
+    def short(feed: Column) -> Column:
+        cut = F.concat(F.substring(feed, 1, LONGEST_FEED_NAME // 2), F.lit("-"), F.md5(feed))
+        return F.when(F.length(feed) > LONGEST_FEED_NAME, cut).otherwise(feed)
+
+    place = _once(plain, lambda p: F.concat(_once(folder_of(p), above), _once(last_segment(p), short)))
+    return F.concat(F.lit(f"stats/{kind}/{key}/"), place, F.lit("_"), label, F.lit("_stats.csv"))
 
 
 def hourly_stats_path(key: str, file: str = "source_file", root: str = "") -> Column:

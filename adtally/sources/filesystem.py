@@ -26,6 +26,13 @@ def path_part(spark: SparkSession, path: str) -> str:
     return str(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath()).rstrip("/")
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a location lies on a mounted (local or network) file system,
+    where tasks can write files by their path."""
+    fs, _ = _fs(spark, path)
+    return str(fs.getUri().getScheme()) == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

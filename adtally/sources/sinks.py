@@ -9,8 +9,12 @@ replaces exactly the periods it writes and leaves other periods untouched.
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +105,46 @@ def read_exported_csv(spark: SparkSession, paths, schema) -> DataFrame:
     )
 
 
+def _write_in_tasks(lines: DataFrame, out_root: str, order: list[str], header: str | None = None) -> None:
+    """Write the files of ``lines`` (``name``, ``line``) in the tasks that hold
+    them, each file aside first and then renamed into place.
+
+    Every file costs one create and one rename, shared out over all tasks. Where
+    a line is NULL it only asks for its file.
+    """
+    spark = lines.sparkSession
+    base = filesystem.path_part(spark, out_root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b.column("name").to_pylist(), b.column("line").to_pylist()))
+        folders, files = set(), 0
+        for name, found in groupby(rows, key=lambda row: row[0]):
+            if name is None:
+                continue
+            path = os.path.join(base, name)
+            folder, file = os.path.split(path)
+            if folder not in folders:
+                os.makedirs(folder, exist_ok=True)
+                folders.add(folder)
+            aside = os.path.join(folder, f".part-{uuid.uuid4().hex}")
+            with open(aside, "wb") as f:
+                if header is not None:
+                    f.write(header.encode() + b"\n")
+                f.writelines(line + b"\n" for _, line in found if line is not None)
+            # A checksum that Hadoop keeps of the replaced file no longer holds; it ignores an empty one.
+            checksum = os.path.join(folder, f".{file}.crc")
+            if os.path.exists(checksum):
+                open(checksum, "wb").close()
+            os.replace(aside, path)
+            files += 1
+        yield pa.RecordBatch.from_pydict({"files": pa.array([files], pa.int64())})
+
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = lines.repartition(n, "name").sortWithinPartitions("name", *order)
+    files = placed.select("name", F.col("line").cast("binary").alias("line"))
+    files.mapInArrow(write, "files bigint").write.format("noop").mode("overwrite").save()
+
+
 def _numbered(names: DataFrame, name_col: str) -> DataFrame:
     """Every name with a number of its own, ``_file_no``, fixed by a checkpoint."""
     return names.select(name_col).distinct().withColumn("_file_no", F.monotonically_increasing_id()).checkpoint()
@@ -127,13 +171,20 @@ def write_named_csv(df: DataFrame, out_root: str, name_col: str, columns: list[s
     of the same name is replaced. Values that only ``names`` holds, in its
     column ``name_col``, get a file with just the header.
 
-    One distributed write stages every file in parallel, under a number, so
+    On a mounted file system the tasks write the files themselves. Elsewhere one
+    distributed write stages every file in parallel, under a number, so
     names can be as long as the file system allows; each staged part file is
     then renamed into place. A single file per name means all rows of a name are
     written by one task: fine for statistics (one row per key), and for an
     hourly export it bounds a task by the busiest hour.
     """
     spark = df.sparkSession
+    if filesystem.is_mounted(spark, out_root):
+        options = {k: str(v).lower() for k, v in CSV_WRITE_OPTIONS.items()}
+        lines = df.select(F.col(name_col).alias("name"), F.to_csv(F.struct(*columns), options).alias("line"))
+        if names is not None:
+            lines = lines.unionByName(names.select(F.col(name_col).alias("name"), F.lit(None).cast("string").alias("line")))
+        return _write_in_tasks(lines, out_root, [], header=",".join(columns))
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     written = df.select(name_col)
     numbered = _numbered(written if names is None else written.union(names.select(name_col)), name_col)
@@ -155,6 +206,9 @@ def write_named_lines(lines: DataFrame, out_root: str, name_col: str, order_col:
     """Write one text file per value of ``name_col``, at ``out_root/<value>``,
     with its ``line_col`` in the order of ``order_col``. Like ``write_named_csv``
     it replaces files of the same names only."""
+    if filesystem.is_mounted(lines.sparkSession, out_root):
+        named = lines.select(F.col(name_col).alias("name"), F.col(order_col).alias("_order"), F.col(line_col).alias("line"))
+        return _write_in_tasks(named, out_root, ["_order"])
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     numbered = _numbered(lines, name_col)
     n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))

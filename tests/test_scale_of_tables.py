@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
+
 from adtally.plans import feed_reports
+from adtally.sources import filesystem, sinks
 
 MESSAGE_SCHEMA = "partition int, offset bigint, broker_time timestamp, msg_key string, payload string, topic string"
 
@@ -21,3 +24,23 @@ def test_quarantine_reads_a_table_of_many_files(spark, workdir):
     assert [tuple(r) for r in found] == [(0, 4, "1709510400,0,b", "field_count")]
     gaps = feed_reports.stream_offset_gaps(spark, f"{workdir}/faulty").first()
     assert gaps.messages == 5
+
+
+def test_named_files_are_written_by_the_tasks(spark, workdir, monkeypatch):
+    def refuse(*_):
+        pytest.fail("a file was moved by the driver")
+
+    monkeypatch.setattr(filesystem, "move_files", refuse)
+    # Texts made up for the test, with all that CSV has to quote.
+    rows = [(f"stats/{n % 50}.csv", n, t) for n, t in enumerate(["a,b", 'say "x"', "two\nlines", "", None, " s "] * 50)]
+    df = spark.createDataFrame(rows, "name string, n int, t string")
+    names = spark.createDataFrame([("stats/0.csv",), ("other/empty.csv",)], "name string")
+    # What Hadoop writes has a checksum beside it, which must not spoil the new file.
+    earlier = f"{workdir}/stats/0.csv"
+    fs, path = filesystem._fs(spark, earlier)
+    fs.create(path).close()
+    sinks.write_named_csv(df, workdir, "name", ["n", "t"], names=names)
+    back = sinks.read_exported_csv(spark, f"{workdir}/stats/*.csv", "n int, t string")
+    assert {r.n: r.t for r in back.collect()} == {n: t for _, n, t in rows}
+    with open(f"{workdir}/other/empty.csv") as f:
+        assert f.read() == "n,t\n"
