@@ -23,9 +23,16 @@ from adtally.streaming.keyed_log import AVAILABLE_NOW
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def landing_file_lines(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+def landing_file_lines(
+    spark: SparkSession, root: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Lines of the CSV files arriving below ``root`` as a stream of
-    (file_path relative to ``root``, line_no, line)."""
+    (file_path relative to ``root``, line_no, line).
+
+    A micro-batch takes at most ``files_per_trigger`` files or about
+    ``bytes_per_trigger``, one of the two. Each has a fixed
+    cost, so many small files are best bounded by their size.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -34,6 +41,8 @@ def landing_file_lines(spark: SparkSession, root: str, files_per_trigger: int |
     )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     files = reader.load(root)
     prefix = filesystem.path_part(spark, root)
     relative = F.regexp_replace("path", r"^.*?\Q" + prefix + r"/\E", "")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 import pytest
 
 from adtally.plans import feed_reports
 from adtally.sources import filesystem, sinks
+from adtally.streaming import landing_ingest
+from adtally.streaming.keyed_log import await_all
 
 MESSAGE_SCHEMA = "partition int, offset bigint, broker_time timestamp, msg_key string, payload string, topic string"
 
@@ -44,3 +47,16 @@ def test_named_files_are_written_by_the_tasks(spark, workdir, monkeypatch):
     assert {r.n: r.t for r in back.collect()} == {n: t for _, n, t in rows}
     with open(f"{workdir}/other/empty.csv") as f:
         assert f.read() == "n,t\n"
+
+
+def test_small_landing_files_share_a_micro_batch(spark, workdir):
+    # One made-up event in each of 30 files.
+    os.makedirs(f"{workdir}/landing")
+    for n in range(30):
+        with open(f"{workdir}/landing/2024-03-{n + 1:02}_00-00-00_sample_data.csv", "w") as f:
+            f.write("1709510400,0,b,p,g,u\n")
+    lines = landing_ingest.landing_file_lines(spark, f"{workdir}/landing", bytes_per_trigger=1 << 20)
+    await_all([landing_ingest.start_landing_ingest(lines, f"{workdir}/out")])
+    assert landing_ingest.read_streamed_events(spark, f"{workdir}/out").count() == 30
+    batches = os.listdir(f"{workdir}/out/_checkpoints/events/commits")
+    assert [b for b in batches if not b.startswith(".")] == ["0"]
