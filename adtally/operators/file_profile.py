@@ -13,6 +13,10 @@ from adtally.functions.batchnames import batch_hour, last_segment
 from adtally.functions.timecols import HOUR, hour_start, hour_start_label
 from adtally.schema import EVENT_COLUMNS
 
+# Parts that the rows of one split of the input are dealt into: a split of
+# 128 MB holds up to 20 million events.
+PARTS_PER_SPLIT = 16
+
 
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per file: rows before, after and without the file's hour, and the
@@ -48,9 +52,20 @@ def late_event_report(events: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by_value(events: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows dealt out by their values, in parts whose number grows with the input.
+
+    Nearly all events differ, so counting equal ones where they are read would
+    keep a whole file split in memory and combine next to nothing.
+    """
+    spark = events.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), PARTS_PER_SPLIT * events.rdd.getNumPartitions())
+    return events.repartition(parts, *columns)
+
+
 def duplicate_row_report(events: DataFrame) -> DataFrame:
     """Per file: rows, distinct six-column tuples (NULL equals NULL) and repeats."""
-    tuples = events.groupBy("source_file", *EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    tuples = dealt_by_value(events, ["source_file", *EVENT_COLUMNS]).groupBy("source_file", *EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     agg = tuples.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from adtally.operators import file_profile
 from adtally.plans import feed_reports
 from adtally.sources import filesystem, sinks
 from adtally.streaming import landing_ingest
@@ -60,3 +61,13 @@ def test_small_landing_files_share_a_micro_batch(spark, workdir):
     assert landing_ingest.read_streamed_events(spark, f"{workdir}/out").count() == 30
     batches = os.listdir(f"{workdir}/out/_checkpoints/events/commits")
     assert [b for b in batches if not b.startswith(".")] == ["0"]
+
+
+def test_equal_rows_are_counted_in_parts_that_grow_with_the_input(spark):
+    # Events made up for the test: each value occurs twice.
+    schema = "timestamp bigint, event_type int, banner_id string, placement_id string, page_id string, user_id string, source_file string"
+    rows = [(n // 2, 0, "b", "p", "g", "u", "f") for n in range(100)]
+    events = spark.createDataFrame(rows, schema).repartition(5)
+    parts = file_profile.dealt_by_value(events, events.columns)
+    assert parts.rdd.getNumPartitions() == 5 * file_profile.PARTS_PER_SPLIT
+    assert tuple(file_profile.duplicate_row_report(events).first()) == ("f", 100, 50, 50)
