@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.timecols import DAY, HOUR, bucket_start, hour_start_label, utc_date_label
+from adtally.operators.file_profile import dealt_by_value
 
 _HASH_BUCKETS = 10000
 # Repeats of one row that one task writes out at a time.
@@ -56,7 +57,7 @@ def inject_nulls(events: DataFrame, column: str, percent: float, seed_columns: l
     A row that occurs very often is written out again in parts, by many tasks.
     """
     cols = events.columns
-    counted = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    counted = dealt_by_value(events, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     last_part = F.floor((F.col("_n") - 1) / _PART_OF_REPEATS)
     parts = counted.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), last_part)))
     parts = parts.repartition(*[F.col(c) for c in cols], F.col("_part"))

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from adtally.operators import file_profile
+from adtally.operators import file_profile, quality
 from adtally.plans import feed_reports
 from adtally.sources import filesystem, sinks
 from adtally.streaming import landing_ingest
@@ -71,3 +71,5 @@ def test_equal_rows_are_counted_in_parts_that_grow_with_the_input(spark):
     parts = file_profile.dealt_by_value(events, events.columns)
     assert parts.rdd.getNumPartitions() == 5 * file_profile.PARTS_PER_SPLIT
     assert tuple(file_profile.duplicate_row_report(events).first()) == ("f", 100, 50, 50)
+    plan = quality.inject_nulls(events, "user_id", 10)._jdf.queryExecution().executedPlan().toString()
+    assert f", {5 * file_profile.PARTS_PER_SPLIT}), REPARTITION_BY_NUM" in plan
