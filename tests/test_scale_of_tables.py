@@ -7,8 +7,8 @@ from datetime import datetime, timezone
 
 import pytest
 
-from adtally.operators import file_profile, quality
-from adtally.plans import feed_reports
+from adtally.operators import file_profile, late_reports, quality
+from adtally.plans import feed_reports, ingest, upsert
 from adtally.sources import filesystem, sinks
 from adtally.streaming import landing_ingest
 from adtally.streaming.keyed_log import await_all
@@ -73,3 +73,15 @@ def test_equal_rows_are_counted_in_parts_that_grow_with_the_input(spark):
     assert tuple(file_profile.duplicate_row_report(events).first()) == ("f", 100, 50, 50)
     plan = quality.inject_nulls(events, "user_id", 10)._jdf.queryExecution().executedPlan().toString()
     assert f", {5 * file_profile.PARTS_PER_SPLIT}), REPARTITION_BY_NUM" in plan
+
+
+def test_event_table_has_a_folder_per_date_not_per_file(spark, workdir):
+    # One made-up event in each of 24 files of a day.
+    rows = [(f"feed/2024-03-04_{h:02}-00-00_sample_data.csv", 1, "1709510400,0,b,p,g,u") for h in range(24)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    assert ingest.ingest_lines(spark, lines, workdir).count() == 24
+    events = ingest.table_paths(workdir)["events"]
+    assert len(filesystem.glob_files(spark, f"{events}/load=*/*=*")) == 1
+    # A load that stopped before its ledger was written leaves rows that do not count.
+    sinks.write_table(ingest.read_events_table(spark, workdir), f"{events}/load=stopped", partition_by=["file_date"])
+    assert ingest.read_events_table(spark, workdir).count() == 24
