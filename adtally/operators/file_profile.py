@@ -52,15 +52,18 @@ def late_event_report(events: DataFrame) -> DataFrame:
     )
 
 
+def parts_of(events: DataFrame) -> int:
+    """How many parts to deal events into, growing with the splits that they are read in."""
+    return max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), PARTS_PER_SPLIT * events.rdd.getNumPartitions())
+
+
 def dealt_by_value(events: DataFrame, columns: list[str]) -> DataFrame:
     """The rows dealt out by their values, in parts whose number grows with the input.
 
     Nearly all events differ, so counting equal ones where they are read would
     keep a whole file split in memory and combine next to nothing.
     """
-    spark = events.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), PARTS_PER_SPLIT * events.rdd.getNumPartitions())
-    return events.repartition(parts, *columns)
+    return events.repartition(parts_of(events), *columns)
 
 
 def duplicate_row_report(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.timecols import ntz_epoch_seconds
 from adtally.operators.delivery import classify_files
+from adtally.operators.file_profile import parts_of
 from adtally.schema import DAILY, GROUPING_FIELDS, SUCCESS
 
 LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
@@ -75,14 +76,16 @@ def daily_report_corrections(
 
     Only events of days with late files are read further than the join. Rows
     are combined per user first, so a day with one busy key spreads over its
-    users, and both user counts come from one pass.
+    users, and both user counts come from one pass. The number of parts for both
+    steps grows with the events, so that a task's memory does not.
     """
     files = _files_of_reports(listing, latest_daily_reports(records, (key,), clock_ahead_seconds))
     changed = files.where("late").select("input_folder", "date").distinct()
     files = files.join(changed, ["input_folder", "date"], "left_semi")
-    rows = events.join(files.select(F.col("path").alias("source_file"), "input_folder", "date", "late"), "source_file")
+    parts, user = parts_of(events), ["input_folder", "date", key, "user_id"]
+    rows = events.repartition(parts, "source_file").join(files.select(F.col("path").alias("source_file"), "input_folder", "date", "late"), "source_file")
     on_time = ~F.col("late")
-    per_user = rows.groupBy("input_folder", "date", key, "user_id").agg(
+    per_user = rows.repartition(parts, *user).groupBy(*user).agg(
         F.count_if(on_time).alias("reported"),
         F.count_if(on_time & (F.col("event_type") == 0)).alias("reported_views"),
         F.count_if(F.col("event_type") == 0).alias("actual_views"),

@@ -85,3 +85,25 @@ def test_event_table_has_a_folder_per_date_not_per_file(spark, workdir):
     # A load that stopped before its ledger was written leaves rows that do not count.
     sinks.write_table(ingest.read_events_table(spark, workdir), f"{events}/load=stopped", partition_by=["file_date"])
     assert ingest.read_events_table(spark, workdir).count() == 24
+
+
+EVENTS = "timestamp bigint, event_type int, banner_id string, placement_id string, page_id string, user_id string, source_file string"
+LISTING = "path string, file_name string, size_bytes bigint, modified_at timestamp"
+
+
+def _delivered_hours(spark, hours: int, splits: int):
+    """One made-up event in each hourly file of a day, and the files' listing."""
+    names = [f"2024-03-04_{h:02}-00-00_sample_data.csv" for h in range(hours)]
+    events = [(1709510400, 0, "b", "p", "g", f"u{n}", f"feed/{n}") for n in names]
+    listing = [(f"feed/{n}", n, 1, datetime(2024, 3, 5, 12, tzinfo=timezone.utc)) for n in names]
+    return spark.createDataFrame(events, EVENTS).repartition(splits), spark.createDataFrame(listing, LISTING)
+
+
+def test_corrections_are_computed_in_parts_that_grow_with_the_events(spark):
+    events, listing = _delivered_hours(spark, 3, splits=5)
+    log = "log_timestamp string, batch_type string, status string, grouping_id string, batch_timestamp string, input_path string"
+    report = ("2024-03-05T01:10:00", "daily", "SUCCESS", "placement_id", "2024-03-04T00:00:00", "feed")
+    found = late_reports.daily_report_corrections(events, listing, spark.createDataFrame([report], log))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {5 * file_profile.PARTS_PER_SPLIT}), REPARTITION_BY_NUM") == 2
+    assert [r.actual_users for r in found.collect()] == [3]
