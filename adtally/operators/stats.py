@@ -79,10 +79,15 @@ def user_facts(events: DataFrame, key: str, grain: str = "hour") -> DataFrame:
     return df.groupBy(F.col("_period").alias("period_start"), key, "user_id").agg(views().alias("views"), clicks().alias("clicks"))
 
 
-def stats_of_facts(facts: DataFrame, key: str) -> DataFrame:
-    """Views, clicks and distinct users per ``period_start`` and key."""
+def stats_of_facts(facts: DataFrame, key: str, unique: bool = False) -> DataFrame:
+    """Views, clicks and distinct users per ``period_start`` and key.
+
+    ``unique`` says that no period, key and user occur together twice, as in the
+    result of ``user_facts``: users then need no comparing, only counting.
+    """
+    users = F.count("user_id") if unique else distinct_users()
     return facts.groupBy("period_start", key).agg(
-        F.sum("views").alias("views"), F.sum("clicks").alias("clicks"), distinct_users().alias("distinct_users")
+        F.sum("views").alias("views"), F.sum("clicks").alias("clicks"), users.alias("distinct_users")
     )
 
 

@@ -106,7 +106,7 @@ def merge_events(
         whole = both.where(_one_of("day", full)).groupBy("period_start", key, "user_id", "day").agg(*sums)
         written = written.unionByName(whole.withColumn("whole", F.lit(True)))
     overwrite_partitions(written.withColumn("merge", F.lit(number).cast("bigint")), facts, ["day", "merge", "whole"])
-    current = stats.stats_of_facts(both, key).withColumn("day", day_start("period_start"))
+    current = stats.stats_of_facts(both, key, unique=not earlier).withColumn("day", day_start("period_start"))
     if filesystem.exists(spark, f"{root}/stats"):
         stored = spark.read.schema(_stats_schema(key)).parquet(f"{root}/stats").where(_one_of("day", days))
         untouched = stored.where(~_one_of("period_start", periods) & ~_one_of("day", full))

@@ -16,7 +16,7 @@ from adtally.functions.timecols import epoch_seconds
 from adtally.operators.delivery import epoch_of
 from adtally.plans import stats_store
 from adtally.sources import filesystem
-from adtally.sources.sinks import overwrite_partitions
+from adtally.sources.sinks import write_table
 
 STARTED_SCHEMA = "merge_id string, number bigint"
 LEDGER_SCHEMA = "source_file string, merge_id string, number bigint"
@@ -54,7 +54,9 @@ def merge_files(spark: SparkSession, events: DataFrame, root: str, merge_id: str
     number = started.get(merge_id, len(started))
     if merge_id not in started:
         spark.createDataFrame([(merge_id, number)], STARTED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/started_merges")
-    new_rows = events.join(done.select("source_file"), "source_file", "left_anti")
+    # Mostly no file was merged before, and then the rows need no join.
+    repeated = bool(finished) and not events.select("source_file").distinct().join(done, "source_file", "left_semi").isEmpty()
+    new_rows = events.join(done.select("source_file"), "source_file", "left_anti") if repeated else events
     stats_store.merge_events(spark, new_rows, root, number, key, merges=set(finished.values()))
     names = new_rows.select("source_file", F.lit(merge_id).alias("merge_id"), F.lit(number).cast("bigint").alias("number"))
     names.distinct().write.mode("append").parquet(f"{root}/merged_files")
@@ -83,7 +85,7 @@ def build_and_merge(
     columns = ["timestamp", "event_type", key, "user_id", "source_file"]
     staged = f"{root.rstrip('/')}/arrivals-{uuid.uuid4().hex}"
     arrived = events.select(*columns).join(arrival, "source_file", "left").select(*columns, window.alias("window"))
-    overwrite_partitions(arrived, staged, ["window"])
+    write_table(arrived, staged, partition_by=["window"])
     names = [path.rsplit("=", 1)[1] for path in filesystem.glob_files(spark, f"{staged}/window=*")]
     schema = events.select(*columns).schema
     for name in sorted(names, key=lambda n: (n == stats_store.NO_VALUE, int(n) if n != stats_store.NO_VALUE else 0)):

@@ -107,3 +107,12 @@ def test_corrections_are_computed_in_parts_that_grow_with_the_events(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count(f", {5 * file_profile.PARTS_PER_SPLIT}), REPARTITION_BY_NUM") == 2
     assert [r.actual_users for r in found.collect()] == [3]
+
+
+def test_arrivals_are_staged_by_the_tasks_that_read_them(spark, workdir):
+    for name, table in zip(("events", "listing"), _delivered_hours(spark, 24, splits=3)):
+        table.write.parquet(f"{workdir}/{name}")
+    events, listing = spark.read.parquet(f"{workdir}/events"), spark.read.parquet(f"{workdir}/listing")
+    stored = upsert.build_and_merge(spark, events, listing, workdir, "2024-03-11T00:00:00")
+    assert [r.distinct_users for r in stored.collect()] == [24]
+    assert len(filesystem.glob_files(spark, f"{workdir}/arrivals-*/window=*/part-*")) == 3
