@@ -199,6 +199,9 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     earlier = by_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    # One short row per task goes to all tasks, so the pieces and their token ids stay where they are.
+    by_length = F.map_from_entries(F.collect_list(F.struct("length", "earlier")))
+    earlier = earlier.groupBy("task").agg(by_length.alias("earlier"))
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(plan_sequences(counts, size))
 
@@ -214,8 +217,8 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
             batch["offset"] = offset[at] + within % per[at] * length[at]
             yield batch.drop(columns="nth").astype({"doc_id": "Int64"})
 
-    numbered = pieces.join(earlier, ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", *ids, (F.col("nth") + F.col("earlier")).alias("nth")
+    numbered = pieces.join(F.broadcast(earlier), "task").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", *ids, (F.col("nth") + F.col("earlier")[F.col("length")]).alias("nth")
     )
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     return numbered.mapInPandas(place, schema + "".join(f", {c} array<int>" for c in ids))

@@ -206,6 +206,17 @@ def test_packing_round_trip(docs, texts, nothing):
     assert packing.pack_documents(nothing, TOKENIZERS).count() == 0
 
 
+def test_token_ids_stay_in_place_while_packing(spark, docs):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = packing.pack_documents(docs, TOKENIZERS, keep_ids=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_plan_is_best_fit_decreasing():
     rng = random.Random(2)
     for _ in range(100):
