@@ -30,7 +30,8 @@ def export_hourly_batches(events: DataFrame, out_root: str) -> DataFrame:
     named = events.select(*EVENT_COLUMNS).withColumn(
         "file_name", F.when(F.col("timestamp").isNotNull(), batch_name_for_hour("timestamp"))
     )
-    write_named_csv(named.where(F.col("file_name").isNotNull()), out_root, "file_name", EVENT_COLUMNS)
+    # A filter on the name itself would work it out anew for every mention of the timestamp in it.
+    write_named_csv(named.where(F.col("timestamp").isNotNull()), out_root, "file_name", EVENT_COLUMNS)
     return named.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
 
 

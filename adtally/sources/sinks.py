@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +106,18 @@ def read_exported_csv(spark: SparkSession, paths, schema) -> DataFrame:
     )
 
 
+def _text_by_name(batch: pa.RecordBatch) -> Iterator[tuple[str | None, bytes]]:
+    """Each run of equal names (``name``) in a batch with its lines (``line``) put together.
+
+    Arrow joins the lines, so Python's work grows with the files and not with their rows.
+    """
+    if batch.num_rows:
+        runs = pc.run_end_encode(batch["name"])
+        starts = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+        texts = pc.binary_join(pa.ListArray.from_arrays(starts, pc.fill_null(batch["line"], b"")), b"")
+        yield from zip(runs.values.to_pylist(), texts)
+
+
 def _write_in_tasks(lines: DataFrame, out_root: str, order: list[str], header: str | None = None) -> None:
     """Write the files of ``lines`` (``name``, ``line``) in the tasks that hold
     them, each file aside first and then renamed into place.
@@ -116,9 +129,8 @@ def _write_in_tasks(lines: DataFrame, out_root: str, order: list[str], header: s
     base = filesystem.path_part(spark, out_root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(b.column("name").to_pylist(), b.column("line").to_pylist()))
         folders, files = set(), 0
-        for name, found in groupby(rows, key=lambda row: row[0]):
+        for name, found in groupby((run for b in batches for run in _text_by_name(b)), key=lambda run: run[0]):
             if name is None:
                 continue
             path = os.path.join(base, name)
@@ -130,7 +142,7 @@ def _write_in_tasks(lines: DataFrame, out_root: str, order: list[str], header: s
             with open(aside, "wb") as f:
                 if header is not None:
                     f.write(header.encode() + b"\n")
-                f.writelines(line + b"\n" for _, line in found if line is not None)
+                f.writelines(text.as_buffer() for _, text in found)
             # A checksum that Hadoop keeps of the replaced file no longer holds; it ignores an empty one.
             checksum = os.path.join(folder, f".{file}.crc")
             if os.path.exists(checksum):
@@ -141,7 +153,7 @@ def _write_in_tasks(lines: DataFrame, out_root: str, order: list[str], header: s
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = lines.repartition(n, "name").sortWithinPartitions("name", *order)
-    files = placed.select("name", F.col("line").cast("binary").alias("line"))
+    files = placed.select("name", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
     files.mapInArrow(write, "files bigint").write.format("noop").mode("overwrite").save()
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 
 from adtally.operators import file_profile, late_reports, quality
-from adtally.plans import feed_reports, ingest, upsert
+from adtally.plans import exports, feed_reports, ingest, upsert
 from adtally.sources import filesystem, sinks
 from adtally.streaming import landing_ingest
 from adtally.streaming.keyed_log import await_all
@@ -116,3 +117,25 @@ def test_arrivals_are_staged_by_the_tasks_that_read_them(spark, workdir):
     stored = upsert.build_and_merge(spark, events, listing, workdir, "2024-03-11T00:00:00")
     assert [r.distinct_users for r in stored.collect()] == [24]
     assert len(filesystem.glob_files(spark, f"{workdir}/arrivals-*/window=*/part-*")) == 3
+
+
+def test_lines_of_a_file_are_joined_before_python_sees_them():
+    batch = pa.RecordBatch.from_pydict(
+        {"name": ["a", "a", "a", "b", "c", None], "line": pa.array([b"1\n", b'"2\n2"\n', None, None, b"3\n", b"4\n"], pa.binary())}
+    )
+    found = [(name, text.as_py()) for name, text in sinks._text_by_name(batch)]
+    assert found == [("a", b'1\n"2\n2"\n'), ("b", b""), ("c", b"3\n"), (None, b"4\n")]
+    assert [(name, text.as_py()) for name, text in sinks._text_by_name(batch.slice(1, 2))] == [("a", b'"2\n2"\n')]
+    assert list(sinks._text_by_name(batch.slice(0, 0))) == []
+
+
+def test_export_picks_rows_without_naming_their_files(spark, workdir, monkeypatch):
+    written = []
+    monkeypatch.setattr(exports, "write_named_csv", lambda df, *_: written.append(df))
+    events = spark.createDataFrame([(3600, 0, "b", "p", "g", "u"), (None, 0, "b", "p", "g", "u")], exports.EVENT_SCHEMA)
+    events.write.parquet(f"{workdir}/events")
+    exports.export_hourly_batches(spark.read.parquet(f"{workdir}/events"), workdir)
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert len(filters) == 1 and "concat" not in filters[0].lower()
+    assert [r.file_name for r in written[0].collect()] == ["1970-01-01_01-00-00_sample_data.csv"]
