@@ -10,6 +10,7 @@ replaces exactly the periods it writes and leaves other periods untouched.
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -118,37 +119,56 @@ def _text_by_name(batch: pa.RecordBatch) -> Iterator[tuple[str | None, bytes]]:
         yield from zip(runs.values.to_pylist(), texts)
 
 
+def _put_in_place(aside: str, path: str) -> None:
+    """Give a finished file its name, replacing an earlier file at once.
+
+    A rename between folders holds up all others on the file system, a link
+    only those in its folder, so a rename is left for files that exist.
+    """
+    try:
+        os.link(aside, path)
+    except OSError:  # The name is taken, or the file system has no links.
+        os.replace(aside, path)
+    else:
+        os.unlink(aside)
+
+
 def _write_in_tasks(lines: DataFrame, out_root: str, order: list[str], header: str | None = None) -> None:
     """Write the files of ``lines`` (``name``, ``line``) in the tasks that hold
-    them, each file aside first and then renamed into place.
+    them, each file aside first and then put into place.
 
-    Every file costs one create and one rename, shared out over all tasks. Where
-    a line is NULL it only asks for its file.
+    Tasks create files in folders of their own, since a file system makes changes
+    to one folder wait for each other. Where a line is NULL it only asks for its file.
     """
     spark = lines.sparkSession
     base = filesystem.path_part(spark, out_root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders, files = set(), 0
-        for name, found in groupby((run for b in batches for run in _text_by_name(b)), key=lambda run: run[0]):
-            if name is None:
-                continue
-            path = os.path.join(base, name)
-            folder, file = os.path.split(path)
-            if folder not in folders:
-                os.makedirs(folder, exist_ok=True)
-                folders.add(folder)
-            aside = os.path.join(folder, f".part-{uuid.uuid4().hex}")
-            with open(aside, "wb") as f:
-                if header is not None:
-                    f.write(header.encode() + b"\n")
-                f.writelines(text.as_buffer() for _, text in found)
-            # A checksum that Hadoop keeps of the replaced file no longer holds; it ignores an empty one.
-            checksum = os.path.join(folder, f".{file}.crc")
-            if os.path.exists(checksum):
-                open(checksum, "wb").close()
-            os.replace(aside, path)
-            files += 1
+        own = os.path.join(base, f".part-{uuid.uuid4().hex}")
+        os.makedirs(own)
+        aside = os.path.join(own, "file")
+        try:
+            for name, found in groupby((run for b in batches for run in _text_by_name(b)), key=lambda run: run[0]):
+                if name is None:
+                    continue
+                path = os.path.join(base, name)
+                folder, file = os.path.split(path)
+                if folder not in folders:
+                    os.makedirs(folder, exist_ok=True)
+                    folders.add(folder)
+                with open(aside, "wb") as f:
+                    if header is not None:
+                        f.write(header.encode() + b"\n")
+                    f.writelines(text.as_buffer() for _, text in found)
+                # A checksum that Hadoop keeps of the replaced file no longer holds; it ignores an empty one.
+                checksum = os.path.join(folder, f".{file}.crc")
+                if os.path.exists(checksum):
+                    open(checksum, "wb").close()
+                _put_in_place(aside, path)
+                files += 1
+        finally:
+            shutil.rmtree(own, ignore_errors=True)
         yield pa.RecordBatch.from_pydict({"files": pa.array([files], pa.int64())})
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -139,3 +139,13 @@ def test_export_picks_rows_without_naming_their_files(spark, workdir, monkeypatc
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert len(filters) == 1 and "concat" not in filters[0].lower()
     assert [r.file_name for r in written[0].collect()] == ["1970-01-01_01-00-00_sample_data.csv"]
+
+
+def test_finished_file_replaces_an_earlier_one(workdir):
+    for text in ("first", "second"):
+        with open(f"{workdir}/aside", "w") as f:
+            f.write(text)
+        sinks._put_in_place(f"{workdir}/aside", f"{workdir}/named")
+        with open(f"{workdir}/named") as f:
+            assert f.read() == text
+        assert os.listdir(workdir) == ["named"]
