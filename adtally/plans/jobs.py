@@ -16,7 +16,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.batchnames import folder_of, has_batch_shape, is_real_day, last_segment
@@ -117,12 +117,25 @@ def hourly_stats_path(key: str, file: str = "source_file", root: str = "") -> Co
     return _stats_path("hourly", key, folder_of(file), F.concat(hour_in_name(file), F.lit("-00-00")), root)
 
 
+def _sorted_by_user(events: DataFrame, key: str) -> DataFrame:
+    """Events with the user of the row before, ``_previous``, in each file and key's order of users.
+
+    Within an hour nearly every row has a user of its own, so combining rows per
+    user first would take a hash table as large as the input. A sort spills to
+    disk instead, and moves the rows once, by file.
+    """
+    rows = events.select("source_file", key, "event_type", "user_id").repartition("source_file")
+    users = Window.partitionBy("source_file", key).orderBy("user_id")
+    return rows.withColumn("_previous", F.lag("user_id").over(users))
+
+
 def hourly_report(events: DataFrame, key: str) -> DataFrame:
     """Per hourly file and key, pooled over the file whatever the event times,
     labelled with the hour in the file's name. Files without a valid batch
     name are left out (the stray-file report lists them)."""
-    agg = events.groupBy("source_file", key).agg(
-        views().alias("views"), clicks().alias("clicks"), distinct_users().alias("distinct_users")
+    new_user = F.col("user_id").isNotNull() & ~F.col("_previous").eqNullSafe(F.col("user_id"))
+    agg = _sorted_by_user(events, key).groupBy("source_file", key).agg(
+        views().alias("views"), clicks().alias("clicks"), F.count_if(new_user).alias("distinct_users")
     )
     # The labels are the name's own text, so nothing is computed from it but its validity.
     name, hour = last_segment("source_file"), hour_in_name("source_file")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from adtally.operators import file_profile, late_reports, quality
-from adtally.plans import exports, feed_reports, ingest, upsert
+from adtally.plans import exports, feed_reports, ingest, jobs, upsert
 from adtally.sources import filesystem, sinks
 from adtally.streaming import landing_ingest
 from adtally.streaming.keyed_log import await_all
@@ -141,6 +141,20 @@ def test_export_picks_rows_without_naming_their_files(spark, workdir, monkeypatc
     assert [r.file_name for r in written[0].collect()] == ["1970-01-01_01-00-00_sample_data.csv"]
 
 
+def test_hourly_report_moves_events_once_and_keeps_no_table_of_users(spark, workdir):
+    # Events made up for the test: repeated, missing and empty users, and missing types and keys.
+    name = "feed/2024-03-04_05-00-00_sample_data.csv"
+    rows = [(0, "p", "a"), (0, "p", "a"), (1, "p", "b"), (2, "p", None), (0, "p", ""), (None, None, "a"), (None, None, None)]
+    events = [(1709510400, kind, "b", key, key, user, name) for kind, key, user in rows]
+    spark.createDataFrame(events, EVENTS).repartition(3).write.parquet(f"{workdir}/events")
+    report = jobs.hourly_report(spark.read.parquet(f"{workdir}/events"), "page_id")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    grouped = [line.split("functions=")[0] for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert grouped and not any("user_id" in keys for keys in grouped)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {r.page_id: (r.views, r.clicks, r.distinct_users) for r in report.collect()} == {"p": (3, 3, 3), None: (0, None, 1)}
+
+
 def test_finished_file_replaces_an_earlier_one(workdir):
     for text in ("first", "second"):
         with open(f"{workdir}/aside", "w") as f:
