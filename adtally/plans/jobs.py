@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.batchnames import folder_of, has_batch_shape, is_real_day, last_segment
+from adtally.functions.batchnames import folder_of, is_batch_name, last_segment
 from adtally.operators import audit, delivery, late_reports
 from adtally.operators.stats import clicks, distinct_users, views
 from adtally.schema import (
@@ -138,8 +138,9 @@ def hourly_report(events: DataFrame, key: str) -> DataFrame:
         views().alias("views"), clicks().alias("clicks"), F.count_if(new_user).alias("distinct_users")
     )
     # The labels are the name's own text, so nothing is computed from it but its validity.
-    name, hour = last_segment("source_file"), hour_in_name("source_file")
-    return agg.where(has_batch_shape(name) & is_real_day(F.substring(name, 1, 10))).select(
+    # Spark tests that on every row, ahead of the grouping, which takes one pattern.
+    hour = hour_in_name("source_file")
+    return agg.where(is_batch_name(last_segment("source_file"))).select(
         "source_file",
         key,
         F.concat(hour, F.lit(":00:00")).alias("start_time_utc"),
@@ -156,27 +157,21 @@ def daily_report(events: DataFrame, key: str) -> DataFrame:
     name are left out (the stray-file report lists them).
 
     Per row there is one pattern test and plain substring work: the day is
-    the first ten characters of the file name, the folder everything before
-    it. The name test is carried as a grouping column and groups failing it,
-    or naming an impossible day (such as 02-30), are dropped after
-    aggregating; the flag and the day are part of the group, so this drops
-    exactly their rows, and the name is taken apart once per row.
+    the first ten characters of the file name, the folder everything before it.
     """
     name = F.substring_index("source_file", "/", -1)
-    df = events.select(
+    df = events.where(is_batch_name(name)).select(
         F.expr("substring(source_file, 1, length(source_file) - length(substring_index(source_file, '/', -1)) - 1)").alias(
             "input_folder"
         ),
         F.substring(name, 1, 10).alias("date"),
-        has_batch_shape(name).alias("_named"),
         key,
         "event_type",
         "user_id",
     )
-    agg = df.groupBy("input_folder", "date", "_named", key).agg(
+    return df.groupBy("input_folder", "date", key).agg(
         views().alias("n_views"), clicks().alias("n_clicks"), distinct_users().alias("distinct_users")
     )
-    return agg.where(F.col("_named") & is_real_day("date")).drop("_named")
 
 
 def audit_records(df: DataFrame, status, message, run_time, batch_type, key, batch_ts, input_path) -> DataFrame:

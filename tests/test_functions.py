@@ -5,11 +5,14 @@ Names and lines here are made up for the tests.
 
 from __future__ import annotations
 
+import calendar
+
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.functions import batchnames, csvline
 from adtally.operators.audit import parse_log_time
+from adtally.plans import jobs
 
 
 def _one(spark, value, fn, type_name="string"):
@@ -103,3 +106,25 @@ def test_strip_one_carriage_return(spark):
 )
 def test_log_time(spark, text, ok):
     assert (_one(spark, text, parse_log_time) is not None) is ok
+
+
+def test_batch_names_hold_real_days_only(spark):
+    """Every day from 0 to 32 of every month from 0 to 13, in years of all kinds."""
+    names = spark.sql(
+        "SELECT format_string('%04d-%02d-%02d_%02d-00-00_sample_data.csv', y, m, d, h) AS name, y, m, d, h "
+        "FROM (SELECT explode(array(0, 1, 4, 1900, 2000, 2023, 2024, 2100)) AS y), (SELECT explode(sequence(0, 13)) AS m), "
+        "(SELECT explode(sequence(0, 32)) AS d), (SELECT explode(array(0, 19, 23, 24)) AS h)"
+    )
+    for name, y, m, d, h, found in names.withColumn("found", batchnames.is_batch_name("name")).collect():
+        real = y > 0 and 1 <= m <= 12 and 1 <= d <= calendar.monthrange(y, m)[1] and h < 24
+        assert found is real, name
+
+
+@pytest.mark.parametrize("report", [jobs.hourly_report, jobs.daily_report])
+def test_reports_test_the_name_of_a_row_by_one_pattern(spark, report):
+    """Spark runs tests of grouping columns on every event, so they must not take names apart into numbers."""
+    events = spark.createDataFrame([], "source_file string, page_id string, event_type int, user_id string")
+    plan = report(events.repartition(2), "page_id")._jdf.queryExecution().optimizedPlan().toString()
+    tests = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("cast(" in line for line in tests), tests
+    assert plan.count("RLIKE") == 1
